@@ -47,7 +47,7 @@ def from_iso(c: ColumnOrName) -> Column:
     """
     c = _col(c)
     return F.when(c.rlike(ISO_UTC_PATTERN),
-                  F.try_cast(F.regexp_replace(c, "Z$", ""), "timestamp_ntz"))
+                  F.regexp_replace(c, "Z$", "").try_cast("timestamp_ntz"))
 
 
 def month_label(c: ColumnOrName) -> Column:
