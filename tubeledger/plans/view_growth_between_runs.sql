@@ -1,6 +1,6 @@
 -- View gain per video between consecutive run dates.
 with last as (
-    select video_id, run_date, arg_max(views, seq) as views from post_updates group by all
+    select video_id, run_date, arg_max_null(views, seq) as views from post_updates group by all
 ), runs as (
     select run_date, lag(run_date) over (order by run_date) as prev_run
     from (select distinct run_date from post_updates)
