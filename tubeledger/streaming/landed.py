@@ -22,8 +22,16 @@ from tubeledger.session import configure, new_location
 from tubeledger.sources.tables import read_table
 from tubeledger.streaming.state import VersionedTable, run_to_completion
 
-_KEY = F.struct("run_date", "seq")
-_EMPTY_TAGS = F.array().cast("array<string>")
+
+
+def _key():
+    """Arrival order of a landed record."""
+    return F.struct("run_date", "seq")
+
+
+def _empty_tags():
+    return F.array().cast("array<string>")
+
 _POST_COLUMNS = ["video_id", "channel_id", "title", "published_at", "views", "likes", "tags",
                  "loaded_at"]
 
@@ -43,11 +51,11 @@ def read_landed_stream(spark: SparkSession, directory: str, file_pattern: str |
 def _batch_records(batch: DataFrame) -> DataFrame:
     """Per video in the batch: first record (identity) and last (metrics)."""
     return batch.groupBy("video_id").agg(
-        F.min(_KEY).alias("b_first_key"),
+        F.min(_key()).alias("b_first_key"),
         F.min_by(F.struct("channel_id", "title", from_iso("published_at").alias("published_at")),
-                 _KEY).alias("b_first"),
-        F.max(_KEY).alias("b_last_key"),
-        F.max_by(F.struct("views", "likes", "tags"), _KEY).alias("b_last"))
+                 _key()).alias("b_first"),
+        F.max(_key()).alias("b_last_key"),
+        F.max_by(F.struct("views", "likes", "tags"), _key()).alias("b_last"))
 
 
 def posts_state(posts: DataFrame) -> DataFrame:
@@ -80,8 +88,8 @@ def merge_landed_batch(state: DataFrame, batch: DataFrame, now: datetime | None
         F.when(take_last, F.when(no_stats, F.lit(0)).otherwise(
             F.coalesce(F.col("b_last.likes"), F.lit(0))).cast("long"))
         .otherwise(F.col("likes")).alias("likes"),
-        F.when(take_last, F.when(no_stats, _EMPTY_TAGS).otherwise(
-            F.coalesce(F.col("b_last.tags"), _EMPTY_TAGS))).otherwise(F.col("tags")).alias("tags"),
+        F.when(take_last, F.when(no_stats, _empty_tags()).otherwise(
+            F.coalesce(F.col("b_last.tags"), _empty_tags()))).otherwise(F.col("tags")).alias("tags"),
         F.when(in_batch, ts).otherwise(F.col("loaded_at")).alias("loaded_at"),
         F.when(take_first, F.col("b_first_key")).otherwise(F.col("first_key")).alias("first_key"),
         F.when(take_last, F.col("b_last_key")).otherwise(F.col("last_key")).alias("last_key"),
@@ -102,7 +110,7 @@ def stream_upsert_posts(spark: SparkSession, posts: DataFrame, landed_dir: str,
 
 def _first_records(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Keep per video the landed record with the smallest (run_date, seq)."""
-    rows = batch.select("video_id", _KEY.alias("key"), "channel_id", "published_at")
+    rows = batch.select("video_id", _key().alias("key"), "channel_id", "published_at")
     if state is not None:
         rows = state.unionByName(rows)
     return rows.groupBy("video_id").agg(
@@ -113,7 +121,7 @@ def _first_records(state: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def _last_records(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Keep per video the landed record with the greatest (run_date, seq)."""
-    rows = batch.select("video_id", _KEY.alias("key"), "channel_id", "tags")
+    rows = batch.select("video_id", _key().alias("key"), "channel_id", "tags")
     if state is not None:
         rows = state.unionByName(rows)
     return rows.groupBy("video_id").agg(
