@@ -23,6 +23,11 @@ UPLOADS = "channels.contentDetails"
 PLAYLIST_ITEMS = "playlistItems"
 VIDEOS = "videos"
 STATS_BATCH = 50
+# Longest page chain (pages of one playlist) walked inside one task; longer
+# chains are ranked by distributed pointer doubling.  A page costs about a
+# hundred bytes here (two tokens and a count), so the bound keeps a group
+# within a few megabytes.
+CHAIN_WALK_LIMIT = 50_000
 # Playlist items published before this ISO-8601 text are not extracted.  The
 # comparison is on the text, as the API returns whole-second UTC values.
 CUTOFF_TEXT = "2026-01-01T00:00:00Z"
@@ -98,28 +103,31 @@ def page_positions(pages: DataFrame, weight: str | None = None) -> DataFrame:
     ahead are built by self-joins, then the first pages expand along them from
     the highest level down.  That is 2 * log2(longest chain) joins over narrow
     rows (two tokens and a count per page), whatever the playlist sizes, so no
-    playlist is ever gathered into one task.  A chain that loops is cut at its
-    first repeated page.  Each level is checkpointed to the session's
-    checkpoint folder before the next reads it (twice), which keeps every
-    plan a few joins deep however many levels there are.
+    playlist is ever gathered into one task.  When the longest playlist has
+    at most ``CHAIN_WALK_LIMIT`` pages (checked first), each chain is instead
+    walked inside one task, which needs a single shuffle.  A chain that loops is cut at its
+    first repeated page.  Each level is written to the shared folder before
+    the next reads it (twice), which keeps every plan a few joins deep however
+    many levels there are.
     """
-    from tubeledger.session import shared_dir
-    spark = pages.sparkSession
-    shared_dir(spark)
+    from tubeledger.sources.sinks import write_new_version
+
+    def hold(df: DataFrame) -> DataFrame:
+        return write_new_version(df, "page_chains")[1]
+
     w = F.col(weight).cast("long") if weight else F.lit(0).cast("long")
-    nodes = pages.select("playlist_id", "page_token", "next_token", w.alias("__w"))
+    nodes = hold(pages.select("playlist_id", "page_token", "next_token", w.alias("__w")))
     longest = nodes.groupBy("playlist_id").count().agg(F.max("count")).first()[0] or 0
+    if longest <= CHAIN_WALK_LIMIT:
+        return hold(_walk_chains(nodes))
     levels = max(1, math.ceil(math.log2(longest + 1)))
 
-    def hold(df: DataFrame) -> DataFrame:
-        return df.checkpoint()
-
     v, u = nodes.alias("v"), nodes.select("playlist_id", "page_token").alias("u")
     succ = v.join(u, (F.col("v.playlist_id") == F.col("u.playlist_id"))
                   & (F.col("u.page_token") == F.col("v.next_token")), "inner")
-    jumps = [hold(succ.select(F.col("v.playlist_id").alias("playlist_id"),
-                              F.col("v.page_token").alias("src"),
-                              F.col("u.page_token").alias("dst"), F.col("v.__w").alias("w")))]
+    jumps = [succ.select(F.col("v.playlist_id").alias("playlist_id"),
+                         F.col("v.page_token").alias("src"),
+                         F.col("u.page_token").alias("dst"), F.col("v.__w").alias("w"))]
     for _ in range(1, levels):
         a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
         nxt = a.join(b, (F.col("a.playlist_id") == F.col("b.playlist_id"))
@@ -128,9 +136,9 @@ def page_positions(pages: DataFrame, weight: str | None = None) -> DataFrame:
             F.col("b.dst").alias("dst"), (F.col("a.w") + F.col("b.w")).alias("w"))
         jumps.append(hold(nxt))
 
-    reached = hold(nodes.where(F.col("page_token").isNull()).select(
+    reached = nodes.where(F.col("page_token").isNull()).select(
         "playlist_id", F.col("page_token").alias("tok"), F.lit(0).cast("long").alias("pos"),
-        F.lit(0).cast("long").alias("before")))
+        F.lit(0).cast("long").alias("before"))
     for j in reversed(range(levels)):
         r, jt = reached.alias("r"), jumps[j].alias("j")
         moved = r.join(jt, (F.col("r.playlist_id") == F.col("j.playlist_id"))
@@ -138,13 +146,41 @@ def page_positions(pages: DataFrame, weight: str | None = None) -> DataFrame:
             F.col("r.playlist_id").alias("playlist_id"), F.col("j.dst").alias("tok"),
             (F.col("r.pos") + (1 << j)).alias("pos"),
             (F.col("r.before") + F.col("j.w")).alias("before"))
-        reached = hold(reached.unionByName(moved))
+        reached = reached.unionByName(moved)
+        if j:
+            reached = hold(reached)
     first_visit = reached.groupBy("playlist_id", F.col("tok").alias("page_token")).agg(
         F.min_by(F.struct("pos", "before"), "pos").alias("fv"))
     positions = first_visit.select(
         "playlist_id", "page_token", F.col("fv.pos").cast("int").alias("page_no"),
         F.col("fv.before").alias("weight_before"))
-    return positions.checkpoint()
+    return hold(positions)
+
+
+_POSITIONS = "playlist_id string, page_token string, page_no int, weight_before long"
+
+
+def _walk_chains(nodes: DataFrame) -> DataFrame:
+    """Follow each playlist's chain inside one task per playlist; only used
+    when every playlist is known to have at most ``CHAIN_WALK_LIMIT`` pages."""
+    import pandas as pd
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        tokens = pdf["page_token"].tolist()
+        by_token = {t: i for i, t in enumerate(tokens) if t is not None}
+        heads = [i for i, t in enumerate(tokens) if t is None]
+        out, seen = [], set()
+        i, pos, before = (heads[0] if heads else None), 0, 0
+        while i is not None and i not in seen:
+            seen.add(i)
+            out.append((pdf["playlist_id"].iat[i], tokens[i], pos, before))
+            before += int(pdf["__w"].iat[i])
+            pos += 1
+            nxt = pdf["next_token"].iat[i]
+            i = by_token.get(nxt) if isinstance(nxt, str) else None
+        return pd.DataFrame(out, columns=["playlist_id", "page_token", "page_no", "weight_before"])
+
+    return nodes.groupBy("playlist_id").applyInPandas(walk, _POSITIONS)
 
 
 def order_pages(pages: DataFrame, weight: str | None = None) -> DataFrame:
