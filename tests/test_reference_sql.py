@@ -10,9 +10,15 @@ from tubeledger.reference_sql import all_reference_sql, reference_sql
 CHECKED = sorted(n for n in all_reference_sql() if n in JOBS)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    """The sf0.01 tables, and the small copy with NULLs, repeated rows and keys."""
+    return f"{data_root.rstrip('/')}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(tables):
+    return duck(tables)
 
 
 def test_most_jobs_have_reference_sql():
@@ -20,12 +26,12 @@ def test_most_jobs_have_reference_sql():
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_reference_sql(spark, sf001, con, name):
-    assert_same(JOBS[name](spark, sf001), con, reference_sql(name))
+def test_job_matches_reference_sql(spark, tables, con, name):
+    assert_same(JOBS[name](spark, tables), con, reference_sql(name))
 
 
 @pytest.mark.parametrize("job,sql", [("upsert_posts", "merged_posts_after_run"),
                                      ("replay_post_history", "merged_posts_after_replay"),
                                      ("stream_upsert_posts", "merged_posts_after_replay")])
-def test_merges_match_reference_sql_apart_from_load_time(spark, sf001, con, job, sql):
-    assert_same(JOBS[job](spark, sf001), con, reference_sql(sql), drop=("loaded_at",))
+def test_merges_match_reference_sql_apart_from_load_time(spark, tables, con, job, sql):
+    assert_same(JOBS[job](spark, tables), con, reference_sql(sql), drop=("loaded_at",))
