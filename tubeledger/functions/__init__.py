@@ -2,12 +2,12 @@
 
 from tubeledger.functions.columns import (
     EPOCH_NTZ, HANDLE_CHARS, age_in_months, extract_handle, from_epoch, from_iso,
-    is_iso_utc, is_recent, join_ids, month_label, month_start, normalize_tag,
+    is_iso_utc, is_recent, join_ids, month_label, month_parts, month_start, normalize_tag,
     or_default, parse_counter, strip_handle, tag_count,
 )
 
 __all__ = [
     "EPOCH_NTZ", "HANDLE_CHARS", "age_in_months", "extract_handle", "from_epoch",
-    "from_iso", "is_iso_utc", "is_recent", "join_ids", "month_label", "month_start",
+    "from_iso", "is_iso_utc", "is_recent", "join_ids", "month_label", "month_parts", "month_start",
     "normalize_tag", "or_default", "parse_counter", "strip_handle", "tag_count",
 ]

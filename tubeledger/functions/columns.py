@@ -65,19 +65,30 @@ def age_in_months(anchor: ColumnOrName, c: ColumnOrName) -> Column:
     return F.months_between(_col(anchor), _col(c))
 
 
-def is_recent(published: ColumnOrName, anchor: ColumnOrName, months: int = 6) -> Column:
+def month_parts(ts: ColumnOrName) -> Column:
+    """``struct(m, d, e)`` of a timestamp: months since year 0, day of month,
+    and whether the day is the last of its month."""
+    ts = _col(ts)
+    return F.struct((F.year(ts) * 12 + F.month(ts)).alias("m"), F.dayofmonth(ts).alias("d"),
+                    (F.to_date(ts) == F.last_day(ts)).alias("e"))
+
+
+def is_recent(published: ColumnOrName, anchor: ColumnOrName, months: int = 6,
+              anchor_parts: Column | None = None) -> Column:
     """Within ``months`` calendar months of ``anchor``, measured as
     ``months_between`` does.
 
     With d the difference of the calendar months: kept when d < months, or when
     d == months and the day of month of the post is at least the anchor's, or
     both days are the last of their months.  The time of day is ignored.  NULL
-    publishing times are not recent.
+    publishing times are not recent.  ``anchor_parts`` (``month_parts`` of the
+    anchor, computed once) may replace ``anchor``.
     """
-    p, r = _col(published), _col(anchor)
-    d = (F.year(r) * 12 + F.month(r)) - (F.year(p) * 12 + F.month(p))
-    both_month_ends = (F.to_date(p) == F.last_day(p)) & (F.to_date(r) == F.last_day(r))
-    keep = (d < months) | ((d == months) & ((F.dayofmonth(p) >= F.dayofmonth(r)) | both_month_ends))
+    p = _col(published)
+    a = anchor_parts if anchor_parts is not None else month_parts(anchor)
+    mp = month_parts(p)
+    d = a["m"] - mp["m"]
+    keep = (d < months) | ((d == months) & ((mp["d"] >= a["d"]) | (mp["e"] & a["e"])))
     return F.coalesce(p.isNotNull() & keep, F.lit(False))
 
 

@@ -35,14 +35,20 @@ CUTOFF_TEXT = "2026-01-01T00:00:00Z"
 
 def effective_responses(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
     """Per request, its status-200 response with the latest ``fetched_at``
-    (ties to the higher ``response_id``)."""
+    (ties to the higher ``response_id``).
+
+    The winner of each request is chosen on narrow columns, then the
+    responses are filtered to the winners with a semi join.  Bodies are
+    never shuffled for the choice, and when the winners' measured size is
+    small the semi join is broadcast, so they are not shuffled at all.
+    """
     ok = responses.where(F.col("status") == 200)
     if endpoint:
         ok = ok.where(F.col("endpoint") == endpoint)
-    latest = ok.groupBy(*REQUEST).agg(F.max_by(
-        F.struct("response_id", "body", "fetched_at"),
-        F.struct("fetched_at", "response_id")).alias("r"))
-    return latest.select(*REQUEST, "r.response_id", "r.body", "r.fetched_at")
+    winners = ok.groupBy(*REQUEST).agg(
+        F.max(F.struct("fetched_at", "response_id"))["response_id"].alias("response_id"))
+    return ok.join(winners.select("response_id"), "response_id", "left_semi").select(
+        *REQUEST, "response_id", "body", "fetched_at")
 
 
 def latest_attempts(responses: DataFrame) -> DataFrame:

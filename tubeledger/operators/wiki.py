@@ -24,8 +24,7 @@ def page_html(body: Column | str) -> Column:
 
 def latest_ok_responses(responses: DataFrame) -> DataFrame:
     """Per page name, the body of its latest status-200 response by
-    ``fetched_at``.  ``max_by`` aggregates partially on each map task, so only
-    one body per page and task is shuffled."""
+    ``fetched_at``."""
     return (responses.where(F.col("status") == 200)
             .groupBy("wiki_page")
             .agg(F.max_by("body", "fetched_at").alias("body")))
@@ -34,12 +33,15 @@ def latest_ok_responses(responses: DataFrame) -> DataFrame:
 def resolve_wiki_handles(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """``user_id, wiki_page`` for every listed page, repeats kept.
 
-    The handle is parsed from the page's latest successful response before the
-    join, so only page names and handles are shuffled, never the HTML.
-    Pages without a usable response keep a NULL ``user_id``.
+    The handle is extracted from every successful response where it is read,
+    and only (page, fetch time, handle) rows are shuffled to pick each page's
+    latest response; the HTML never leaves the scan.  Pages without a usable
+    response keep a NULL ``user_id``.
     """
-    handles = latest_ok_responses(responses).select(
-        "wiki_page", extract_handle(page_html("body")).alias("user_id"))
+    handles = (responses.where(F.col("status") == 200)
+               .select("wiki_page", "fetched_at", extract_handle(page_html("body")).alias("user_id"))
+               .groupBy("wiki_page")
+               .agg(F.max_by("user_id", "fetched_at").alias("user_id")))
     return (pages.select("wiki_page")
             .join(handles, "wiki_page", "left")
             .select("user_id", "wiki_page"))
@@ -47,20 +49,20 @@ def resolve_wiki_handles(pages: DataFrame, responses: DataFrame) -> DataFrame:
 
 def link_inventory(responses: DataFrame) -> DataFrame:
     """Every channel link in each page's latest successfully parsed HTML, in
-    page order: ``wiki_page, position, kind, target``."""
+    page order: ``wiki_page, position, kind, target``.  Links are extracted
+    where the HTML is read; only the link lists are shuffled."""
+    html = page_html("body")
     parsed = (responses.where(F.col("status") == 200)
-              .select("wiki_page", "fetched_at", page_html("body").alias("html"))
+              .select("wiki_page", "fetched_at", html.alias("html"))
               .where(F.col("html").isNotNull())
+              .select("wiki_page", "fetched_at", F.arrays_zip(
+                  F.regexp_extract_all("html", F.lit(LINK_PATTERN), 1).alias("prefix"),
+                  F.regexp_extract_all("html", F.lit(LINK_PATTERN), 2).alias("target"),
+              ).alias("links"))
               .groupBy("wiki_page")
-              .agg(F.max_by("html", "fetched_at").alias("html")))
+              .agg(F.max_by("links", "fetched_at").alias("links")))
     kinds = F.create_map(*[F.lit(x) for kv in LINK_KINDS.items() for x in kv])
-    links = parsed.select(
-        "wiki_page",
-        F.arrays_zip(
-            F.regexp_extract_all("html", F.lit(LINK_PATTERN), 1).alias("prefix"),
-            F.regexp_extract_all("html", F.lit(LINK_PATTERN), 2).alias("target"),
-        ).alias("links"))
-    return links.select("wiki_page", F.posexplode("links").alias("pos", "link")).select(
+    return parsed.select("wiki_page", F.posexplode("links").alias("pos", "link")).select(
         "wiki_page",
         (F.col("pos") + 1).cast("int").alias("position"),
         kinds[F.col("link.prefix")].alias("kind"),
@@ -70,16 +72,17 @@ def link_inventory(responses: DataFrame) -> DataFrame:
 def fetch_failures(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """Distinct listed page names whose latest response gives no page text,
     with ``reason``: ``no_fetch``, ``http_error``, ``error_body`` or
-    ``malformed``."""
-    latest = (responses.groupBy("wiki_page")
-              .agg(F.max_by(F.struct("status", "body"), "fetched_at").alias("r")))
+    ``malformed``.  Each response is classified where it is read; only the
+    classification is shuffled."""
+    body = F.col("body")
+    kind = (F.when(F.col("status") != 200, "http_error")
+            .when(page_html(body).isNotNull(), "ok")
+            .when(F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(False)),
+                  "error_body")
+            .otherwise("malformed"))
+    latest = (responses.select("wiki_page", "fetched_at", kind.alias("kind"))
+              .groupBy("wiki_page").agg(F.max_by("kind", "fetched_at").alias("kind")))
     names = pages.select("wiki_page").where(F.col("wiki_page").isNotNull()).distinct()
     joined = names.join(latest, "wiki_page", "left")
-    status, body = F.col("r.status"), F.col("r.body")
-    reason = (F.when(F.col("r").isNull(), "no_fetch")
-              .when(status != 200, "http_error")
-              .when(page_html(body).isNotNull(), None)
-              .when(F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(False)),
-                    "error_body")
-              .otherwise("malformed"))
-    return joined.select("wiki_page", reason.alias("reason")).where(F.col("reason").isNotNull())
+    reason = F.coalesce(F.col("kind"), F.lit("no_fetch"))
+    return joined.select("wiki_page", reason.alias("reason")).where(F.col("reason") != "ok")

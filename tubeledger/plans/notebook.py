@@ -15,10 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubeledger import schemas
-from tubeledger.functions import is_recent, month_label
-from tubeledger.operators.aggregates import (
-    latest_timestamp, month_range, tag_occurrences, zero_filled_grid,
-)
+from tubeledger.functions import is_recent, month_label, month_parts
+from tubeledger.operators.aggregates import month_range, tag_occurrences, zero_filled_grid
 from tubeledger.operators.joins import unmatched_keys
 from tubeledger.operators.ranking import top_k
 from tubeledger.operators.staging import feed_posts, resolved_users
@@ -48,8 +46,8 @@ def recent_top(posts: DataFrame, users: DataFrame, metric: str, k: int = 3,
     the cut: the feed is cut to each author's top k first (a window group
     limit, applied map-side), then joined and ranked again.
     """
-    anchor = latest_timestamp(posts)
-    recent = posts.where(is_recent("published_at", anchor, months)).select(
+    anchor = posts.agg(month_parts(F.max("published_at"))).scalar()
+    recent = posts.where(is_recent("published_at", None, months, anchor_parts=anchor)).select(
         "yt_user", "title", metric)
     leaders = top_k(recent.where(F.col("yt_user").isNotNull()), "yt_user", metric, k,
                     name="__author_rank").drop("__author_rank")
