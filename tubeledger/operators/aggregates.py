@@ -86,25 +86,46 @@ def month_range(posts: DataFrame, column: str = "published_at") -> Column:
     return spine.scalar()
 
 
+def month_range_of_labels(counts: DataFrame, month: str = "year_month") -> Column:
+    """Every ``yyyy/MM`` label from the least to the greatest non-NULL label in
+    ``counts``, inclusive, as a scalar-subquery array (empty when none).
+
+    Taking the range from already aggregated counts avoids another scan of
+    the posts."""
+    def as_date(c: str) -> Column:
+        return F.to_date(F.concat(F.col(c), F.lit("/01")), "yyyy/MM/dd")
+    bounds = counts.agg(F.min(month).alias("lo"), F.max(month).alias("hi"))
+    spine = bounds.select(F.coalesce(
+        F.transform(F.sequence(as_date("lo"), as_date("hi"), F.expr("INTERVAL 1 MONTH")),
+                    lambda d: F.date_format(d, "yyyy/MM")),
+        F.array().cast("array<string>")))
+    return spine.scalar()
+
+
 def month_spine(posts: DataFrame, column: str = "published_at", name: str = "year_month") -> DataFrame:
     """One row per calendar month from the first to the last dated row."""
     spark = posts.sparkSession
     return spark.range(1).select(F.explode(month_range(posts, column)).alias(name))
 
 
-def zero_filled_grid(entities: DataFrame, entity: str, months: Column, counts: DataFrame,
+def zero_filled_grid(entities: DataFrame | None, entity: str, months: Column, counts: DataFrame,
                      month: str = "year_month", name: str = "publicacoes") -> DataFrame:
     """Every entity row paired with every month in ``months``; the count from
     ``counts`` (keyed by entity and month) or 0.
 
     Each entity's counts are folded into a month-to-count map (at most one
     entry per month), joined to the entity rows, and the month array is then
-    exploded per row: no cross join and no grid-sized shuffle.
+    exploded per row: no cross join and no grid-sized shuffle.  With
+    ``entities`` None the entities are those present in ``counts``, and no
+    join is needed at all.
     """
     per_entity = counts.groupBy(entity).agg(
         F.map_from_entries(F.collect_list(F.struct(month, name))).alias("__by_month"))
-    joined = entities.join(per_entity, entity, "left")
-    exploded = joined.select(*entities.columns, "__by_month", F.explode(months).alias(month))
+    if entities is None:
+        joined, keep = per_entity, [entity]
+    else:
+        joined, keep = entities.join(per_entity, entity, "left"), entities.columns
+    exploded = joined.select(*keep, "__by_month", F.explode(months).alias(month))
     return exploded.select(
-        *entities.columns, month,
+        *keep, month,
         F.coalesce(F.try_element_at(F.col("__by_month"), F.col(month)), F.lit(0)).cast("long").alias(name))

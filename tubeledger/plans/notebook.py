@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tubeledger import schemas
 from tubeledger.functions import is_recent, month_label, month_parts
-from tubeledger.operators.aggregates import month_range, tag_occurrences, zero_filled_grid
+from tubeledger.operators.aggregates import tag_occurrences, zero_filled_grid
 from tubeledger.operators.joins import unmatched_keys
 from tubeledger.operators.ranking import top_k
 from tubeledger.operators.staging import feed_posts, resolved_users
 from tubeledger.operators.wiki import fetch_failures, link_inventory, resolve_wiki_handles
 from tubeledger.session import configure, new_location
-from tubeledger.sources.sinks import overwrite_table
+from tubeledger.sources.sinks import materialize, overwrite_table
 from tubeledger.sources.tables import read_table, table_path
 
 
@@ -70,22 +70,34 @@ def unknown_authors(posts: DataFrame, users: DataFrame) -> DataFrame:
     return unmatched_keys(posts, users, "yt_user", "user_id")
 
 
-def posts_per_month(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Joined posts per user and month (``yyyy/MM``; NULL for undated posts)."""
-    per_author = (posts.where(F.col("yt_user").isNotNull())
-                  .groupBy("yt_user", month_label("published_at").alias("mes"))
-                  .agg(F.count(F.lit(1)).alias("n")))
+def _author_months(posts: DataFrame) -> DataFrame:
+    """Feed rows per author and month (``mes``; NULL for undated rows); NULL
+    authors are kept so the counts also cover the whole feed."""
+    return (posts.groupBy("yt_user", month_label("published_at").alias("mes"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def _user_months(per_author: DataFrame, users: DataFrame) -> DataFrame:
     return (_join_users(per_author, users)
             .groupBy("user_id", "mes")
             .agg(F.sum("n").cast("long").alias("publicacoes")))
 
 
+def posts_per_month(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Joined posts per user and month (``yyyy/MM``; NULL for undated posts)."""
+    return _user_months(_author_months(posts), users)
+
+
 def posts_per_calendar_month(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Counts for every resolved user row and every calendar month spanned by
-    the feed, zeros filled; undated posts count nowhere."""
-    counts = posts_per_month(posts, users).where(F.col("mes").isNotNull())
-    return zero_filled_grid(_users_rows(users), "user_id", month_range(posts), counts,
-                            month="mes", name="publicacoes").select("user_id", "mes", "publicacoes")
+    the feed, zeros filled; undated posts count nowhere.  The month range and
+    the counts both come from one per-author aggregation of the feed."""
+    from tubeledger.operators.aggregates import month_range_of_labels
+    per_author = materialize(_author_months(posts), "author_months")
+    counts = _user_months(per_author, users).where(F.col("mes").isNotNull())
+    return zero_filled_grid(_users_rows(users), "user_id", month_range_of_labels(per_author, "mes"),
+                            counts, month="mes", name="publicacoes").select(
+        "user_id", "mes", "publicacoes")
 
 
 def posts_per_month_wide(posts: DataFrame, users: DataFrame) -> DataFrame:
@@ -94,8 +106,10 @@ def posts_per_month_wide(posts: DataFrame, users: DataFrame) -> DataFrame:
     The month list (bounded by the feed's calendar span) is passed to the
     pivot explicitly, so Spark does not run a job to discover it.
     """
+    from tubeledger.operators.aggregates import month_range_of_labels
     spark = posts.sparkSession
-    months = [r[0] for r in spark.range(1).select(F.explode(month_range(posts))).collect()]
+    months = [r[0] for r in spark.range(1).select(
+        F.explode(month_range_of_labels(_author_months(posts), "mes"))).collect()]
     long = posts_per_calendar_month(posts, users)
     return long.groupBy("user_id").pivot("mes", months).agg(F.sum("publicacoes")).fillna(0)
 

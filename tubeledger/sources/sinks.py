@@ -53,3 +53,13 @@ def write_new_version(df: DataFrame, *parts: str, fmt: str = "parquet") -> tuple
     path = new_location(spark, *parts)
     df.write.format(fmt).save(path)
     return path, spark.read.format(fmt).load(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result once to the shared folder and read it back.
+
+    Used where one result feeds several parts of a plan that Spark cannot
+    share (a scalar subquery and the main query, or several marts), so the
+    input behind it is scanned once; it also cuts the lineage there.
+    """
+    return write_new_version(df, "intermediate", label)[1]
