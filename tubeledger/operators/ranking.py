@@ -41,3 +41,9 @@ def global_top_k(df: DataFrame, metric: str, k: int, name: str = "rank") -> Data
     leaders = df.where(F.col(metric) >= kth)
     return (leaders.withColumn(name, F.rank().over(Window.orderBy(F.col(metric).desc())))
             .where(F.col(name) <= k))
+
+
+def sort_report(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Ascending order by ``keys`` (creator, then rank or month); meant as the
+    last step of a report, since a global sort is a shuffle of its own."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -228,17 +228,26 @@ def feed_author_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_author_activity(feed_posts(read_table(spark, base_dir, "post_feed")))
 
 
-def ingest_wiki_pages(spark: SparkSession, source_path: str, table_path_: str) -> DataFrame:
-    """Load the page list unchanged (explicit schema) and replace the lake
-    table with it."""
-    pages = spark.read.schema(schemas.WIKI_PAGES).parquet(source_path)
+def _read_source(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
+    if fmt == "json":
+        from tubeledger.sources.files import read_json
+        return read_json(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def ingest_wiki_pages(spark: SparkSession, source_path: str, table_path_: str,
+                      fmt: str = "parquet") -> DataFrame:
+    """Load the page list unchanged (explicit schema; ``fmt`` ``parquet`` or
+    ``json`` lines, gzipped or not) and replace the lake table with it."""
+    pages = _read_source(spark, source_path, schemas.WIKI_PAGES, fmt)
     return overwrite_table(pages, table_path_, name="creators_scrape_wiki")
 
 
-def ingest_post_feed(spark: SparkSession, source_path: str, table_path_: str) -> DataFrame:
+def ingest_post_feed(spark: SparkSession, source_path: str, table_path_: str,
+                     fmt: str = "parquet") -> DataFrame:
     """Load the post feed (explicit schema), converting epoch seconds to UTC
     timestamps, and replace the lake table with it."""
-    feed = spark.read.schema(schemas.POST_FEED).parquet(source_path)
+    feed = _read_source(spark, source_path, schemas.POST_FEED, fmt)
     return overwrite_table(feed_posts(feed), table_path_, name="posts_creator")
 
 

@@ -1,12 +1,12 @@
 """Readers and writers: Parquet tables, JSON lines, CSV, JDBC and API fetches."""
 
-from tubeledger.sources.tables import read_table, read_tables, table_path
+from tubeledger.sources.tables import read_catalog, read_table, read_tables, table_path
 from tubeledger.sources.files import read_json, read_seed_csv, seed_rows
 from tubeledger.sources.sinks import (
-    overwrite_table, publish_view, publish_mart, write_new_version,
+    materialize, overwrite_table, publish_view, publish_mart, write_new_version,
 )
 
 __all__ = [
-    "read_table", "read_tables", "table_path", "read_json", "read_seed_csv", "seed_rows",
-    "overwrite_table", "publish_view", "publish_mart", "write_new_version",
+    "read_catalog", "read_table", "read_tables", "table_path", "read_json", "read_seed_csv", "seed_rows",
+    "materialize", "overwrite_table", "publish_view", "publish_mart", "write_new_version",
 ]
