@@ -9,7 +9,7 @@ from tests.support import rows
 from tubeledger.plans.landing import replay_post_history
 from tubeledger.sources.tables import read_table
 from tubeledger.streaming import landed
-from tubeledger.streaming.state import VersionedTable, merge_into
+from tubeledger.streaming.state import ChangeLog
 
 
 @pytest.fixture(scope="module")
@@ -44,8 +44,8 @@ def test_stream_upsert_equals_replay_across_batches_and_restarts(spark, sf001, l
     assert rows(merged.drop("loaded_at").collect()) == rows(expected.collect())
     again = landed.stream_upsert_posts(spark, posts, f"{inbox}/*", f"{work}/state", f"{work}/ckpt")
     assert rows(again.collect()) == rows(merged.collect())
-    versions = VersionedTable(spark, f"{work}/state").latest_version()
-    assert versions == 2
+    log = ChangeLog(spark, f"{work}/state", ["video_id"]).read()
+    assert log.select("batch_id").distinct().count() == 3
 
 
 def test_monthly_posts_do_not_double_count_on_resume(spark, landing):
@@ -63,19 +63,24 @@ def test_monthly_posts_do_not_double_count_on_resume(spark, landing):
     assert sum(r.videos for r in a.collect()) <= total
 
 
-def test_replayed_batch_is_applied_once(spark):
-    work = tempfile.mkdtemp(prefix="state-")
-    table = VersionedTable(spark, work)
-    calls = []
+def test_tag_counts_follow_each_videos_latest_record(spark, landing):
+    root, dates, records = landing
+    work = tempfile.mkdtemp(prefix="stream-")
+    inbox = f"{work}/in"
+    _copy_runs(spark, root, inbox, [1, 2, 0])
+    got = landed.stream_tag_counts(spark, f"{inbox}/*", f"{work}/state", f"{work}/ckpt",
+                                   files_per_batch=1)
+    from tubeledger.operators.aggregates import tag_counts
+    latest = records.groupBy("video_id").agg(
+        F.max_by(F.struct("channel_id", "tags"), F.struct("run_date", "seq")).alias("l"))
+    expected = tag_counts(latest.select("l.channel_id", "l.tags"), ["channel_id"], "total")
+    assert rows(got.collect()) == rows(expected.collect())
 
-    def merge(current, batch):
-        calls.append(1)
-        return batch if current is None else current.unionByName(batch)
 
-    apply = merge_into(table, None, merge)
-    batch = spark.createDataFrame([(1,)], "x long")
-    apply(batch, 0)
-    apply(batch, 0)
-    apply(batch, 1)
-    assert len(calls) == 2
-    assert table.read().count() == 2
+def test_rewritten_batch_replaces_its_own_rows(spark):
+    work = tempfile.mkdtemp(prefix="state-")
+    log = ChangeLog(spark, work, ["k"])
+    log.write_batch(spark.createDataFrame([("a", 1)], "k string, v long"), 0)
+    log.write_batch(spark.createDataFrame([("a", 2), ("b", 5)], "k string, v long"), 1)
+    log.write_batch(spark.createDataFrame([("a", 2), ("b", 5)], "k string, v long"), 1)
+    assert sorted(map(tuple, log.current().collect())) == [("a", 2), ("b", 5)]

@@ -95,8 +95,17 @@ def merge_post_records(target: DataFrame, records: DataFrame, now: datetime | No
     posts without records are unchanged and nothing is deleted.  Replaying
     the same records changes only ``loaded_at``.
     """
-    ts = load_time(now)
-    per_video = latest_post_records(records, order).withColumn("__r", F.lit(True))
+    return merge_post_aggregates(target, latest_post_records(records, order), now)
+
+
+def merge_post_aggregates(target: DataFrame, per_video: DataFrame,
+                          now: datetime | None = None) -> DataFrame:
+    """Merge per-video first/last records (``latest_post_records``) into the
+    posts table; see ``merge_post_records``.  A ``__loaded_at`` column in
+    ``per_video`` gives each video's load time, else ``now`` is used."""
+    loaded = F.col("__loaded_at") if "__loaded_at" in per_video.columns else load_time(now)
+    per_video = per_video.select("video_id", "__first", "__last", loaded.alias("__loaded_at"),
+                                 F.lit(True).alias("__r"))
     t = target.select("video_id", "channel_id", "title", "published_at", "views", "likes", "tags",
                       "loaded_at", F.lit(True).alias("__t"))
     j = t.join(per_video, "video_id", "full_outer")
@@ -117,4 +126,4 @@ def merge_post_records(target: DataFrame, records: DataFrame, now: datetime | No
             F.coalesce(F.col("__last.likes"), F.lit(0))).cast("long")),
         metric("tags", F.when(no_stats, empty_tags).otherwise(
             F.coalesce(F.col("__last.tags"), empty_tags))),
-        F.when(landed, ts).otherwise(F.col("loaded_at")).alias("loaded_at"))
+        F.when(landed, F.col("__loaded_at")).otherwise(F.col("loaded_at")).alias("loaded_at"))

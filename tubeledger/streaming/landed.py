@@ -2,26 +2,23 @@
 table, distinct videos per channel and month, and tag counts over each
 video's latest record.
 
-Records may arrive in any micro-batch order: every state row keeps the
-(run_date, seq) key of the record it came from, and a batch only replaces a
-value with one from a later (or, for first-record fields, earlier) record.
+Each stream keeps one aggregate per video in Spark's state store (first
+and/or last record by (run_date, seq)), so records may arrive in any order
+and repeats change nothing; see ``state.ChangeLog``.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tubeledger import schemas
 from tubeledger.functions import from_iso, month_label
 from tubeledger.operators.aggregates import tag_counts
-from tubeledger.operators.merge import load_time
+from tubeledger.operators.merge import latest_post_records, load_time, merge_post_aggregates
 from tubeledger.session import configure, new_location
 from tubeledger.sources.tables import read_table
-from tubeledger.streaming.state import VersionedTable, run_to_completion
-
+from tubeledger.streaming.state import ChangeLog, run_to_completion
 
 
 def _key():
@@ -29,17 +26,11 @@ def _key():
     return F.struct("run_date", "seq")
 
 
-def _empty_tags():
-    return F.array().cast("array<string>")
-
-_POST_COLUMNS = ["video_id", "channel_id", "title", "published_at", "views", "likes", "tags",
-                 "loaded_at"]
-
-
 def read_landed_stream(spark: SparkSession, directory: str, file_pattern: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Landed records as a stream: Parquet files in ``directory`` (only those
-    matching ``file_pattern`` when given), picked up as they land."""
+    """Landed records as a stream: Parquet files in ``directory`` (a glob
+    such as ``inbox/*`` reaches subfolders; only files matching
+    ``file_pattern`` when given), picked up as they land."""
     reader = spark.readStream.schema(schemas.POST_UPDATES)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
@@ -48,136 +39,76 @@ def read_landed_stream(spark: SparkSession, directory: str, file_pattern: str |
     return reader.parquet(directory)
 
 
-def _batch_records(batch: DataFrame) -> DataFrame:
-    """Per video in the batch: first record (identity) and last (metrics)."""
-    return batch.groupBy("video_id").agg(
-        F.min(_key()).alias("b_first_key"),
-        F.min_by(F.struct("channel_id", "title", from_iso("published_at").alias("published_at")),
-                 _key()).alias("b_first"),
-        F.max(_key()).alias("b_last_key"),
-        F.max_by(F.struct("views", "likes", "tags"), _key()).alias("b_last"))
-
-
-def posts_state(posts: DataFrame) -> DataFrame:
-    """The stored posts as initial state: no record keys yet (stored identity
-    always wins over landed records)."""
-    key_type = "struct<run_date: date, seq: bigint>"
-    return posts.select(*_POST_COLUMNS, F.lit(None).cast(key_type).alias("first_key"),
-                        F.lit(None).cast(key_type).alias("last_key"),
-                        F.lit(True).alias("stored"))
-
-
-def merge_landed_batch(state: DataFrame, batch: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Fold one micro-batch of landed records into the posts state."""
-    ts = load_time(now)
-    b = _batch_records(batch).withColumn("__b", F.lit(True))
-    j = state.withColumn("__s", F.lit(True)).join(b, "video_id", "full_outer")
-    in_state, in_batch = F.col("__s").isNotNull(), F.col("__b").isNotNull()
-    stored = F.coalesce(F.col("stored"), F.lit(False))
-    take_first = in_batch & ~stored & (~in_state | (F.col("b_first_key") < F.col("first_key")))
-    take_last = in_batch & (F.col("last_key").isNull() | (F.col("b_last_key") > F.col("last_key")))
-    no_stats = F.col("b_last.views").isNull()
-
-    def ident(c: str):
-        return F.when(take_first, F.col(f"b_first.{c}")).otherwise(F.col(c)).alias(c)
-
-    return j.select(
-        "video_id", ident("channel_id"), ident("title"), ident("published_at"),
-        F.when(take_last, F.coalesce(F.col("b_last.views"), F.lit(0)).cast("long"))
-        .otherwise(F.col("views")).alias("views"),
-        F.when(take_last, F.when(no_stats, F.lit(0)).otherwise(
-            F.coalesce(F.col("b_last.likes"), F.lit(0))).cast("long"))
-        .otherwise(F.col("likes")).alias("likes"),
-        F.when(take_last, F.when(no_stats, _empty_tags()).otherwise(
-            F.coalesce(F.col("b_last.tags"), _empty_tags()))).otherwise(F.col("tags")).alias("tags"),
-        F.when(in_batch, ts).otherwise(F.col("loaded_at")).alias("loaded_at"),
-        F.when(take_first, F.col("b_first_key")).otherwise(F.col("first_key")).alias("first_key"),
-        F.when(take_last, F.col("b_last_key")).otherwise(F.col("last_key")).alias("last_key"),
-        stored.alias("stored"))
-
-
-def stream_upsert_posts(spark: SparkSession, posts: DataFrame, landed_dir: str, state_root: str,
+def stream_upsert_posts(spark: SparkSession, posts: DataFrame, landed_dir: str, log_root: str,
                         checkpoint: str, file_pattern: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Merge landed records into the posts table as they arrive; returns the
-    current posts table."""
-    state = run_to_completion(
-        read_landed_stream(spark, landed_dir, file_pattern, files_per_batch), VersionedTable(spark, state_root),
-        posts_state(posts), lambda cur, batch: merge_landed_batch(cur, batch), checkpoint,
-        "upsert_posts")
-    return state.select(*_POST_COLUMNS)
-
-
-def _first_records(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keep per video the landed record with the smallest (run_date, seq)."""
-    rows = batch.select("video_id", _key().alias("key"), "channel_id", "published_at")
-    if state is not None:
-        rows = state.unionByName(rows)
-    return rows.groupBy("video_id").agg(
-        F.min("key").alias("key"),
-        F.min_by("channel_id", "key").alias("channel_id"),
-        F.min_by("published_at", "key").alias("published_at"))
-
-
-def _last_records(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keep per video the landed record with the greatest (run_date, seq)."""
-    rows = batch.select("video_id", _key().alias("key"), "channel_id", "tags")
-    if state is not None:
-        rows = state.unionByName(rows)
-    return rows.groupBy("video_id").agg(
-        F.max("key").alias("key"),
-        F.max_by("channel_id", "key").alias("channel_id"),
-        F.max_by("tags", "key").alias("tags"))
-
-
-def stream_monthly_posts(spark: SparkSession, landed_dir: str, state_root: str, checkpoint: str,
+    """Merge landed records into the posts table as they arrive.
+
+    The state store keeps each video's first and last record; each batch
+    logs the videos it changed, stamped with that batch's load time.  The
+    returned table is the posts merged with every video's latest state,
+    which equals replaying all records in (run_date, seq) order."""
+    updates = latest_post_records(read_landed_stream(spark, landed_dir, file_pattern, files_per_batch))
+    log = ChangeLog(spark, log_root, ["video_id"])
+    current = run_to_completion(updates, log, checkpoint, "upsert_posts",
+                                stamp=lambda rows: rows.withColumn("__loaded_at", load_time()))
+    return posts if current is None else merge_post_aggregates(posts, current)
+
+
+def stream_monthly_posts(spark: SparkSession, landed_dir: str, log_root: str, checkpoint: str,
                          file_pattern: str | None = None,
                          files_per_batch: int | None = None) -> DataFrame:
     """Distinct landed videos per channel and publishing month of the video's
     first record."""
-    state = run_to_completion(read_landed_stream(spark, landed_dir, file_pattern, files_per_batch),
-                              VersionedTable(spark, state_root), None, _first_records,
-                              checkpoint, "monthly_posts")
-    if state is None:
+    stream = read_landed_stream(spark, landed_dir, file_pattern, files_per_batch)
+    updates = stream.groupBy("video_id").agg(
+        F.min_by(F.struct("channel_id", "published_at"), _key()).alias("first"))
+    current = run_to_completion(updates, ChangeLog(spark, log_root, ["video_id"]), checkpoint,
+                                "monthly_posts")
+    if current is None:
         return spark.createDataFrame([], "channel_id string, year_month string, videos bigint")
-    return (state.groupBy("channel_id", month_label(from_iso("published_at")).alias("year_month"))
+    return (current.groupBy(F.col("first.channel_id").alias("channel_id"),
+                            month_label(from_iso("first.published_at")).alias("year_month"))
             .agg(F.count(F.lit(1)).alias("videos")))
 
 
-def stream_tag_counts(spark: SparkSession, landed_dir: str, state_root: str, checkpoint: str,
+def stream_tag_counts(spark: SparkSession, landed_dir: str, log_root: str, checkpoint: str,
                       file_pattern: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
     """Normalised tag occurrences per channel over each video's latest
-    landed record."""
-    state = run_to_completion(read_landed_stream(spark, landed_dir, file_pattern, files_per_batch),
-                              VersionedTable(spark, state_root), None, _last_records,
-                              checkpoint, "tag_counts")
-    if state is None:
+    landed record; a later record replaces the video's earlier tags."""
+    stream = read_landed_stream(spark, landed_dir, file_pattern, files_per_batch)
+    updates = stream.groupBy("video_id").agg(
+        F.max_by(F.struct("channel_id", "tags"), _key()).alias("last"))
+    current = run_to_completion(updates, ChangeLog(spark, log_root, ["video_id"]), checkpoint,
+                                "tag_counts")
+    if current is None:
         return spark.createDataFrame([], "channel_id string, tag string, total bigint")
-    return tag_counts(state, ["channel_id"], "total")
+    return tag_counts(current.select("last.channel_id", "last.tags"), ["channel_id"], "total")
 
 
 # --------------------------------------------------------------------- jobs
 
 
 def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    return new_location(spark, "streams", name, "state"), new_location(spark, "streams", name, "checkpoint")
+    return (new_location(spark, "streams", name, "changes"),
+            new_location(spark, "streams", name, "checkpoint"))
 
 
 def stream_upsert_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    state, ckpt = _run_dirs(spark, "upsert_posts")
+    log, ckpt = _run_dirs(spark, "upsert_posts")
     return stream_upsert_posts(spark, read_table(spark, base_dir, "raw_posts"),
-                               base_dir, state, ckpt, "post_updates.parquet")
+                               base_dir, log, ckpt, "post_updates.parquet")
 
 
 def stream_monthly_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    state, ckpt = _run_dirs(spark, "monthly_posts")
-    return stream_monthly_posts(spark, base_dir, state, ckpt, "post_updates.parquet")
+    log, ckpt = _run_dirs(spark, "monthly_posts")
+    return stream_monthly_posts(spark, base_dir, log, ckpt, "post_updates.parquet")
 
 
 def stream_tag_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    state, ckpt = _run_dirs(spark, "tag_counts")
-    return stream_tag_counts(spark, base_dir, state, ckpt, "post_updates.parquet")
+    log, ckpt = _run_dirs(spark, "tag_counts")
+    return stream_tag_counts(spark, base_dir, log, ckpt, "post_updates.parquet")

@@ -1,11 +1,11 @@
-"""Stream over the API response log: playlist pages are parsed as their
+"""Stream over the API response log: playlist pages are taken up as their
 responses arrive.
 
-The state keeps, per playlist-page request, its latest successful response;
-a later success for the same request replaces the earlier page.  Items are
-read from the pages reachable from each playlist's first page, so pages that
-arrive before the page pointing to them are picked up once the chain
-connects.
+The state store keeps, per playlist-page request, its latest successful
+response; a later success for the same request replaces the earlier page.
+Items are read from the pages reachable from each playlist's first page, so
+pages that arrive before the page pointing to them are picked up once the
+chain connects.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tubeledger import schemas
 from tubeledger.operators import api
 from tubeledger.session import configure, new_location
-from tubeledger.streaming.state import VersionedTable, run_to_completion
+from tubeledger.streaming.state import ChangeLog, run_to_completion
 
 
 def read_response_stream(spark: SparkSession, directory: str, file_pattern: str | None = None,
@@ -30,31 +30,26 @@ def read_response_stream(spark: SparkSession, directory: str, file_pattern: str
     return reader.parquet(directory)
 
 
-def merge_pages(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Keep the latest successful playlist-page response per request."""
-    pages = batch.where((F.col("endpoint") == api.PLAYLIST_ITEMS) & (F.col("status") == 200))
-    if state is not None:
-        pages = state.unionByName(pages)
-    latest = pages.groupBy(*api.REQUEST).agg(F.max_by(
-        F.struct(*[c for c in schemas.API_RESPONSES.fieldNames() if c not in api.REQUEST]),
-        F.struct("fetched_at", "response_id")).alias("r"))
-    return latest.select(*api.REQUEST, "r.*").select(*schemas.API_RESPONSES.fieldNames())
-
-
-def stream_parse_playlist_items(spark: SparkSession, responses_dir: str, state_root: str,
+def stream_parse_playlist_items(spark: SparkSession, responses_dir: str, log_root: str,
                                 checkpoint: str, file_pattern: str | None = None,
                                 files_per_batch: int | None = None) -> DataFrame:
     """Items of the effective, reachable playlist pages seen so far."""
-    state = run_to_completion(read_response_stream(spark, responses_dir, file_pattern, files_per_batch),
-                              VersionedTable(spark, state_root), None, merge_pages, checkpoint,
-                              "playlist_items")
-    if state is None:
-        state = spark.createDataFrame([], schemas.API_RESPONSES)
-    return api.parse_playlist_items(state)
+    stream = read_response_stream(spark, responses_dir, file_pattern, files_per_batch)
+    pages = stream.where((F.col("endpoint") == api.PLAYLIST_ITEMS) & (F.col("status") == 200))
+    rest = [c for c in schemas.API_RESPONSES.fieldNames() if c not in api.REQUEST]
+    updates = pages.groupBy(*api.REQUEST).agg(
+        F.max_by(F.struct(*rest), F.struct("fetched_at", "response_id")).alias("r"))
+    current = run_to_completion(updates, ChangeLog(spark, log_root, api.REQUEST), checkpoint,
+                                "playlist_items")
+    if current is None:
+        effective = spark.createDataFrame([], schemas.API_RESPONSES)
+    else:
+        effective = current.select(*api.REQUEST, "r.*").select(*schemas.API_RESPONSES.fieldNames())
+    return api.parse_playlist_items(effective)
 
 
 def stream_parse_playlist_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return stream_parse_playlist_items(
-        spark, base_dir, new_location(spark, "streams", "playlist_items", "state"),
+        spark, base_dir, new_location(spark, "streams", "playlist_items", "changes"),
         new_location(spark, "streams", "playlist_items", "checkpoint"), "api_responses.parquet")

@@ -1,19 +1,18 @@
-"""Versioned state tables for ``foreachBatch`` merges.
-
-A stream's state (for example the merged posts table) is a Parquet table
-written once per micro-batch to ``<root>/v=<batch id>``.  After a version is
-fully written, its batch id is appended to a small log table
-(``<root>/_versions``); only logged versions are ever read.  Each batch reads
-the latest logged version before it, merges the batch into it and writes a
-new version, so:
-
-* a replayed batch (the stream stopped after writing but before committing
-  its offsets) finds its version logged and is skipped -- applied once;
-* a batch that failed half-way left no logged version and is simply redone;
-* reads never overlap writes, and every version's lineage starts at files.
-
-Stream progress itself (offsets and commits) lives in the query's
-checkpoint location, in the session's shared checkpoint folder.
+"""Change logs for streaming merges.
+
+A stream keeps its per-key state (for example each video's first and last
+landed record) in Spark's state store: a streaming aggregation keyed by the
+merge key, run in update mode, emits after each micro-batch only the keys the
+batch touched, with their complete aggregate.  ``foreachBatch`` writes those
+rows to ``<root>/batch_id=<id>``.  The current value of a key is its row from
+the highest batch id.
+
+* Work and writes per batch are proportional to the batch, not the table.
+* A batch executed again after a failure overwrites its own folder with the
+  same rows (the state store hands it the same state), so each batch's merge
+  is written exactly once.
+* Stream progress and state live in the query's checkpoint location, in the
+  session's shared checkpoint folder; a stopped stream resumes there.
 """
 
 from __future__ import annotations
@@ -24,70 +23,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
-
 
-class VersionedTable:
-    """A table kept as one Parquet version per micro-batch."""
+class ChangeLog:
+    """Rows emitted per micro-batch, keyed; the latest row per key wins."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = keys
 
-    def _log(self) -> DataFrame | None:
+    def write_batch(self, rows: DataFrame, batch_id: int,
+                    stamp: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        out = stamp(rows) if stamp else rows
+        out.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_versions")
+            return self.spark.read.parquet(self.root)
         except AnalysisException:
             return None
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        """The newest logged version (below ``before`` when given)."""
-        log = self._log()
+    def current(self) -> DataFrame | None:
+        """The latest row of every key (by batch id), without ``batch_id``."""
+        log = self.read()
         if log is None:
             return None
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
-
-    def has(self, version: int) -> bool:
-        log = self._log()
-        return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """One version (the latest by default), or None when nothing is logged."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={version}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        (self.spark.createDataFrame([(version,)], "version long")
-         .write.mode("append").parquet(f"{self.root}/_versions"))
-
-
-def merge_into(table: VersionedTable, initial: DataFrame | None, merge: Merge
-               ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function folding each micro-batch into ``table``."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        previous = table.latest_version(before=batch_id)
-        current = table.read(previous) if previous is not None else initial
-        table.write(merge(current, batch), batch_id)
-
-    return apply
+        cols = [c for c in log.columns if c != "batch_id"]
+        latest = log.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[c for c in cols if c not in self.keys]), "batch_id").alias("v"))
+        return latest.select(*self.keys, "v.*")
 
 
-def run_to_completion(stream: DataFrame, table: VersionedTable, initial: DataFrame | None,
-                      merge: Merge, checkpoint: str, name: str | None = None) -> DataFrame | None:
-    """Process everything available now, then return the latest state.
+def run_to_completion(updates: DataFrame, log: ChangeLog, checkpoint: str,
+                      name: str | None = None,
+                      stamp: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+    """Run a streaming aggregation in update mode over everything available
+    now, logging each batch's updated keys; returns the current rows.
 
     Re-running with the same ``checkpoint`` resumes where the last run
-    stopped; with no new input it returns the state unchanged.
+    stopped; with no new input nothing is added.
     """
-    writer = (stream.writeStream.foreachBatch(merge_into(table, initial, merge))
+    writer = (updates.writeStream.outputMode("update")
+              .foreachBatch(lambda rows, batch_id: log.write_batch(rows, batch_id, stamp))
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
@@ -95,5 +72,4 @@ def run_to_completion(stream: DataFrame, table: VersionedTable, initial: DataFra
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    latest = table.read()
-    return latest if latest is not None else initial
+    return log.current()
