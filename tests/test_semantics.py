@@ -211,3 +211,23 @@ def test_quality_gate_raises_on_failures(spark):
 def test_normalize_tag_lowercases(spark):
     df = spark.createDataFrame([("  ÁB c ",)], "t string")
     assert df.select(normalize_tag("t")).first()[0] == "áb c"
+
+
+def test_dedupe_users_counts_each_post_once(spark):
+    feed = _feed(spark, [("A", "x", datetime(2024, 1, 5), 1, 1, ["t"])])
+    users = _users(spark, [("A", "p1"), ("A", "p2")])
+    assert [r.publicacoes for r in notebook.posts_per_month(feed, users, dedupe_users=True).collect()] == [1]
+    assert [r.qtd for r in notebook.top_tags(feed, users, dedupe_users=True).collect()] == [1]
+    wide = notebook.posts_per_month_wide(feed, users, dedupe_users=True).collect()
+    assert wide[0]["2024/01"] == 1
+
+
+def test_recent_posts_and_attached_stats(spark):
+    from tubeledger.operators.joins import attach_stats
+    from tubeledger.operators.staging import recent_posts
+    posts = spark.createDataFrame([("v1", datetime(2024, 7, 15)), ("v2", datetime(2024, 1, 14)),
+                                   ("v3", None)], "video_id string, published_at timestamp_ntz")
+    assert sorted(r.video_id for r in recent_posts(posts).collect()) == ["v1"]
+    stats = spark.createDataFrame([("v1", 5, 2, ["a"])], "video_id string, views long, likes long, tags array<string>")
+    got = {r.video_id: (r.views, r.likes, r.tags) for r in attach_stats(posts, stats).collect()}
+    assert got == {"v1": (5, 2, ["a"]), "v2": (0, 0, []), "v3": (0, 0, [])}

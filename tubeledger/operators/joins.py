@@ -40,3 +40,14 @@ def unmatched_keys(left: DataFrame, right: DataFrame, left_key: str, right_key:
     keys = left.select(left_key).distinct()
     r = right.select(F.col(right_key).alias("__rk")).where(F.col("__rk").isNotNull())
     return keys.join(r, keys[left_key] == r["__rk"], "left_anti")
+
+
+def attach_stats(videos: DataFrame, stats: DataFrame) -> DataFrame:
+    """Videos with ``views, likes, tags`` looked up by ``video_id``; a video
+    without statistics gets 0, 0 and []."""
+    s = stats.select("video_id", "views", "likes", "tags")
+    return videos.join(s, "video_id", "left").select(
+        *[c for c in videos.columns],
+        F.coalesce("views", F.lit(0)).cast("long").alias("views"),
+        F.coalesce("likes", F.lit(0)).cast("long").alias("likes"),
+        F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tubeledger.functions import from_epoch, month_label
+from tubeledger.functions import from_epoch, is_recent, month_label, month_parts
 
 
 def active_seed(seed: DataFrame) -> DataFrame:
@@ -50,3 +50,11 @@ def resolved_users(users: DataFrame) -> DataFrame:
 def with_tags(posts: DataFrame, column: str = "tags") -> DataFrame:
     """Posts with a non-NULL, non-empty tag array."""
     return posts.where(F.size(column) > 0)
+
+
+def recent_posts(posts: DataFrame, months: int = 6, column: str = "published_at") -> DataFrame:
+    """Posts within ``months`` calendar months of the newest post of the
+    whole frame (measured as ``months_between`` does); undated posts drop
+    out.  The anchor is a scalar subquery, computed once."""
+    anchor = posts.agg(month_parts(F.max(column))).scalar()
+    return posts.where(is_recent(column, None, months, anchor_parts=anchor))

@@ -145,6 +145,9 @@ def refresh_raw_posts(seed: DataFrame, responses: DataFrame, posts: DataFrame,
         F.col("uploads_playlist").alias("playlist_id")).distinct()
     items = kept_playlist_items(responses, ordered).join(playlists, "playlist_id", "left_semi")
     stats = api.parse_video_stats(responses)
+    # statistics stay NULL for a video without them: the merge turns that
+    # into 0, 0 and [] (as attach_stats would) and tells it apart from a
+    # NULL like count
     records = items.join(stats, "video_id", "left").select(
         "video_id", "channel_id", "title", F.col("published_text").alias("published_at"),
         "views", "likes", "tags", "playlist_id", "page_no", "item_pos")

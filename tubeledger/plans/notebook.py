@@ -26,18 +26,20 @@ from tubeledger.sources.sinks import materialize, overwrite_table
 from tubeledger.sources.tables import read_table, table_path
 
 
-def _users_rows(users: DataFrame) -> DataFrame:
-    return resolved_users(users).select("user_id")
+def _users_rows(users: DataFrame, dedupe_users: bool = False) -> DataFrame:
+    rows = resolved_users(users).select("user_id")
+    return rows.distinct() if dedupe_users else rows
 
 
-def _join_users(per_author: DataFrame, users: DataFrame) -> DataFrame:
-    """Join per-author rows to every user row holding that handle."""
-    u = _users_rows(users)
+def _join_users(per_author: DataFrame, users: DataFrame, dedupe_users: bool = False) -> DataFrame:
+    """Join per-author rows to every user row holding that handle (to one row
+    per handle with ``dedupe_users``)."""
+    u = _users_rows(users, dedupe_users)
     return per_author.join(u, per_author["yt_user"] == u["user_id"], "inner")
 
 
 def recent_top(posts: DataFrame, users: DataFrame, metric: str, k: int = 3,
-               months: int = 6) -> DataFrame:
+               months: int = 6, dedupe_users: bool = False) -> DataFrame:
     """Per user, the top k recent posts by ``metric``; ties kept, NULL last.
 
     Recency is measured from the newest post of the whole feed.  Ranks over
@@ -51,7 +53,7 @@ def recent_top(posts: DataFrame, users: DataFrame, metric: str, k: int = 3,
         "yt_user", "title", metric)
     leaders = top_k(recent.where(F.col("yt_user").isNotNull()), "yt_user", metric, k,
                     name="__author_rank").drop("__author_rank")
-    joined = _join_users(leaders, users).select("user_id", "title", metric)
+    joined = _join_users(leaders, users, dedupe_users).select("user_id", "title", metric)
     return top_k(joined, "user_id", metric, k).select("user_id", "title", metric, "rank")
 
 
@@ -77,30 +79,35 @@ def _author_months(posts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _user_months(per_author: DataFrame, users: DataFrame) -> DataFrame:
-    return (_join_users(per_author, users)
+def _user_months(per_author: DataFrame, users: DataFrame, dedupe_users: bool = False) -> DataFrame:
+    return (_join_users(per_author, users, dedupe_users)
             .groupBy("user_id", "mes")
             .agg(F.sum("n").cast("long").alias("publicacoes")))
 
 
-def posts_per_month(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Joined posts per user and month (``yyyy/MM``; NULL for undated posts)."""
-    return _user_months(_author_months(posts), users)
+def posts_per_month(posts: DataFrame, users: DataFrame, dedupe_users: bool = False) -> DataFrame:
+    """Joined posts per user and month (``yyyy/MM``; NULL for undated posts).
 
+    A handle held by k user rows counts each post k times, as the notebook
+    reports always did; ``dedupe_users`` counts it once."""
+    return _user_months(_author_months(posts), users, dedupe_users)
 
-def posts_per_calendar_month(posts: DataFrame, users: DataFrame) -> DataFrame:
+
+def posts_per_calendar_month(posts: DataFrame, users: DataFrame,
+                             dedupe_users: bool = False) -> DataFrame:
     """Counts for every resolved user row and every calendar month spanned by
     the feed, zeros filled; undated posts count nowhere.  The month range and
     the counts both come from one per-author aggregation of the feed."""
     from tubeledger.operators.aggregates import month_range_of_labels
     per_author = materialize(_author_months(posts), "author_months")
-    counts = _user_months(per_author, users).where(F.col("mes").isNotNull())
-    return zero_filled_grid(_users_rows(users), "user_id", month_range_of_labels(per_author, "mes"),
+    counts = _user_months(per_author, users, dedupe_users).where(F.col("mes").isNotNull())
+    return zero_filled_grid(_users_rows(users, dedupe_users), "user_id", month_range_of_labels(per_author, "mes"),
                             counts, month="mes", name="publicacoes").select(
         "user_id", "mes", "publicacoes")
 
 
-def posts_per_month_wide(posts: DataFrame, users: DataFrame) -> DataFrame:
+def posts_per_month_wide(posts: DataFrame, users: DataFrame,
+                         dedupe_users: bool = False) -> DataFrame:
     """``user_id`` and one summed column per calendar month, ascending.
 
     The month list (bounded by the feed's calendar span) is passed to the
@@ -110,17 +117,17 @@ def posts_per_month_wide(posts: DataFrame, users: DataFrame) -> DataFrame:
     spark = posts.sparkSession
     months = [r[0] for r in spark.range(1).select(
         F.explode(month_range_of_labels(_author_months(posts), "mes"))).collect()]
-    long = posts_per_calendar_month(posts, users)
+    long = posts_per_calendar_month(posts, users, dedupe_users)
     return long.groupBy("user_id").pivot("mes", months).agg(F.sum("publicacoes")).fillna(0)
 
 
-def top_tags(posts: DataFrame, users: DataFrame, k: int = 3) -> DataFrame:
+def top_tags(posts: DataFrame, users: DataFrame, k: int = 3, dedupe_users: bool = False) -> DataFrame:
     """Per user, the k most used normalised tags over all posts, ties kept.
     NULL and empty elements are tags of their own."""
     per_author = (tag_occurrences(posts.where(F.col("yt_user").isNotNull()), ["yt_user"],
                                   keep_null_elements=True)
                   .groupBy("yt_user", "tag").agg(F.count(F.lit(1)).alias("n")))
-    counts = (_join_users(per_author, users).groupBy("user_id", "tag")
+    counts = (_join_users(per_author, users, dedupe_users).groupBy("user_id", "tag")
               .agg(F.sum("n").cast("long").alias("qtd")))
     return top_k(counts, "user_id", "qtd", k).select("user_id", "tag", "qtd", "rank")
 
