@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "extraction_run_summary": landing.extraction_run_summary_job,
     "title_changes": landing.title_changes_job,
     "view_growth_between_runs": landing.view_growth_between_runs_job,
+    "creator_view_growth": landing.creator_view_growth_job,
     # stored API responses and the daily run
     "parse_channel_lookups": extraction.parse_channel_lookups_job,
     "parse_upload_playlists": extraction.parse_upload_playlists_job,

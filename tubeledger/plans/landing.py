@@ -93,29 +93,49 @@ def title_changes(posts: DataFrame, records: DataFrame) -> DataFrame:
     return joined.where(~F.col("stored_title").eqNullSafe(F.col("latest_title")))
 
 
-def view_growth_between_runs(records: DataFrame) -> DataFrame:
-    """Per video and run, the view gain over the video's record of the
-    previous run date (the table's preceding distinct run date).
-
-    The previous-date map comes from the distinct run dates, one row per run
-    day; the per-video comparison is a window partitioned by video.
-    """
-    last = records.groupBy("video_id", "run_date").agg(F.max_by("views", "seq").alias("views"))
+def _growth_rows(records: DataFrame) -> DataFrame:
+    """Per video and run: the highest-seq record's views and channel, with the
+    views of the video's record on the previous run date."""
+    last = records.groupBy("video_id", "run_date").agg(
+        F.max_by(F.struct("views", "channel_id"), "seq").alias("r")).select(
+        "video_id", "run_date", "r.views", "r.channel_id")
     runs = records.select("run_date").distinct()
     prev_run = runs.select("run_date", F.lag("run_date").over(Window.orderBy("run_date"))
                            .alias("prev_run"))
     w = Window.partitionBy("video_id").orderBy("run_date")
     with_prev = last.select(
-        "video_id", "run_date", "views",
+        "video_id", "run_date", "views", "channel_id",
         F.lag("run_date").over(w).alias("__lag_run"),
         F.lag("views").over(w).alias("prev_views"))
     return (with_prev.join(prev_run, "run_date", "inner")
             .where((F.col("__lag_run") == F.col("prev_run")) & F.col("views").isNotNull()
                    & F.col("prev_views").isNotNull())
-            .select("video_id", "run_date", "prev_views", "views",
+            .select("video_id", "channel_id", "run_date", "prev_views", "views",
                     (F.col("views") - F.col("prev_views")).alias("views_gain")))
 
 
+def view_growth_between_runs(records: DataFrame) -> DataFrame:
+    """Per video and run, the view gain over the video's record of the
+    previous run date (the table's preceding distinct run date).
+
+    The previous-date map comes from the distinct run dates, one row per run
+    day; the per-video comparison is a window partitioned by video.
+    """
+    return _growth_rows(records).drop("channel_id")
+
+
+def creator_view_growth(records: DataFrame, creators: DataFrame) -> DataFrame:
+    """Per creator and run date: how many of its videos were measured on both
+    that run and the previous one, and their summed view gain -- momentum
+    rather than totals.  Videos of channels without a creator row are left
+    out; the channel is the one on the video's record of that run."""
+    growth = _growth_rows(records)
+    return (growth.join(creators.select("channel_id", "handle"), "channel_id", "inner")
+            .groupBy("handle", "run_date")
+            .agg(F.count(F.lit(1)).alias("videos"),
+                 F.sum("views_gain").cast("long").alias("views_gain")))
+
+
 # --------------------------------------------------------------------- jobs
 
 
@@ -157,3 +177,8 @@ def title_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def view_growth_between_runs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return view_growth_between_runs(_tables(spark, base_dir)[1])
+
+
+def creator_view_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    posts, records = _tables(spark, base_dir)
+    return creator_view_growth(records, read_table(spark, base_dir, "raw_creators"))
