@@ -122,10 +122,12 @@ def page_positions(pages: DataFrame, weight: str | None = None) -> DataFrame:
         return write_new_version(df, "page_chains")[1]
 
     w = F.col(weight).cast("long") if weight else F.lit(0).cast("long")
-    nodes = hold(pages.select("playlist_id", "page_token", "next_token", w.alias("__w")))
+    nodes = pages.select("playlist_id", "page_token", "next_token", w.alias("__w"))
     longest = nodes.groupBy("playlist_id").count().agg(F.max("count")).first()[0] or 0
     if longest <= CHAIN_WALK_LIMIT:
         return hold(_walk_chains(nodes))
+    # the doubling path reads the pages many times: parse them once
+    nodes = hold(nodes)
     levels = max(1, math.ceil(math.log2(longest + 1)))
 
     v, u = nodes.alias("v"), nodes.select("playlist_id", "page_token").alias("u")
