@@ -4,7 +4,6 @@ import json
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tubeledger import schemas
 from tubeledger.operators import api

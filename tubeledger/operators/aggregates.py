@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tubeledger.functions import month_label, month_start, normalize_tag
+from tubeledger.functions import month_start, normalize_tag
 
 
 def latest_timestamp(df: DataFrame, column: str = "published_at") -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, IntegerType, LongType, MapType, StringType,
+    ArrayType, BooleanType, DateType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampNTZType, TimestampType,
 )
 
