@@ -231,3 +231,14 @@ def test_recent_posts_and_attached_stats(spark):
     stats = spark.createDataFrame([("v1", 5, 2, ["a"])], "video_id string, views long, likes long, tags array<string>")
     got = {r.video_id: (r.views, r.likes, r.tags) for r in attach_stats(posts, stats).collect()}
     assert got == {"v1": (5, 2, ["a"]), "v2": (0, 0, []), "v3": (0, 0, [])}
+
+
+def test_loads_stop_on_broken_constraints(spark):
+    from tubeledger.plans.seed import require_raw_constraints
+    good = spark.createDataFrame([("@a", "A", True, None)], schemas.CREATOR_SEED)
+    require_raw_constraints({"creator_seed": good})
+    long_name = spark.createDataFrame([("@a", "x" * 256, True, None), ("@a", "B", True, None)],
+                                      schemas.CREATOR_SEED)
+    with pytest.raises(DataQualityError) as err:
+        require_raw_constraints({"creator_seed": long_name})
+    assert {f[2] for f in err.value.failures} == {"unique", "max_length_255"}

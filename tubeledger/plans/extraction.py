@@ -154,26 +154,59 @@ def refresh_raw_posts(seed: DataFrame, responses: DataFrame, posts: DataFrame,
     return merge_post_records(posts, records, now, ("playlist_id", "page_no", "item_pos"))
 
 
-def validate_run(seed: DataFrame, responses: DataFrame, new_creators: DataFrame,
+def run_issues(seed: DataFrame, responses: DataFrame, new_tables: dict[str, DataFrame],
+               ordered: DataFrame | None = None) -> DataFrame:
+    """Everything that stops a run, as ``kind, detail`` rows: needed requests
+    without a successful latest response, channels held by two handles, and
+    broken declared rules of the new raw tables (``raw_creators``,
+    ``raw_posts``).  One job answers all of them."""
+    from tubeledger.operators.quality import constraint_violations
+    from tubeledger.plans.seed import RAW_TABLE_RULES
+    problems = request_problems(seed, responses, ordered).select(
+        F.lit("request").alias("kind"),
+        F.concat_ws(" ", "endpoint", "request_key", F.coalesce("page_token", F.lit("-")),
+                    "problem").alias("detail"))
+    issues = problems
+    if "raw_creators" in new_tables:
+        conflicts = channel_conflicts(new_tables["raw_creators"]).select(
+            F.lit("channel_conflict").alias("kind"),
+            F.concat("channel_id", F.lit(": "), F.array_join("handles", ", ")).alias("detail"))
+        issues = issues.unionByName(conflicts)
+    rules = [r for r in RAW_TABLE_RULES if r[0] in new_tables]
+    if rules:
+        broken = constraint_violations(new_tables, rules).where(F.col("violations") > 0).select(
+            F.lit("constraint").alias("kind"),
+            F.concat_ws(" ", "table_name", "column_name", "rule",
+                        F.col("violations").cast("string")).alias("detail"))
+        issues = issues.unionByName(broken)
+    return issues
+
+
+def validate_run(seed: DataFrame, responses: DataFrame, new_tables: dict[str, DataFrame],
                  ordered: DataFrame | None = None) -> None:
-    """Stop the run (``DataQualityError``) on a missing or failed needed
-    request or on a channel held by two handles."""
-    problems = [tuple(r) for r in request_problems(seed, responses, ordered).collect()]
-    conflicts = [tuple(r) for r in channel_conflicts(new_creators).collect()]
-    if problems or conflicts:
-        raise DataQualityError(
-            f"extraction run stopped: {len(problems)} request problem(s) {problems[:5]}, "
-            f"{len(conflicts)} channel conflict(s) {conflicts[:5]}", problems + conflicts)
+    """Stop the run (``DataQualityError``) on any ``run_issues``."""
+    issues = [tuple(r) for r in run_issues(seed, responses, new_tables, ordered).collect()]
+    if issues:
+        raise DataQualityError(f"extraction run stopped: {len(issues)} issue(s) {issues[:10]}",
+                               issues)
 
 
 def run_extraction(seed: DataFrame, responses: DataFrame, creators: DataFrame, posts: DataFrame,
-                   now: datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Both refreshed raw tables, after validating the run."""
+                   now: datetime | None = None,
+                   tables: tuple[str, ...] = ("raw_creators", "raw_posts")
+                   ) -> dict[str, DataFrame]:
+    """The refreshed raw tables named in ``tables``, after validating the
+    run's responses and the new tables' declared constraints."""
     now = now or datetime.now(timezone.utc)
     ordered = api.ordered_playlist_pages(responses)
     new_creators = refresh_raw_creators(seed, responses, creators, now)
-    validate_run(seed, responses, new_creators, ordered)
-    return new_creators, refresh_raw_posts(seed, responses, posts, now, ordered)
+    built = {"raw_creators": new_creators}
+    if "raw_posts" in tables:
+        built["raw_posts"] = refresh_raw_posts(seed, responses, posts, now, ordered)
+    # a channel claimed by two handles stops every run, whichever table it writes
+    checked = {k: v for k, v in built.items() if k in tables or k == "raw_creators"}
+    validate_run(seed, responses, checked, ordered)
+    return {k: v for k, v in built.items() if k in tables}
 
 
 # --------------------------------------------------------------------- jobs
@@ -227,15 +260,15 @@ def _run_tables(spark: SparkSession, base_dir: str):
 def refresh_raw_creators_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the run, then write and return the new creators table."""
     seed, responses, creators, posts = _run_tables(spark, base_dir)
-    new_creators, _ = run_extraction(seed, responses, creators, posts)
-    return write_new_version(new_creators, "raw", "creators")[1]
+    new = run_extraction(seed, responses, creators, posts, tables=("raw_creators",))
+    return write_new_version(new["raw_creators"], "raw", "creators")[1]
 
 
 def refresh_raw_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the run, then write and return the new posts table."""
     seed, responses, creators, posts = _run_tables(spark, base_dir)
-    _, new_posts = run_extraction(seed, responses, creators, posts)
-    return write_new_version(new_posts, "raw", "posts")[1]
+    new = run_extraction(seed, responses, creators, posts, tables=("raw_posts",))
+    return write_new_version(new["raw_posts"], "raw", "posts")[1]
 
 
 def daily_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,8 +276,8 @@ def daily_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
     written), then build and check the marts over them."""
     from tubeledger.plans.marts import build_marts
     seed, responses, creators, posts = _run_tables(spark, base_dir)
-    new_creators, new_posts = run_extraction(seed, responses, creators, posts)
-    _, creators_written = write_new_version(new_creators, "raw", "creators")
-    _, posts_written = write_new_version(new_posts, "raw", "posts")
+    new = run_extraction(seed, responses, creators, posts)
+    _, creators_written = write_new_version(new["raw_creators"], "raw", "creators")
+    _, posts_written = write_new_version(new["raw_posts"], "raw", "posts")
     summary, _ = build_marts(creators_written, posts_written, new_location(spark, "mart"))
     return summary

@@ -148,14 +148,20 @@ def upsert_posts_job(spark: SparkSession, base_dir: str,
                      run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Merge one run into the posts table, write the new table to a new
     location and return it."""
+    from tubeledger.plans.seed import require_raw_constraints
     posts, records = _tables(spark, base_dir)
-    _, written = write_new_version(upsert_posts(posts, records, run_date), "raw", "posts")
+    merged = upsert_posts(posts, records, run_date)
+    require_raw_constraints({"raw_posts": merged})
+    _, written = write_new_version(merged, "raw", "posts")
     return written
 
 
 def replay_post_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tubeledger.plans.seed import require_raw_constraints
     posts, records = _tables(spark, base_dir)
-    _, written = write_new_version(replay_post_history(posts, records), "raw", "posts")
+    merged = replay_post_history(posts, records)
+    require_raw_constraints({"raw_posts": merged})
+    _, written = write_new_version(merged, "raw", "posts")
     return written
 
 

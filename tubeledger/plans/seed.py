@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tubeledger.functions import strip_handle
 from tubeledger.operators.merge import insert_missing
-from tubeledger.operators.quality import constraint_violations
+from tubeledger.operators.quality import constraint_violations, require_clean
 from tubeledger.operators.staging import active_seed
 from tubeledger.session import configure, new_location
 from tubeledger.sources.sinks import overwrite_table
@@ -60,6 +60,14 @@ def raw_constraint_violations(seed: DataFrame, creators: DataFrame, posts: DataF
         {"creator_seed": seed, "raw_creators": creators, "raw_posts": posts}, RAW_TABLE_RULES)
 
 
+def require_raw_constraints(tables: dict[str, DataFrame]) -> None:
+    """Stop a load (``DataQualityError``) when any declared rule of the given
+    raw tables (keyed ``creator_seed``, ``raw_creators``, ``raw_posts``) is
+    broken."""
+    rules = [r for r in RAW_TABLE_RULES if r[0] in tables]
+    require_clean(constraint_violations(tables, rules), "violations", "raw table constraints")
+
+
 # --------------------------------------------------------------------- jobs
 
 
@@ -70,10 +78,11 @@ def load_active_seed_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seed_insert_missing_job(spark: SparkSession, base_dir: str,
                             seed_path: str | None = None) -> DataFrame:
-    """Write the new seed table and return it."""
+    """Check the new seed against the declared rules, then write and return it."""
     configure(spark)
     new_seed = seed_insert_missing(read_table(spark, base_dir, "creator_seed"),
                                    read_table(spark, base_dir, "seed_requests"))
+    require_raw_constraints({"creator_seed": new_seed})
     return overwrite_table(new_seed, seed_path or new_location(spark, "raw", "creator_seed"))
 
 
