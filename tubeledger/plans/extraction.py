@@ -183,12 +183,18 @@ def run_issues(seed: DataFrame, responses: DataFrame, new_tables: dict[str, Data
 
 
 def validate_run(seed: DataFrame, responses: DataFrame, new_tables: dict[str, DataFrame],
-                 ordered: DataFrame | None = None) -> None:
-    """Stop the run (``DataQualityError``) on any ``run_issues``."""
-    issues = [tuple(r) for r in run_issues(seed, responses, new_tables, ordered).collect()]
-    if issues:
-        raise DataQualityError(f"extraction run stopped: {len(issues)} issue(s) {issues[:10]}",
-                               issues)
+                 ordered: DataFrame | None = None, sample: int = 20) -> None:
+    """Stop the run (``DataQualityError``) on any ``run_issues``.
+
+    Only a sample reaches the driver; when the run stops, the whole issue
+    list is written to the shared folder and its path is in the message.
+    """
+    issues = run_issues(seed, responses, new_tables, ordered)
+    first = [tuple(r) for r in issues.limit(sample).collect()]
+    if first:
+        path, _ = write_new_version(issues, "run_issues")
+        raise DataQualityError(
+            f"extraction run stopped; all issues are in {path}; first {len(first)}: {first}", first)
 
 
 def run_extraction(seed: DataFrame, responses: DataFrame, creators: DataFrame, posts: DataFrame,
