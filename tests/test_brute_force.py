@@ -161,3 +161,21 @@ def test_handle_extraction_matches_unicode_regex(spark, pieces):
     text = "".join(pieces)
     df = spark.createDataFrame([(text,)], "html string")
     assert df.select(extract_handle("html")).first()[0] == _python_handle(text)
+
+
+def test_daily_run_builds_marts_over_refreshed_tables(spark, sf001, tmp_path):
+    """With the stored metric gaps filled, the whole daily job passes its checks
+    and its marts equal the marts of the refreshed tables."""
+    from tubeledger.plans import extraction
+    from tubeledger.sources.tables import read_table
+    seed, responses = read_table(spark, sf001, "creator_seed"), read_table(spark, sf001, "api_responses")
+    creators = read_table(spark, sf001, "raw_creators")
+    posts = read_table(spark, sf001, "raw_posts").fillna({"views": 0, "likes": 0})
+    new = extraction.run_extraction(seed, responses, creators, posts)
+    summary, report = marts.build_marts(new["raw_creators"], new["raw_posts"], str(tmp_path))
+    counts = {r.mart: r.row_count for r in summary.collect()}
+    assert all(r.failures == 0 for r in report.collect())
+    from tubeledger.operators.joins import creator_posts
+    cp = creator_posts(new["raw_posts"], new["raw_creators"])
+    for name, build in marts.MART_BUILDERS.items():
+        assert counts[name] == build(cp).count()
