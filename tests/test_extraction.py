@@ -200,3 +200,31 @@ def test_loops_are_cut(spark, chain_mode):
     ])
     order = {r.page_token: r.page_no for r in api.playlist_page_order(log).collect()}
     assert order == {None: 0, "t1": 1, "t2": 2}
+
+
+class FakeWiki:
+    """A made-up encyclopedia for the test: one page links a handle, one is
+    missing, one fails once with 429."""
+
+    def __init__(self):
+        self.calls = {}
+
+    def __call__(self, endpoint, page, token):
+        n = self.calls.get(page, 0)
+        self.calls[page] = n + 1
+        if page == "Busy" and n == 0:
+            return 429, ""
+        if page == "Missing":
+            return 200, json.dumps({"error": {"code": "missingtitle"}})
+        html = f"<a href='https://www.youtube.com/@{page.lower()}'>x</a>"
+        return 200, json.dumps({"parse": {"title": page, "pageid": 1, "text": {"*": html}}})
+
+
+def test_wiki_pages_fetch_and_resolve(spark):
+    from tubeledger.operators.wiki import resolve_wiki_handles
+    pages = spark.createDataFrame([("Ana",), ("Busy",), ("Missing",), ("Ana",), ("",), (None,)],
+                                  "wiki_page string")
+    fetched = fetch.fetch_wiki_pages(pages, FakeWiki, backoff=0.0)
+    assert fetched.count() == 4
+    got = sorted((r.wiki_page or "", r.user_id or "") for r in resolve_wiki_handles(pages, fetched).collect())
+    assert got == [("", ""), ("", ""), ("Ana", "ana"), ("Ana", "ana"), ("Busy", "busy"), ("Missing", "")]

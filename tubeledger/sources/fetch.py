@@ -192,3 +192,37 @@ def fetch_run(spark: SparkSession, seed: DataFrame, transport_factory: Transport
                                  nul.alias("page_token")), "videos")
     log = _as_log(lookups.unionByName(details).unionByName(pages).unionByName(stats))
     return write_new_version(log, "fetch", "responses")[1]
+
+
+WIKI_PARSE = "parse"
+
+
+class WikiHttpTransport:
+    """HTTPS GET transport for an encyclopedia's page-parse API: the page's
+    rendered HTML is returned under ``parse.text["*"]``."""
+
+    def __init__(self, api_url: str, timeout: float = 10.0):
+        self.api_url = api_url
+        self.timeout = timeout
+
+    def __call__(self, endpoint: str, page: str, page_token: str | None) -> tuple[int, str]:
+        query = urllib.parse.urlencode({"action": "parse", "page": page, "format": "json",
+                                        "prop": "text"})
+        try:
+            with urllib.request.urlopen(f"{self.api_url}?{query}", timeout=self.timeout) as resp:
+                return resp.status, resp.read().decode("utf-8")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace")
+
+
+def fetch_wiki_pages(pages: DataFrame, transport_factory: TransportFactory,
+                     partitions: int | None = None, retries: int = 3,
+                     backoff: float = 1.0) -> DataFrame:
+    """Fetch every distinct listed page name once, in parallel; one row per
+    attempt, shaped like the stored page responses (``wiki_page, status,
+    body, fetched_at``).  NULL and empty names are not requested."""
+    requests = (pages.select("wiki_page").where(F.length("wiki_page") > 0).distinct()
+                .select(F.lit(WIKI_PARSE).alias("endpoint"), F.col("wiki_page").alias("request_key"),
+                        F.lit(None).cast("string").alias("page_token")))
+    attempts = fetch_responses(requests, transport_factory, partitions, retries, backoff)
+    return attempts.select(F.col("request_key").alias("wiki_page"), "status", "body", "fetched_at")
