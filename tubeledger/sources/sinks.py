@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from tubeledger.session import new_location
@@ -63,3 +66,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     input behind it is scanned once; it also cuts the lineage there.
     """
     return write_new_version(df, "intermediate", label)[1]
+
+
+def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+    """Run independent write steps as concurrent Spark jobs and return their
+    results by name.  Spark schedules jobs from several threads side by side,
+    so small writes share the cluster instead of queueing."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
