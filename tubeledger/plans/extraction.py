@@ -19,7 +19,7 @@ from tubeledger.operators import api
 from tubeledger.operators.merge import merge_post_records, upsert_creators
 from tubeledger.operators.quality import DataQualityError
 from tubeledger.operators.staging import active_seed
-from tubeledger.session import configure, new_location
+from tubeledger.session import configure, table_location
 from tubeledger.sources.sinks import run_concurrently, write_new_version
 from tubeledger.sources.tables import read_table
 
@@ -287,5 +287,5 @@ def daily_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "raw_creators": lambda: write_new_version(new["raw_creators"], "raw", "creators")[1],
         "raw_posts": lambda: write_new_version(new["raw_posts"], "raw", "posts")[1]})
     creators_written, posts_written = written["raw_creators"], written["raw_posts"]
-    summary, _ = build_marts(creators_written, posts_written, new_location(spark, "mart"))
+    summary, _ = build_marts(creators_written, posts_written, table_location(spark, "mart"))
     return summary

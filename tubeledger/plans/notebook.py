@@ -21,7 +21,7 @@ from tubeledger.operators.joins import unmatched_keys
 from tubeledger.operators.ranking import top_k
 from tubeledger.operators.staging import feed_posts, resolved_users
 from tubeledger.operators.wiki import fetch_failures, link_inventory, resolve_wiki_handles
-from tubeledger.session import configure, new_location
+from tubeledger.session import configure, table_location
 from tubeledger.sources.sinks import materialize, overwrite_table
 from tubeledger.sources.tables import read_table, table_path
 
@@ -187,7 +187,7 @@ def resolve_wiki_handles_job(spark: SparkSession, base_dir: str,
     configure(spark)
     users = resolve_wiki_handles(read_table(spark, base_dir, "wiki_pages"),
                                  read_table(spark, base_dir, "wiki_responses"))
-    return overwrite_table(users, users_path or new_location(spark, "lake", "users_yt"),
+    return overwrite_table(users, users_path or table_location(spark, "lake", "users_yt"),
                            name="users_yt")
 
 
@@ -261,13 +261,13 @@ def ingest_post_feed(spark: SparkSession, source_path: str, table_path_: str,
 def ingest_wiki_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return ingest_wiki_pages(spark, table_path(base_dir, "wiki_pages"),
-                             new_location(spark, "lake", "creators_scrape_wiki"))
+                             table_location(spark, "lake", "creators_scrape_wiki"))
 
 
 def ingest_post_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return ingest_post_feed(spark, table_path(base_dir, "post_feed"),
-                            new_location(spark, "lake", "posts_creator"))
+                            table_location(spark, "lake", "posts_creator"))
 
 
 def validate_post_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -275,8 +275,8 @@ def validate_post_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns the quarantined lines with their reason."""
     configure(spark)
     accepted, rejected = validate_feed(read_table(spark, base_dir, "post_feed"))
-    quarantine = overwrite_table(rejected, new_location(spark, "lake", "posts_creator_quarantine"))
-    overwrite_table(feed_posts(accepted), new_location(spark, "lake", "posts_creator"))
+    quarantine = overwrite_table(rejected, table_location(spark, "lake", "posts_creator_quarantine"))
+    overwrite_table(feed_posts(accepted), table_location(spark, "lake", "posts_creator"))
     return quarantine
 
 

@@ -12,7 +12,7 @@ from tubeledger.functions import strip_handle
 from tubeledger.operators.merge import insert_missing
 from tubeledger.operators.quality import constraint_violations, require_clean
 from tubeledger.operators.staging import active_seed
-from tubeledger.session import configure, new_location
+from tubeledger.session import configure, table_location
 from tubeledger.sources.sinks import overwrite_table
 from tubeledger.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def seed_insert_missing_job(spark: SparkSession, base_dir: str,
     new_seed = seed_insert_missing(read_table(spark, base_dir, "creator_seed"),
                                    read_table(spark, base_dir, "seed_requests"))
     require_raw_constraints({"creator_seed": new_seed})
-    return overwrite_table(new_seed, seed_path or new_location(spark, "raw", "creator_seed"))
+    return overwrite_table(new_seed, seed_path or table_location(spark, "raw", "creator_seed"))
 
 
 def seed_handle_collisions_job(spark: SparkSession, base_dir: str) -> DataFrame:

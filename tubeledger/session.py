@@ -53,6 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def table_location(spark: SparkSession, *parts: str) -> str:
+    """The stable path of a named table under the shared folder; writing there
+    replaces the earlier copy."""
+    return "/".join([shared_dir(spark).rstrip("/"), *parts])
+
+
 def new_location(spark: SparkSession, *parts: str) -> str:
     """A fresh, never used path under the shared folder for one written table."""
     return "/".join([shared_dir(spark).rstrip("/"), *parts, uuid.uuid4().hex])
