@@ -60,12 +60,13 @@ def creator_extraction_status(seed: DataFrame, responses: DataFrame) -> DataFram
 
 
 def needed_requests(seed: DataFrame, responses: DataFrame,
-                    ordered: DataFrame | None = None) -> DataFrame:
+                    ordered: DataFrame | None = None,
+                    resolved: DataFrame | None = None) -> DataFrame:
     """Every request the run depends on: ``endpoint, request_key,
     page_token``.  Handle lookups of active seeds, channel details of found
     channels, the first page of each uploads playlist and every page a
     reachable page points to, and the statistics batches of kept videos."""
-    creators = resolved_creators(seed, responses)
+    creators = resolved if resolved is not None else resolved_creators(seed, responses)
     lookups = creators.select(F.lit(api.CHANNELS).alias("endpoint"),
                               F.col("key").alias("request_key"),
                               F.lit(None).cast("string").alias("page_token"))
@@ -90,10 +91,11 @@ def needed_requests(seed: DataFrame, responses: DataFrame,
 
 
 def request_problems(seed: DataFrame, responses: DataFrame,
-                     ordered: DataFrame | None = None) -> DataFrame:
+                     ordered: DataFrame | None = None,
+                     resolved: DataFrame | None = None) -> DataFrame:
     """Needed requests with no stored response, or whose latest attempt did
     not succeed: ``endpoint, request_key, page_token, problem``."""
-    needed = needed_requests(seed, responses, ordered).alias("n")
+    needed = needed_requests(seed, responses, ordered, resolved).alias("n")
     latest = api.latest_attempts(responses).alias("l")
     cond = ((F.col("n.endpoint") == F.col("l.endpoint"))
             & (F.col("n.request_key") == F.col("l.request_key"))
@@ -105,18 +107,21 @@ def request_problems(seed: DataFrame, responses: DataFrame,
         F.col("problem").isNotNull())
 
 
-def creators_batch(seed: DataFrame, responses: DataFrame) -> DataFrame:
+def creators_batch(seed: DataFrame, responses: DataFrame,
+                   resolved: DataFrame | None = None) -> DataFrame:
     """``handle, channel_id, title`` for each found creator (one row per
     lookup handle)."""
-    found = resolved_creators(seed, responses).where(F.col("channel_id").isNotNull())
+    resolved = resolved if resolved is not None else resolved_creators(seed, responses)
+    found = resolved.where(F.col("channel_id").isNotNull())
     return found.groupBy(F.col("key").alias("handle")).agg(
         F.first("channel_id").alias("channel_id"), F.first("channel_title").alias("title"))
 
 
 def refresh_raw_creators(seed: DataFrame, responses: DataFrame, creators: DataFrame,
-                         now: datetime | None = None) -> DataFrame:
+                         now: datetime | None = None,
+                         resolved: DataFrame | None = None) -> DataFrame:
     """The creators table after upserting every found seed creator."""
-    return upsert_creators(creators, creators_batch(seed, responses), now)
+    return upsert_creators(creators, creators_batch(seed, responses, resolved), now)
 
 
 def channel_conflicts(handle_channels: DataFrame) -> DataFrame:
@@ -137,10 +142,12 @@ def channel_handle_conflicts(creators: DataFrame, responses: DataFrame) -> DataF
 
 
 def refresh_raw_posts(seed: DataFrame, responses: DataFrame, posts: DataFrame,
-                      now: datetime | None = None, ordered: DataFrame | None = None) -> DataFrame:
+                      now: datetime | None = None, ordered: DataFrame | None = None,
+                      resolved: DataFrame | None = None) -> DataFrame:
     """The posts table after merging the kept videos of every found
     creator's uploads playlist with their statistics."""
-    playlists = resolved_creators(seed, responses).where(
+    resolved = resolved if resolved is not None else resolved_creators(seed, responses)
+    playlists = resolved.where(
         F.col("uploads_playlist").isNotNull()).select(
         F.col("uploads_playlist").alias("playlist_id")).distinct()
     items = kept_playlist_items(responses, ordered).join(playlists, "playlist_id", "left_semi")
@@ -155,14 +162,14 @@ def refresh_raw_posts(seed: DataFrame, responses: DataFrame, posts: DataFrame,
 
 
 def run_issues(seed: DataFrame, responses: DataFrame, new_tables: dict[str, DataFrame],
-               ordered: DataFrame | None = None) -> DataFrame:
+               ordered: DataFrame | None = None, resolved: DataFrame | None = None) -> DataFrame:
     """Everything that stops a run, as ``kind, detail`` rows: needed requests
     without a successful latest response, channels held by two handles, and
     broken declared rules of the new raw tables (``raw_creators``,
     ``raw_posts``).  One job answers all of them."""
     from tubeledger.operators.quality import constraint_violations
     from tubeledger.plans.seed import RAW_TABLE_RULES
-    problems = request_problems(seed, responses, ordered).select(
+    problems = request_problems(seed, responses, ordered, resolved).select(
         F.lit("request").alias("kind"),
         F.concat_ws(" ", "endpoint", "request_key", F.coalesce("page_token", F.lit("-")),
                     "problem").alias("detail"))
@@ -183,13 +190,14 @@ def run_issues(seed: DataFrame, responses: DataFrame, new_tables: dict[str, Data
 
 
 def validate_run(seed: DataFrame, responses: DataFrame, new_tables: dict[str, DataFrame],
-                 ordered: DataFrame | None = None, sample: int = 20) -> None:
+                 ordered: DataFrame | None = None, sample: int = 20,
+                 resolved: DataFrame | None = None) -> None:
     """Stop the run (``DataQualityError``) on any ``run_issues``.
 
     Only a sample reaches the driver; when the run stops, the whole issue
     list is written to the shared folder and its path is in the message.
     """
-    issues = run_issues(seed, responses, new_tables, ordered)
+    issues = run_issues(seed, responses, new_tables, ordered, resolved)
     first = [tuple(r) for r in issues.limit(sample).collect()]
     if first:
         path, _ = write_new_version(issues, "run_issues")
@@ -203,15 +211,19 @@ def run_extraction(seed: DataFrame, responses: DataFrame, creators: DataFrame, p
                    ) -> dict[str, DataFrame]:
     """The refreshed raw tables named in ``tables``, after validating the
     run's responses and the new tables' declared constraints."""
+    from tubeledger.sources.sinks import materialize
     now = now or datetime.now(timezone.utc)
+    # one small row per active seed creator, read by every later step: the
+    # lookups and channel details are parsed from the response log once
+    resolved = materialize(resolved_creators(seed, responses), "resolved_creators")
     ordered = api.ordered_playlist_pages(responses)
-    new_creators = refresh_raw_creators(seed, responses, creators, now)
+    new_creators = refresh_raw_creators(seed, responses, creators, now, resolved)
     built = {"raw_creators": new_creators}
     if "raw_posts" in tables:
-        built["raw_posts"] = refresh_raw_posts(seed, responses, posts, now, ordered)
+        built["raw_posts"] = refresh_raw_posts(seed, responses, posts, now, ordered, resolved)
     # a channel claimed by two handles stops every run, whichever table it writes
     checked = {k: v for k, v in built.items() if k in tables or k == "raw_creators"}
-    validate_run(seed, responses, checked, ordered)
+    validate_run(seed, responses, checked, ordered, resolved=resolved)
     return {k: v for k, v in built.items() if k in tables}
 
 
