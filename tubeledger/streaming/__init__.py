@@ -1,6 +1,7 @@
 """Structured Streaming versions of the landing-zone jobs.
 
-Each stream folds its micro-batches into a keyed state table with
-``foreachBatch``; see ``state.VersionedTable`` for how a batch is applied
+Each stream is a streaming aggregation keyed by video or request, whose
+state lives in Spark's state store; ``foreachBatch`` logs the keys each
+micro-batch changed.  See ``state.ChangeLog`` for how a batch is written
 exactly once and how a stopped stream resumes.
 """
