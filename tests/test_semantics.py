@@ -1,5 +1,6 @@
 """Small hand-built inputs for the rules that are easy to get wrong."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -242,3 +243,15 @@ def test_loads_stop_on_broken_constraints(spark):
     with pytest.raises(DataQualityError) as err:
         require_raw_constraints({"creator_seed": long_name})
     assert {f[2] for f in err.value.failures} == {"unique", "max_length_255"}
+
+
+def test_feed_validation_with_a_heavily_repeated_line(spark):
+    raw = [("A", "hot", 1700000000, 1, 1, ["t"])] * 2000 + [
+        ("A", "x", 1700000001, 1, 1, None), ("A", "x", 1700000001, 1, 1, None),
+        (" \t", "blank", 1700000002, 1, 1, []), (None, "none", None, None, None, None),
+        ("B", "undated", None, 1, 1, ["a"]), ("B", "undated", None, 1, 1, ["a"])]
+    feed = spark.createDataFrame(raw, schemas.POST_FEED).repartition(8)
+    accepted, rejected = notebook.validate_feed(feed)
+    reasons = Counter(r.reason for r in rejected.collect())
+    assert reasons == {"duplicate": 2000, "no_author": 2, "no_date": 2}
+    assert sorted(r.title for r in accepted.collect()) == ["hot", "x"]

@@ -63,8 +63,12 @@ def posts_without_creator(raw_posts: DataFrame, raw_creators: DataFrame) -> Data
 
 
 def creators_without_posts(raw_posts: DataFrame, raw_creators: DataFrame) -> DataFrame:
-    """Creators with no dated post, who therefore vanish from the marts."""
-    dated = raw_posts.where(F.col("published_at").isNotNull()).select("channel_id")
+    """Creators with no dated post, who therefore vanish from the marts.
+
+    The posts side is reduced to its distinct channels first (partially
+    aggregated), so a channel holding a large share of posts does not land
+    whole in one task of the anti join."""
+    dated = raw_posts.where(F.col("published_at").isNotNull()).select("channel_id").distinct()
     return raw_creators.select("handle", "channel_id").join(dated, "channel_id", "left_anti").select(
         "handle", "channel_id")
 

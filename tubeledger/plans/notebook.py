@@ -151,22 +151,28 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Rejection rules, first match wins: ``no_author`` (author NULL or blank),
     ``no_date`` (no publishing time), ``duplicate`` (an exact, NULL-equal copy
-    of another line: all copies but one are rejected).  Identical lines are
-    grouped once, so copies are counted rather than compared pairwise.
+    of another line: all copies but one are rejected).
+
+    Each line gets a row id; the copy kept of every group of identical lines
+    is the one with the smallest id, found by a partially aggregated
+    group-by.  Lines are then classified where they are, through a join on
+    the line's columns, so a line repeated across a large share of the feed
+    is split over many tasks (adaptive skew-join handling) rather than
+    expanded in one.  Row ids depend only on the input files, so a
+    recomputed task assigns the same ones.
     """
-    grouped = feed.groupBy(*_FEED_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+    lines = feed.select(*_FEED_COLUMNS).withColumn("__id", F.monotonically_increasing_id())
+    keepers = lines.groupBy(*_FEED_COLUMNS).agg(F.min("__id").alias("__keep"))
+    k = keepers.select(*[F.col(c).alias(f"__k_{c}") for c in _FEED_COLUMNS], "__keep")
+    cond = [lines[c].eqNullSafe(k[f"__k_{c}"]) for c in _FEED_COLUMNS]
+    marked = lines.join(k, cond, "inner")
     no_author = F.col("yt_user").isNull() | F.col("yt_user").rlike(r"(?U)^\s*$")
     reason = (F.when(no_author, "no_author")
-              .when(F.col("published_at").isNull(), "no_date"))
-    tagged = grouped.withColumn("reason", reason)
-    rejected_n = F.when(F.col("reason").isNotNull(), F.col("__n")).otherwise(F.col("__n") - 1)
-    rejected = (tagged.withColumn("__copies", rejected_n)
-                .withColumn("reason", F.coalesce("reason", F.lit("duplicate")))
-                .where(F.col("__copies") > 0)
-                .select(*_FEED_COLUMNS, "reason",
-                        F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias("__i"))
-                .drop("__i"))
-    accepted = tagged.where(F.col("reason").isNull()).select(*_FEED_COLUMNS)
+              .when(F.col("published_at").isNull(), "no_date")
+              .when(F.col("__id") != F.col("__keep"), "duplicate"))
+    tagged = marked.select(*_FEED_COLUMNS, reason.alias("reason"))
+    rejected = tagged.where(F.col("reason").isNotNull())
+    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     return accepted, rejected
 
 
