@@ -24,6 +24,22 @@ def creator_tag_counts(cp: DataFrame) -> DataFrame:
     return tag_counts(cp, ["handle"], "total")
 
 
+def tag_engagement(cp: DataFrame) -> DataFrame:
+    """Per normalised tag over the creator posts: posts carrying it (a post
+    counts once however often it repeats the tag), distinct creators using
+    it, and the average views and likes of those posts (non-NULL values;
+    NULL when there are none).  NULL elements are skipped."""
+    per_post = (cp.select("video_id", "handle", "views", "likes",
+                          F.explode(F.array_distinct(F.filter(
+                              F.transform("tags", lambda t: F.lower(F.trim(t))),
+                              lambda t: t.isNotNull()))).alias("tag")))
+    return per_post.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.countDistinct("handle").alias("creators"),
+        F.avg("views").alias("avg_views"),
+        F.avg("likes").alias("avg_likes"))
+
+
 def creator_monthly_engagement(cp: DataFrame) -> DataFrame:
     """Per creator and month: posts, summed views and likes, likes per view
     (NULL when there are no views)."""
@@ -153,6 +169,10 @@ def creator_tag_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return creator_tag_counts(_cp(spark, base_dir))
 
 
+def tag_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tag_engagement(_cp(spark, base_dir))
+
+
 def creator_monthly_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return creator_monthly_engagement(_cp(spark, base_dir))
 
