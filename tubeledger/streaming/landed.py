@@ -44,11 +44,15 @@ def stream_upsert_posts(spark: SparkSession, posts: DataFrame, landed_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Merge landed records into the posts table as they arrive.
 
-    The state store keeps each video's first and last record; each batch
+    Quarantined records (bad dates, before the cutoff, negative metrics) are
+    left out, as in the batch merge.  The state store keeps each video's
+    first and last record; each batch
     logs the videos it changed, stamped with that batch's load time.  The
     returned table is the posts merged with every video's latest state,
     which equals replaying all records in (run_date, seq) order."""
-    updates = latest_post_records(read_landed_stream(spark, landed_dir, file_pattern, files_per_batch))
+    from tubeledger.plans.landing import mergeable_records
+    records = mergeable_records(read_landed_stream(spark, landed_dir, file_pattern, files_per_batch))
+    updates = latest_post_records(records)
     log = ChangeLog(spark, log_root, ["video_id"])
     current = run_to_completion(updates, log, checkpoint, "upsert_posts",
                                 stamp=lambda rows: rows.withColumn("__loaded_at", load_time()))
