@@ -10,7 +10,9 @@ failed ones included, is kept in the log.
 
 A transport is any callable ``(endpoint, request_key, page_token) ->
 (status, body)``.  ``transport_factory`` is called once per task, so
-connections are opened where they are used.
+connections are opened where they are used.  A transport may also offer
+``prefetch(requests)``: it is handed each batch of requests before they are
+made, for transports that answer many requests at once.
 """
 
 from __future__ import annotations
@@ -106,7 +108,11 @@ def fetch_responses(requests: DataFrame, transport_factory: TransportFactory,
     request."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
+        prefetch = getattr(transport, "prefetch", None)
         for pdf in batches:
+            if callable(prefetch):
+                prefetch([(r.endpoint, r.request_key, r.page_token if isinstance(r.page_token, str)
+                           else None) for r in pdf.itertuples(index=False)])
             rows = []
             for r in pdf.itertuples(index=False):
                 token = r.page_token if isinstance(r.page_token, str) else None
@@ -127,7 +133,10 @@ def fetch_pages(playlists: DataFrame, transport_factory: TransportFactory,
     parallel, the pages of one playlist in sequence."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
+        prefetch = getattr(transport, "prefetch", None)
         for pdf in batches:
+            if callable(prefetch):
+                prefetch([(api.PLAYLIST_ITEMS, p, None) for p in pdf["playlist_id"]])
             for playlist in pdf["playlist_id"]:
                 rows, token = [], None
                 for _ in range(max_pages):
