@@ -255,3 +255,10 @@ def test_feed_validation_with_a_heavily_repeated_line(spark):
     reasons = Counter(r.reason for r in rejected.collect())
     assert reasons == {"duplicate": 2000, "no_author": 2, "no_date": 2}
     assert sorted(r.title for r in accepted.collect()) == ["hot", "x"]
+
+
+def test_global_top_k_with_many_ties_at_the_cut(spark):
+    rows = [(f"h{i}", 9) for i in range(2)] + [(f"t{i}", 5) for i in range(500)] + [("low", 1), ("n", None)]
+    df = spark.createDataFrame(rows, "handle string, v long")
+    got = Counter(r["rank"] for r in global_top_k(df, "v", 3).collect())
+    assert got == {1: 2, 3: 500}

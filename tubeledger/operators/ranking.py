@@ -28,19 +28,23 @@ def top_k(df: DataFrame, entity: str | list[str], metric: str, k: int = 3,
 
 def global_top_k(df: DataFrame, metric: str, k: int, name: str = "rank") -> DataFrame:
     """Rows ranked ``<= k`` over the whole frame by ``metric`` descending,
-    ties kept.
-
-    A whole-frame window would pull every row into one task.  Instead the
-    k-th largest value is found with a distributed top-k (``limit`` after
-    ``orderBy``) and rows at or above it are ranked; at most k plus the ties
-    reach the final ranking.
+    ties kept (NULL metrics are not ranked).
+
+    The k-th largest value comes from a distributed top-k (``orderBy`` then
+    ``limit``).  Fewer than k values lie strictly above it; they travel as a
+    small array, and each row at or above the k-th value is ranked as one
+    plus the number of those values greater than its own.  No whole-frame
+    window is needed, so many rows tied at the k-th value are ranked where
+    they are rather than in one task.
     """
     kth = (df.where(F.col(metric).isNotNull()).select(metric)
            .orderBy(F.col(metric).desc()).limit(k)
            .agg(F.min(metric)).scalar())
-    leaders = df.where(F.col(metric) >= kth)
-    return (leaders.withColumn(name, F.rank().over(Window.orderBy(F.col(metric).desc())))
-            .where(F.col(name) <= k))
+    above = df.where(F.col(metric) > kth).agg(
+        F.coalesce(F.collect_list(metric), F.array())).scalar()
+    leaders = df.where(F.col(metric) >= kth).withColumn("__above", above)
+    rank = (F.size(F.filter("__above", lambda v: v > F.col(metric))) + 1).cast("int")
+    return leaders.withColumn(name, rank).drop("__above")
 
 
 def sort_report(df: DataFrame, keys: list[str]) -> DataFrame:
