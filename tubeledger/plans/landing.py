@@ -99,15 +99,16 @@ def _growth_rows(records: DataFrame) -> DataFrame:
     last = records.groupBy("video_id", "run_date").agg(
         F.max_by(F.struct("views", "channel_id"), "seq").alias("r")).select(
         "video_id", "run_date", "r.views", "r.channel_id")
-    runs = records.select("run_date").distinct()
-    prev_run = runs.select("run_date", F.lag("run_date").over(Window.orderBy("run_date"))
-                           .alias("prev_run"))
+    # the run dates, sorted: one entry per extraction day, computed once
+    runs = records.agg(F.array_sort(F.collect_set("run_date"))).scalar()
     w = Window.partitionBy("video_id").orderBy("run_date")
     with_prev = last.select(
         "video_id", "run_date", "views", "channel_id",
         F.lag("run_date").over(w).alias("__lag_run"),
-        F.lag("views").over(w).alias("prev_views"))
-    return (with_prev.join(prev_run, "run_date", "inner")
+        F.lag("views").over(w).alias("prev_views")).withColumn("__runs", runs)
+    pos = F.array_position("__runs", F.col("run_date"))
+    prev_run = F.when(pos > 1, F.element_at("__runs", (pos - 1).cast("int")))
+    return (with_prev.withColumn("prev_run", prev_run)
             .where((F.col("__lag_run") == F.col("prev_run")) & F.col("views").isNotNull()
                    & F.col("prev_views").isNotNull())
             .select("video_id", "channel_id", "run_date", "prev_views", "views",
@@ -118,8 +119,8 @@ def view_growth_between_runs(records: DataFrame) -> DataFrame:
     """Per video and run, the view gain over the video's record of the
     previous run date (the table's preceding distinct run date).
 
-    The previous-date map comes from the distinct run dates, one row per run
-    day; the per-video comparison is a window partitioned by video.
+    The run dates travel as one sorted array (one entry per extraction day);
+    the per-video comparison is a window partitioned by video.
     """
     return _growth_rows(records).drop("channel_id")
 
