@@ -22,7 +22,7 @@ def expected(sf001):
     for r in ok.itertuples(index=False):
         eff[(r.endpoint, r.request_key, r.page_token)] = json.loads(r.body)
     seed = pd.read_parquet(f"{sf001}/creator_seed.parquet")
-    active = seed[seed.active.fillna(False).astype(bool)]
+    active = seed[seed.active.eq(True)]
     stats = {}
     videos_sorted = [(r.fetched_at, r.response_id, json.loads(r.body)) for r in ok.itertuples(index=False)
                      if r.endpoint == "videos"]
