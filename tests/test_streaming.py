@@ -84,3 +84,16 @@ def test_rewritten_batch_replaces_its_own_rows(spark):
     log.write_batch(spark.createDataFrame([("a", 2), ("b", 5)], "k string, v long"), 1)
     log.write_batch(spark.createDataFrame([("a", 2), ("b", 5)], "k string, v long"), 1)
     assert sorted(map(tuple, log.current().collect())) == [("a", 2), ("b", 5)]
+
+
+def test_playlist_items_stream_handles_pages_arriving_out_of_order(spark, sf001):
+    from tubeledger.operators import api
+    from tubeledger.streaming.responses import stream_parse_playlist_items
+    log = read_table(spark, sf001, "api_responses")
+    work = tempfile.mkdtemp(prefix="responses-")
+    # newest responses land first, so later pages arrive before the pages linking to them
+    for i, part in enumerate([log.where(F.col("response_id") % 3 == r) for r in (2, 1, 0)]):
+        part.coalesce(1).write.parquet(f"{work}/in/part{i}")
+    got = stream_parse_playlist_items(spark, f"{work}/in/*", f"{work}/changes", f"{work}/ckpt",
+                                      files_per_batch=1)
+    assert rows(got.collect()) == rows(api.parse_playlist_items(log).collect())
