@@ -97,3 +97,18 @@ def test_playlist_items_stream_handles_pages_arriving_out_of_order(spark, sf001)
     got = stream_parse_playlist_items(spark, f"{work}/in/*", f"{work}/changes", f"{work}/ckpt",
                                       files_per_batch=1)
     assert rows(got.collect()) == rows(api.parse_playlist_items(log).collect())
+
+
+def test_compacted_log_reads_the_same(spark):
+    work = tempfile.mkdtemp(prefix="state-")
+    log = ChangeLog(spark, f"{work}/log", ["k"])
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], "k string, v long"), 1)
+    before = sorted(map(tuple, log.current().collect()))
+    assert log.compact() == 1
+    assert sorted(map(tuple, log.current().collect())) == before == [("a", 2), ("b", 1)]
+    log.write_batch(spark.createDataFrame([("b", 3), ("c", 1)], "k string, v long"), 2)
+    assert sorted(map(tuple, log.current().collect())) == [("a", 2), ("b", 3), ("c", 1)]
+    assert log.compact() == 2
+    log.write_batch(spark.createDataFrame([("c", 9)], "k string, v long"), 3)
+    assert sorted(map(tuple, log.current().collect())) == [("a", 2), ("b", 3), ("c", 9)]

@@ -43,16 +43,61 @@ class ChangeLog:
         except AnalysisException:
             return None
 
-    def current(self) -> DataFrame | None:
-        """The latest row of every key (by batch id), without ``batch_id``."""
+    def _snapshots(self) -> str:
+        return f"{self.root}_snapshots"
+
+    def latest_snapshot(self, until: int | None = None) -> int | None:
+        """Batch id covered by the newest snapshot (at or before ``until``)."""
+        try:
+            snaps = self.spark.read.parquet(self._snapshots())
+        except AnalysisException:
+            return None
+        if until is not None:
+            snaps = snaps.where(F.col("upto") <= until)
+        return snaps.agg(F.max("upto")).first()[0]
+
+    def _state(self, until: int | None = None) -> DataFrame | None:
+        """The latest row of every key as of batch ``until`` (all batches by
+        default): the newest snapshot plus the logged batches after it."""
+        snap_upto = self.latest_snapshot(until)
+        parts = []
+        if snap_upto is not None:
+            parts.append(self.spark.read.parquet(f"{self._snapshots()}/upto={snap_upto}")
+                         .withColumn("batch_id", F.lit(snap_upto)))
         log = self.read()
-        if log is None:
+        if log is not None:
+            if snap_upto is not None:
+                log = log.where(F.col("batch_id") > snap_upto)
+            if until is not None:
+                log = log.where(F.col("batch_id") <= until)
+            parts.append(log)
+        if not parts:
             return None
-        cols = [c for c in log.columns if c != "batch_id"]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[c for c in cols if c not in self.keys]), "batch_id").alias("v"))
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p.select(*rows.columns))
+        cols = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*cols), "batch_id").alias("v"))
         return latest.select(*self.keys, "v.*")
 
+    def current(self) -> DataFrame | None:
+        """The latest row of every key (by batch id), without ``batch_id``.
+        Reads start from the newest snapshot and only the batches after it."""
+        return self._state()
+
+    def compact(self) -> int | None:
+        """Write the current rows as a snapshot so later reads skip the
+        batches before it; returns the batch id it covers.  Batches logged
+        while compacting come after it and are still read.  Nothing already
+        written is removed."""
+        log = self.read()
+        upto = log.agg(F.max("batch_id")).first()[0] if log is not None else None
+        if upto is None:
+            return None
+        self._state(upto).write.mode("overwrite").parquet(f"{self._snapshots()}/upto={upto}")
+        return upto
+
 
 def run_to_completion(updates: DataFrame, log: ChangeLog, checkpoint: str,
                       name: str | None = None,
