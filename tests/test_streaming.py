@@ -56,7 +56,9 @@ def test_monthly_posts_do_not_double_count_on_resume(spark, landing):
     a = landed.stream_monthly_posts(spark, f"{inbox}/*", f"{work}/state", f"{work}/ckpt")
     _copy_runs(spark, root, inbox, [1, 2])
     b = landed.stream_monthly_posts(spark, f"{inbox}/*", f"{work}/state", f"{work}/ckpt")
-    c = landed.stream_monthly_posts(spark, f"{inbox}/*", f"{work}/state", f"{work}/ckpt")
+    c = landed.stream_monthly_posts(spark, f"{inbox}/*", f"{work}/state", f"{work}/ckpt",
+                                    compact_after=1)
+    assert ChangeLog(spark, f"{work}/state", ["video_id"]).latest_snapshot() is not None
     total = records.select("video_id").distinct().count()
     assert sum(r.videos for r in b.collect()) == total
     assert rows(c.collect()) == rows(b.collect())

@@ -61,14 +61,15 @@ def stream_upsert_posts(spark: SparkSession, posts: DataFrame, landed_dir: str,
 
 def stream_monthly_posts(spark: SparkSession, landed_dir: str, log_root: str, checkpoint: str,
                          file_pattern: str | None = None,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None,
+                         compact_after: int | None = None) -> DataFrame:
     """Distinct landed videos per channel and publishing month of the video's
     first record."""
     stream = read_landed_stream(spark, landed_dir, file_pattern, files_per_batch)
     updates = stream.groupBy("video_id").agg(
         F.min_by(F.struct("channel_id", "published_at"), _key()).alias("first"))
     current = run_to_completion(updates, ChangeLog(spark, log_root, ["video_id"]), checkpoint,
-                                "monthly_posts")
+                                "monthly_posts", compact_after=compact_after)
     if current is None:
         return spark.createDataFrame([], "channel_id string, year_month string, videos bigint")
     return (current.groupBy(F.col("first.channel_id").alias("channel_id"),

@@ -101,12 +101,14 @@ class ChangeLog:
 
 def run_to_completion(updates: DataFrame, log: ChangeLog, checkpoint: str,
                       name: str | None = None,
-                      stamp: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+                      stamp: Callable[[DataFrame], DataFrame] | None = None,
+                      compact_after: int | None = None) -> DataFrame | None:
     """Run a streaming aggregation in update mode over everything available
     now, logging each batch's updated keys; returns the current rows.
 
     Re-running with the same ``checkpoint`` resumes where the last run
-    stopped; with no new input nothing is added.
+    stopped; with no new input nothing is added.  With ``compact_after``,
+    the log is compacted once that many batches follow its last snapshot.
     """
     writer = (updates.writeStream.outputMode("update")
               .foreachBatch(lambda rows, batch_id: log.write_batch(rows, batch_id, stamp))
@@ -117,4 +119,10 @@ def run_to_completion(updates: DataFrame, log: ChangeLog, checkpoint: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if compact_after:
+        batches = log.read()
+        last = batches.agg(F.max("batch_id")).first()[0] if batches is not None else None
+        snap = log.latest_snapshot()
+        if last is not None and last - (-1 if snap is None else snap) >= compact_after:
+            log.compact()
     return log.current()
