@@ -41,7 +41,8 @@ def read_landed_stream(spark: SparkSession, directory: str, file_pattern: str |
 
 def stream_upsert_posts(spark: SparkSession, posts: DataFrame, landed_dir: str, log_root: str,
                         checkpoint: str, file_pattern: str | None = None,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None,
+                        compact_after: int | None = None) -> DataFrame:
     """Merge landed records into the posts table as they arrive.
 
     Quarantined records (bad dates, before the cutoff, negative metrics) are
@@ -55,7 +56,8 @@ def stream_upsert_posts(spark: SparkSession, posts: DataFrame, landed_dir: str,
     updates = latest_post_records(records)
     log = ChangeLog(spark, log_root, ["video_id"])
     current = run_to_completion(updates, log, checkpoint, "upsert_posts",
-                                stamp=lambda rows: rows.withColumn("__loaded_at", load_time()))
+                                stamp=lambda rows: rows.withColumn("__loaded_at", load_time()),
+                                compact_after=compact_after)
     return posts if current is None else merge_post_aggregates(posts, current)
 
 
@@ -79,14 +81,15 @@ def stream_monthly_posts(spark: SparkSession, landed_dir: str, log_root: str, ch
 
 def stream_tag_counts(spark: SparkSession, landed_dir: str, log_root: str, checkpoint: str,
                       file_pattern: str | None = None,
-                      files_per_batch: int | None = None) -> DataFrame:
+                      files_per_batch: int | None = None,
+                      compact_after: int | None = None) -> DataFrame:
     """Normalised tag occurrences per channel over each video's latest
     landed record; a later record replaces the video's earlier tags."""
     stream = read_landed_stream(spark, landed_dir, file_pattern, files_per_batch)
     updates = stream.groupBy("video_id").agg(
         F.max_by(F.struct("channel_id", "tags"), _key()).alias("last"))
     current = run_to_completion(updates, ChangeLog(spark, log_root, ["video_id"]), checkpoint,
-                                "tag_counts")
+                                "tag_counts", compact_after=compact_after)
     if current is None:
         return spark.createDataFrame([], "channel_id string, tag string, total bigint")
     return tag_counts(current.select("last.channel_id", "last.tags"), ["channel_id"], "total")

@@ -32,7 +32,8 @@ def read_response_stream(spark: SparkSession, directory: str, file_pattern: str
 
 def stream_parse_playlist_items(spark: SparkSession, responses_dir: str, log_root: str,
                                 checkpoint: str, file_pattern: str | None = None,
-                                files_per_batch: int | None = None) -> DataFrame:
+                                files_per_batch: int | None = None,
+                                compact_after: int | None = None) -> DataFrame:
     """Items of the effective, reachable playlist pages seen so far."""
     stream = read_response_stream(spark, responses_dir, file_pattern, files_per_batch)
     pages = stream.where((F.col("endpoint") == api.PLAYLIST_ITEMS) & (F.col("status") == 200))
@@ -40,7 +41,7 @@ def stream_parse_playlist_items(spark: SparkSession, responses_dir: str, log_roo
     updates = pages.groupBy(*api.REQUEST).agg(
         F.max_by(F.struct(*rest), F.struct("fetched_at", "response_id")).alias("r"))
     current = run_to_completion(updates, ChangeLog(spark, log_root, api.REQUEST), checkpoint,
-                                "playlist_items")
+                                "playlist_items", compact_after=compact_after)
     if current is None:
         effective = spark.createDataFrame([], schemas.API_RESPONSES)
     else:
