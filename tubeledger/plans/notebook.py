@@ -4,7 +4,7 @@ calendar-filled and pivoted) and top tags per user.
 
 Users come from ``resolve_wiki_handles``; posts join users on
 ``yt_user = user_id`` exactly.  When k user rows hold one handle, each of its
-posts counts k times, as the notebooks do.  Every report aggregates or ranks
+posts counts k times (``dedupe_users=True`` counts it once).  Every report aggregates or ranks
 the feed per author *before* that join, so the fan-out touches aggregated
 rows only.
 """
@@ -88,8 +88,8 @@ def _user_months(per_author: DataFrame, users: DataFrame, dedupe_users: bool = F
 def posts_per_month(posts: DataFrame, users: DataFrame, dedupe_users: bool = False) -> DataFrame:
     """Joined posts per user and month (``yyyy/MM``; NULL for undated posts).
 
-    A handle held by k user rows counts each post k times, as the notebook
-    reports always did; ``dedupe_users`` counts it once."""
+    A handle held by k user rows counts each post k times; ``dedupe_users``
+    counts it once."""
     return _user_months(_author_months(posts), users, dedupe_users)
 
 
