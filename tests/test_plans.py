@@ -22,7 +22,8 @@ REPORTS = [
     "post_month_spine", "approx_distinct_tags", "approx_view_quantiles", "approx_top_tags_global",
     "quality_report", "check_raw_constraints", "seed_handle_collisions", "load_active_seed",
     "duplicate_landed_records", "quarantine_landed_records", "extraction_run_summary",
-    "title_changes", "view_growth_between_runs", "creator_view_growth", "parse_channel_lookups",
+    "title_changes", "view_growth_between_runs", "creator_view_growth", "tag_engagement",
+    "creator_weekday_activity", "parse_channel_lookups",
     "parse_upload_playlists", "parse_video_stats",
 ]
 

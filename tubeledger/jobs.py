@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "creator_tag_counts": analytics.creator_tag_counts_job,
     "creator_monthly_engagement": analytics.creator_monthly_engagement_job,
     "tag_engagement": analytics.tag_engagement_job,
+    "creator_weekday_activity": analytics.creator_weekday_activity_job,
     "creator_summary": analytics.creator_summary_job,
     "posts_without_creator": analytics.posts_without_creator_job,
     "creators_without_posts": analytics.creators_without_posts_job,

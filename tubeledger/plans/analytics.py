@@ -40,6 +40,14 @@ def tag_engagement(cp: DataFrame) -> DataFrame:
         F.avg("likes").alias("avg_likes"))
 
 
+def creator_weekday_activity(cp: DataFrame) -> DataFrame:
+    """Per creator and ISO weekday of publishing (1 Monday .. 7 Sunday, UTC):
+    posts, and the average of their non-NULL views (NULL when none) -- which
+    days a creator publishes on, and which days draw views."""
+    return cp.groupBy("handle", (F.weekday("published_at") + 1).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("views").alias("avg_views"))
+
+
 def creator_monthly_engagement(cp: DataFrame) -> DataFrame:
     """Per creator and month: posts, summed views and likes, likes per view
     (NULL when there are no views)."""
@@ -173,6 +181,10 @@ def tag_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return tag_engagement(_cp(spark, base_dir))
 
 
+def creator_weekday_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return creator_weekday_activity(_cp(spark, base_dir))
+
+
 def creator_monthly_engagement_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return creator_monthly_engagement(_cp(spark, base_dir))
 
