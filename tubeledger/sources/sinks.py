@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
-from tubeledger.session import new_location
+from tubeledger.session import new_location, run_location
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -65,7 +65,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     share (a scalar subquery and the main query, or several marts), so the
     input behind it is scanned once; it also cuts the lineage there.
     """
-    return write_new_version(df, "intermediate", label)[1]
+    path = run_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
