@@ -31,7 +31,7 @@ FREQUENT = 1 << 18  # shingles sent to every task to be ordered last; any choice
 LOCALLY_FREQUENT = 4
 GROUPS = 64
 LEAF = 16
-CELL_SHINGLES = 1 << 20
+CELL_SHINGLES = 1 << 22
 
 
 def shingles(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +122,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def link(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all sets that are connected by similarity.
 
-    If both sides 0 and 1 occur, only pairs across them are compared.  A pair that links made so far
-    already connect is not verified again.
+    Sets of side 0 are compared with all others, those of side 1 or 2 only with other sides.  A pair that
+    links made so far already connect is not verified again.
     """
     size = np.array([len(s) for s in sets])
     shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
@@ -136,7 +136,6 @@ def link(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
     members = [shingle[starts[i]:starts[i + 1]] for i in order]
     boxes = np.maximum.reduceat(points, np.arange(0, len(size), LEAF), axis=0)
     least = size[::LEAF]
-    across = side.min() != side.max()
     label, found = np.arange(len(size)), []
     present = np.zeros(shingle.max() + 1, bool)
     for i in range(len(size)):
@@ -144,7 +143,7 @@ def link(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
             reach = 7 * np.minimum(boxes[i // LEAF], boxes).sum(1) >= 3 * (size[i] + least)
         end = np.searchsorted(size, 4 * size[i] // 3, side="right")
         other = np.arange(i + 1, end)
-        other = other[reach[other // LEAF] & (label[other] != label[i]) & ((side[other] != side[i]) | (not across))]
+        other = other[reach[other // LEAF] & (label[other] != label[i]) & ((side[other] != side[i]) | (side[i] == 0))]
         other = other[7 * np.minimum(points[i], points[other]).sum(1) >= 3 * (size[i] + size[other])]
         if not len(other):
             continue
@@ -188,10 +187,12 @@ def _cells(members: DataFrame) -> DataFrame:
     def each(n, make):
         return F.transform(F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), lambda k: k < n), make)
 
-    # j counts the parts of the same band first, then those of the next
-    same = each(own, lambda k: cell(F.col("band"), F.least(mine, k), F.greatest(mine, k), F.when(mine > k, 1).otherwise(0)))
-    above = each(count(F.col("band") + 1), lambda k: cell(F.col("band"), mine, own + k, F.lit(0)))
-    below = each(count(F.col("band") - 1), lambda k: cell(F.col("band") - 1, k, count(F.col("band") - 1) + mine, F.lit(1)))
+    # A part meets each other part of its band, and each part of the next band; its own pairs are compared
+    # along with the next band's first part.  j counts the parts of the same band first, then the next's.
+    same = F.filter(each(own, lambda k: cell(F.col("band"), F.least(mine, k), F.greatest(mine, k), F.when(mine < k, 1).otherwise(2))),
+                    lambda c: c["i"] != c["j"])
+    above = each(F.greatest(count(F.col("band") + 1), F.lit(1)), lambda k: cell(F.col("band"), mine, own + k, F.when(k == 0, 0).otherwise(1)))
+    below = each(count(F.col("band") - 1), lambda k: cell(F.col("band") - 1, k, count(F.col("band") - 1) + mine, F.lit(2)))
     single = F.array(cell(F.lit(-1), F.lit(0), F.lit(0), F.lit(0)))
     return (members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), own).cast("int"))
             .withColumn("cells", F.when(F.col("all") <= CELL_SHINGLES, single).otherwise(F.concat(same, above, below))))
