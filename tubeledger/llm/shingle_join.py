@@ -7,6 +7,7 @@ can't share enough are never compared; the pairs left are verified on their full
 In one tree over all documents the boxes would overlap too much to prune.  The tree is therefore grown per
 neighbourhood: documents that share a shingle among their rarest quarter, directly or through others.
 Two sets with a Jaccard similarity of 3/4 always do, whatever order "rarest" means, so no link is lost.
+The points alone then split the neighbourhoods further, before any full set is sent.
 """
 
 from __future__ import annotations
@@ -29,13 +30,14 @@ WORDS = 5
 # They then differ in size by a third at most.
 FREQUENT = 1 << 18  # shingles sent to every task to be ordered last; any choice gives the same links
 LOCALLY_FREQUENT = 4
-GROUPS = 64
+PER_GROUP = 4  # mean count of a point's coordinates; more shingles get more groups
 LEAF = 16
 CELL_SHINGLES = 1 << 22
+CELL_POINTS = 1 << 25  # the same for cells of points alone, which are far smaller than their sets
 
 
-def shingles(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's distinct shingle hashes in ascending order, and the documents' bounds.
+def shingles(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's distinct shingle hashes in ascending order, their letters, and the documents' bounds.
 
     A document with fewer than five words has its whole sequence as its only shingle.
     """
@@ -43,17 +45,20 @@ def shingles(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
     hashes, inside = sequence_hashes(words, slab.bounds, WORDS)
     size = np.diff(slab.bounds)
     document = np.repeat(np.arange(len(size)), size)[inside]
-    hashes = hashes[inside]
+    letters = np.concatenate([[0], np.cumsum(slab.ends - slab.starts)])
+    begin = np.flatnonzero(inside)
+    hashes, letter = hashes[inside], letters[begin + WORDS * (len(begin) > 0)] - letters[begin]
     for length in range(1, WORDS):
         short = np.flatnonzero(size == length)
         if len(short):
             whole = mix(sequence_hashes(words, slab.bounds, length)[0][slab.bounds[short]] + np.uint64(length))
             document, hashes = np.concatenate([document, short]), np.concatenate([hashes, whole])
+            letter = np.concatenate([letter, np.zeros(len(short), letter.dtype)])
     order = np.lexsort((hashes, document))
     document, hashes = document[order], hashes[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (document[1:] != document[:-1])
-    return hashes[new], np.searchsorted(document[new], np.arange(len(size) + 1))
+    return hashes[new], letter[order][new], np.searchsorted(document[new], np.arange(len(size) + 1))
 
 
 def set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -62,40 +67,53 @@ def set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def points(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Each document's counts of shingles per hash group, as 16-bit numbers.  The number of groups is a
+    power of two that grows with the set."""
+    size = np.diff(bounds)
+    groups = 1 << np.ceil(np.log2(np.maximum(size / PER_GROUP, 8))).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(groups)])
+    at = np.repeat(starts[:-1], size) + (hashes & np.repeat(groups - 1, size).astype(np.uint64)).astype(np.int64)
+    counts = np.bincount(at, minlength=starts[-1]).astype(np.uint16)
+    return [counts[a:b].tobytes() for a, b in zip(starts, starts[1:])]
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document its set's size and hash; and rows of shingles that are frequent in the batch."""
     for batch in batches:
         doc, key, text_key = (batch.column(c) for c in ("doc_id", *KEY))
         every = []
         for slab in slabs(batch.column("text")):
-            hashes, bounds = shingles(slab)
+            hashes, _, bounds = shingles(slab)
             every.append(hashes)
             part = slice(slab.first, slab.first + len(slab))
             none = pa.nulls(len(slab), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [doc[part], key[part], text_key[part], pa.array(np.diff(bounds).astype(np.int64)),
-                 pa.array(set_hashes(hashes, bounds)), none, none], ["doc_id", *KEY, "n", "node", "shingle", "times"])
+                 pa.array(set_hashes(hashes, bounds)), pa.array(points(hashes, bounds), pa.binary()), none, none],
+                ["doc_id", *KEY, "n", "node", "point", "shingle", "times"])
         found, times = np.unique(np.concatenate(every) if every else np.zeros(0, np.uint64), return_counts=True)
         often = times >= LOCALLY_FREQUENT
         none = pa.nulls(int(often.sum()), pa.int64())
-        yield pa.RecordBatch.from_arrays([none.cast(doc.type), none, none, none, none, pa.array(found[often].view(np.int64)),
-                                          pa.array(times[often].astype(np.int64))], ["doc_id", *KEY, "n", "node", "shingle", "times"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(none), doc.type), none, none, none, none, pa.nulls(len(none), pa.binary()), pa.array(found[often].view(np.int64)),
+                                          pa.array(times[often].astype(np.int64))], ["doc_id", *KEY, "n", "node", "point", "shingle", "times"])
 
 
 def _rarest(frequent: np.ndarray, level: np.ndarray):
-    """The rarest quarter of each set, and one more."""
+    """The rarest quarter of each set, and one more: those not known to be frequent, longest first, since
+    unrelated texts seldom share long words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = np.zeros(0, np.int64)
             for slab in slabs(batch.column(0)):
-                hashes, bounds = shingles(slab)
+                hashes, letter, bounds = shingles(slab)
                 size, node = np.diff(bounds), set_hashes(hashes, bounds)
                 document = np.repeat(np.arange(len(size)), size)
                 rank = np.zeros(len(hashes), np.int8)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
                     rank = np.where(frequent[at] == hashes, level[at], 0).astype(np.int8)
-                order = np.lexsort((hashes, rank, document))
+                order = np.lexsort((hashes, -letter, rank, document))
                 place = np.arange(len(hashes)) - bounds[document]
                 first = np.zeros(len(size), bool)  # copies within the batch are sent once
                 first[np.unique(node, return_index=True)[1]] = True
@@ -112,60 +130,85 @@ def _rarest(frequent: np.ndarray, level: np.ndarray):
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slab in slabs(batch.column("text")):
-            hashes, bounds = shingles(slab)
+            hashes, _, bounds = shingles(slab)
             part = slice(slab.first, slab.first + len(slab))
             sets = [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("node")[part], batch.column("cells")[part], pa.array(sets, pa.binary())],
-                                             ["node", "cells", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c)[part] for c in ("node", "n", "cells")), pa.array(sets, pa.binary())],
+                                             ["node", "n", "cells", "shingles"])
 
 
-def link(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect all sets that are connected by similarity.
+def close_points(point: list[np.ndarray], size: np.ndarray, side: np.ndarray, verify=None) -> list[tuple[int, int]]:
+    """Links that connect all points that are connected by sharing enough, as far as their counts tell.
 
-    Sets of side 0 are compared with all others, those of side 1 or 2 only with other sides.  A pair that
-    links made so far already connect is not verified again.
+    ``size`` ascends.  Points of side 0 are compared with all others, those of side 1 or 2 only with other
+    sides.  ``verify`` narrows down a point's partners; without it the bound decides.  A pair that links
+    made so far already connect is not compared again.
     """
-    size = np.array([len(s) for s in sets])
-    shingle = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    owner = np.repeat(np.arange(len(sets)), size)
-    points = np.bincount(owner * GROUPS + (np.concatenate(sets) % np.uint64(GROUPS)).astype(np.int64),
-                         minlength=len(sets) * GROUPS).reshape(-1, GROUPS).astype(np.int32)
-    order = np.lexsort((points[:, 0], size))
-    size, side, points = size[order], side[order], points[order]
-    starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    members = [shingle[starts[i]:starts[i + 1]] for i in order]
-    boxes = np.maximum.reduceat(points, np.arange(0, len(size), LEAF), axis=0)
-    least = size[::LEAF]
-    label, found = np.arange(len(size)), []
-    present = np.zeros(shingle.max() + 1, bool)
+    groups = np.array([len(p) for p in point])
+    label, found, coordinates = np.arange(len(size)), [], 0
     for i in range(len(size)):
-        if i % LEAF == 0:  # which boxes can hold partners of this leaf's points
-            reach = 7 * np.minimum(boxes[i // LEAF], boxes).sum(1) >= 3 * (size[i] + least)
-        end = np.searchsorted(size, 4 * size[i] // 3, side="right")
-        other = np.arange(i + 1, end)
-        other = other[reach[other // LEAF] & (label[other] != label[i]) & ((side[other] != side[i]) | (side[i] == 0))]
-        other = other[7 * np.minimum(points[i], points[other]).sum(1) >= 3 * (size[i] + size[other])]
-        if not len(other):
-            continue
+        if groups[i] != coordinates:  # partners are as fine as this point or twice as fine; fold those once
+            coordinates, low = groups[i], i
+            high = np.searchsorted(groups, 2 * coordinates, side="right")
+            table = np.array([p if len(p) == coordinates else p[:coordinates] + p[coordinates:] for p in point[low:high]])
+            boxes = np.maximum.reduceat(table, np.arange(0, len(table), LEAF), axis=0)
+            least = size[low:high:LEAF]
+        if (i - low) % LEAF == 0:  # which boxes can hold partners of this leaf's points
+            reach = 7 * np.minimum(boxes[(i - low) // LEAF], boxes).sum(1, dtype=np.int64) >= 3 * (size[i] + least)
+        other = np.arange(i + 1, np.searchsorted(size, 4 * size[i] // 3, side="right"))
+        other = other[reach[(other - low) // LEAF] & (label[other] != label[i]) & ((side[other] != side[i]) | (side[i] == 0))]
+        for part in np.array_split(other, len(other) * coordinates // (1 << 22) + 1):
+            part = part[7 * np.minimum(table[i - low], table[part - low]).sum(1, dtype=np.int64) >= 3 * (size[i] + size[part])]
+            if verify and len(part):
+                part = verify(i, part)
+            if len(part):
+                joined, one = np.unique(label[part], return_index=True)
+                found += [(i, int(j)) for j in part[one]]
+                label[np.isin(label, joined)] = label[i]
+    return found
+
+
+def link(sets: list[np.ndarray], side: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all sets, in ascending order of size, that are connected by similarity."""
+    size = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(size)])
+    every = np.concatenate(sets)
+    shingle = np.unique(every, return_inverse=True)[1]
+    members = [shingle[a:b] for a, b in zip(starts, starts[1:])]
+    present = np.zeros(len(every), bool)
+
+    def similar(i: int, other: np.ndarray) -> np.ndarray:
         present[members[i]] = True
         common = np.add.reduceat(present[np.concatenate([members[j] for j in other])], np.cumsum(size[other]) - size[other], dtype=np.int64)
         present[members[i]] = False
-        other = other[7 * common >= 3 * (size[i] + size[other])]
-        if len(other):
-            joined, one = np.unique(label[other], return_index=True)
-            found += [(int(order[i]), int(order[j])) for j in other[one]]
-            label[np.isin(label, joined)] = label[i]
-    return found
+        return other[7 * common >= 3 * (size[i] + size[other])]
+
+    return close_points([np.frombuffer(p, np.uint16) for p in points(every, starts)], size, side, similar)
+
+
+def _link_cell(column: str):
+    """Links within a cell, from whole ``shingles`` or from each ``point`` alone."""
+    def run(cell: pa.Table) -> pa.Table:
+        node, once = np.unique(cell["node"].to_numpy(), return_index=True)  # repeated rows send a set again
+        once = once[np.argsort(cell["n"].to_numpy()[once], kind="stable")]
+        node, size, side = (cell[c].to_numpy()[once] for c in ("node", "n", "side"))
+        values = cell[column].take(pa.array(once)).to_pylist()
+        if column == "point":
+            pairs = close_points([np.frombuffer(p, np.uint16) for p in values], size, side)
+        else:
+            pairs = link([np.frombuffer(s, np.uint64) for s in values], side)
+        pairs = np.array(pairs, np.int64).reshape(-1, 2)
+        return pa.table({"a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
+
+    return run
 
 
-def _link_cell(cell: pa.Table) -> pa.Table:
-    node, once = np.unique(cell["node"].to_numpy(), return_index=True)  # repeated rows send a set again
-    sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"].take(pa.array(once)).to_pylist()]
-    pairs = np.array(link(sets, cell["side"].to_numpy()[once]), np.int64).reshape(-1, 2)
-    return pa.table({"a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
+def _linked(cells: DataFrame, column: str) -> DataFrame:
+    return (cells.select("node", "n", column, F.explode("cells").alias("cell")).select("node", "n", column, "cell.*")
+            .groupBy("component", "band", "i", "j").applyInArrow(_link_cell(column), "a long, b long"))
 
 
-def _cells(members: DataFrame) -> DataFrame:
+def _cells(members: DataFrame, most: int) -> DataFrame:
     """Where each set is compared: in its neighbourhood's only cell, or in several if that is large.
 
     Large neighbourhoods are cut by size, each band a third wider than the last, and by hash.  Links join
@@ -175,7 +218,7 @@ def _cells(members: DataFrame) -> DataFrame:
     members = members.withColumn("band", band)
     sums = members.groupBy("component", "band").agg(F.sum("n").alias("n"))
     parts = (sums.groupBy("component").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct(
-        "band", F.ceil(F.col("n") / CELL_SHINGLES).cast("int").alias("parts")))).alias("parts")))
+        "band", F.ceil(F.col("n") / most).cast("int").alias("parts")))).alias("parts")))
     own, mine = F.col("parts")[F.col("band")], F.col("part")
 
     def count(b):
@@ -195,7 +238,7 @@ def _cells(members: DataFrame) -> DataFrame:
     below = each(count(F.col("band") - 1), lambda k: cell(F.col("band") - 1, k, count(F.col("band") - 1) + mine, F.lit(2)))
     single = F.array(cell(F.lit(-1), F.lit(0), F.lit(0), F.lit(0)))
     return (members.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), own).cast("int"))
-            .withColumn("cells", F.when(F.col("all") <= CELL_SHINGLES, single).otherwise(F.concat(same, above, below))))
+            .withColumn("cells", F.when(F.col("all") <= most, single).otherwise(F.concat(same, above, below))))
 
 
 def join_by_shingles(documents: DataFrame) -> DataFrame:
@@ -210,7 +253,7 @@ def join_by_shingles(documents: DataFrame) -> DataFrame:
     """
     plain = keyed(documents, "doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    read = materialize(plain.mapInArrow(_summaries, f"doc_id {id_type}, _id long, _text long, n long, node long, shingle long, times long"), "shingle_sets")
+    read = materialize(plain.mapInArrow(_summaries, f"doc_id {id_type}, _id long, _text long, n long, node long, point binary, shingle long, times long"), "shingle_sets")
     often = (read.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
              .orderBy(F.desc("times"), "shingle").limit(FREQUENT).toArrow())
     frequent, level = often["shingle"].to_numpy().view(np.uint64), np.log2(often["times"].to_numpy()).astype(np.int8)
@@ -220,13 +263,14 @@ def join_by_shingles(documents: DataFrame) -> DataFrame:
             .select("node", "n", F.lag("node").over(by_size).alias("before"), F.lag("n").over(by_size).alias("n_before"))
             .where("node <> before and 3 * n <= 4 * n_before").select(F.col("node").alias("a"), F.col("before").alias("b")))
     sets = read.where("n > 0")
-    one = F.min(F.struct(*KEY)).alias("key")
-    members = _cells(sets.groupBy("node").agg(F.first("n").alias("n"), one).join(components(near), "node"))
-    links = (plain.select("text", *KEY).join(members.select("node", "cells", "key.*"), KEY)
-             .select("text", "node", "cells")
-             .mapInArrow(_sets, "node long, cells array<struct<component:long,band:int,i:int,j:int,side:int>>, shingles binary")
-             .select("node", "shingles", F.explode("cells").alias("cell")).select("node", "shingles", "cell.*")
-             .groupBy("component", "band", "i", "j").applyInArrow(_link_cell, "a long, b long"))
+    distinct = materialize(sets.groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"),
+                                                    F.min(F.struct(*KEY)).alias("key")).join(components(near), "node"), "shingle_points")
+    close = _linked(_cells(distinct, CELL_POINTS), "point")
+    members = _cells(distinct.select("node", "n", "key").join(components(close), "node"), CELL_SHINGLES)
+    links = _linked(plain.select("text", *KEY).join(members.select("node", "n", "cells", "key.*"), KEY)
+                    .select("text", "node", "n", "cells")
+                    .mapInArrow(_sets, "node long, n long, cells array<struct<component:long,band:int,i:int,j:int,side:int>>, shingles binary"),
+                    "shingles")
     grouped = materialize(sets.join(components(links), "node", "left")
                           .withColumn("component", F.coalesce("component", "node")), "shingle_groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *KEY)).alias("first")
