@@ -127,18 +127,17 @@ def test_quality_report_against_pandas(spark, sf001):
         assert n == want, (model, column, test)
 
 
-def test_build_writes_every_mart_then_stops_on_failed_checks(spark, sf001, tmp_path):
-    from tubeledger.operators.quality import DataQualityError
+def test_build_writes_every_mart_and_marks_the_run_on_failed_checks(spark, sf001, tmp_path):
     from tubeledger.sources.tables import read_table
     rc, rp = read_table(spark, sf001, "raw_creators"), read_table(spark, sf001, "raw_posts")
-    with pytest.raises(DataQualityError) as err:
-        marts.build_marts(rc, rp, str(tmp_path))
-    assert all(f[3] > 0 for f in err.value.failures)
+    summary, report = marts.build_marts(rc, rp, str(tmp_path))
+    failed = sum(r.failures > 0 for r in report.collect())
+    assert failed and {(r.failed_checks, r.run_status) for r in summary.collect()} == {(failed, "failed")}
     for name in marts.MART_NAMES:
         assert spark.read.parquet(str(tmp_path / name)).count() == JOBS[name](spark, sf001).count()
     clean = rp.fillna({"views": 0, "likes": 0})
     summary, report = marts.build_marts(rc, clean, str(tmp_path / "clean"))
-    assert {r.mart for r in summary.collect()} == set(marts.MART_NAMES)
+    assert {(r.mart, r.run_status) for r in summary.collect()} == {(n, "passed") for n in marts.MART_NAMES}
     assert all(r.failures == 0 for r in report.collect())
 
 

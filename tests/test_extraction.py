@@ -35,7 +35,7 @@ def _log(spark, rows):
     return spark.createDataFrame(full, schemas.API_RESPONSES)
 
 
-def test_pages_follow_tokens_and_skip_orphans(spark, chain_mode):
+def test_pages_follow_tokens_and_skip_orphans(spark):
     log = _log(spark, [
         ("playlistItems", "PL", None, 200, _page([_item("a")], "t1")),
         ("playlistItems", "PL", "t1", 200, _page([_item("b")], "t2")),
@@ -57,7 +57,7 @@ def test_old_video_on_first_page_does_not_stop_the_walk(spark):
     assert got == [("new",)]
 
 
-def test_batches_of_fifty(spark, chain_mode):
+def test_batches_of_fifty(spark):
     ids = [f"v{i:03d}" for i in range(101)]
     pages = [ids[i:i + 30] for i in range(0, 101, 30)]
     rows = []
@@ -174,25 +174,7 @@ def test_fetch_run_follows_pages_and_retries(spark):
     assert log.select("response_id").distinct().count() == log.count()
 
 
-@pytest.fixture(params=["walk", "doubling"])
-def chain_mode(request, monkeypatch):
-    """Run chain ranking through the in-task walk and through pointer doubling."""
-    if request.param == "doubling":
-        monkeypatch.setattr(api, "CHAIN_WALK_LIMIT", 0)
-    return request.param
-
-
-def test_both_chain_rankings_agree(spark, sf001, monkeypatch):
-    from tubeledger.sources.tables import read_table
-    log = read_table(spark, sf001, "api_responses")
-    walked = sorted(map(tuple, api.playlist_page_order(log).collect()), key=str)
-    walked_batches = sorted(map(tuple, api.batch_video_ids(log).collect()), key=str)
-    monkeypatch.setattr(api, "CHAIN_WALK_LIMIT", 0)
-    assert sorted(map(tuple, api.playlist_page_order(log).collect()), key=str) == walked
-    assert sorted(map(tuple, api.batch_video_ids(log).collect()), key=str) == walked_batches
-
-
-def test_loops_are_cut(spark, chain_mode):
+def test_loops_are_cut(spark):
     log = _log(spark, [
         ("playlistItems", "PL", None, 200, _page([_item("a")], "t1")),
         ("playlistItems", "PL", "t1", 200, _page([_item("b")], "t2")),

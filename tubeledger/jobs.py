@@ -111,7 +111,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     df.show(args.show, truncate=False)
-    return 0
+    # a run whose checks failed is an error to whatever scheduled it
+    return int("run_status" in df.columns and not df.where("run_status = 'failed'").isEmpty())
 
 
 if __name__ == "__main__":

@@ -23,11 +23,6 @@ UPLOADS = "channels.contentDetails"
 PLAYLIST_ITEMS = "playlistItems"
 VIDEOS = "videos"
 STATS_BATCH = 50
-# Longest page chain (pages of one playlist) walked inside one task; longer
-# chains are ranked by distributed pointer doubling.  A page costs about a
-# hundred bytes here (two tokens and a count), so the bound keeps a group
-# within a few megabytes.
-CHAIN_WALK_LIMIT = 50_000
 # Playlist items published before this ISO-8601 text are not extracted.  The
 # comparison is on the text, as the API returns whole-second UTC values.
 CUTOFF_TEXT = "2026-01-01T00:00:00Z"
@@ -54,8 +49,8 @@ def effective_responses(responses: DataFrame, endpoint: str | None = None) -> Da
 def latest_attempts(responses: DataFrame) -> DataFrame:
     """Per request, its latest stored attempt of any status."""
     latest = responses.groupBy(*REQUEST).agg(F.max_by(
-        F.struct("status", "response_id"), F.struct("fetched_at", "response_id")).alias("r"))
-    return latest.select(*REQUEST, "r.status", "r.response_id")
+        F.struct("status", "response_id", F.try_parse_json("body").isNotNull().alias("readable")), F.struct("fetched_at", "response_id")).alias("r"))
+    return latest.select(*REQUEST, "r.status", "r.response_id", "r.readable")
 
 
 def _first_item(body: str, schema: str) -> Column:
@@ -109,9 +104,7 @@ def page_positions(pages: DataFrame, weight: str | None = None) -> DataFrame:
     ahead are built by self-joins, then the first pages expand along them from
     the highest level down.  That is 2 * log2(longest chain) joins over narrow
     rows (two tokens and a count per page), whatever the playlist sizes, so no
-    playlist is ever gathered into one task.  When the longest playlist has
-    at most ``CHAIN_WALK_LIMIT`` pages (checked first), each chain is instead
-    walked inside one task, which needs a single shuffle.  A chain that loops is cut at its
+    playlist is ever gathered into one task.  A chain that loops is cut at its
     first repeated page.  Each level is written to the shared folder before
     the next reads it (twice), which keeps every plan a few joins deep however
     many levels there are.
@@ -123,11 +116,8 @@ def page_positions(pages: DataFrame, weight: str | None = None) -> DataFrame:
 
     w = F.col(weight).cast("long") if weight else F.lit(0).cast("long")
     nodes = pages.select("playlist_id", "page_token", "next_token", w.alias("__w"))
+    nodes = hold(nodes)  # read many times below: parse the pages once
     longest = nodes.groupBy("playlist_id").count().agg(F.max("count")).first()[0] or 0
-    if longest <= CHAIN_WALK_LIMIT:
-        return hold(_walk_chains(nodes))
-    # the doubling path reads the pages many times: parse them once
-    nodes = hold(nodes)
     levels = max(1, math.ceil(math.log2(longest + 1)))
 
     v, u = nodes.alias("v"), nodes.select("playlist_id", "page_token").alias("u")
@@ -165,32 +155,6 @@ def page_positions(pages: DataFrame, weight: str | None = None) -> DataFrame:
     return hold(positions)
 
 
-_POSITIONS = "playlist_id string, page_token string, page_no int, weight_before long"
-
-
-def _walk_chains(nodes: DataFrame) -> DataFrame:
-    """Follow each playlist's chain inside one task per playlist; only used
-    when every playlist is known to have at most ``CHAIN_WALK_LIMIT`` pages."""
-    import pandas as pd
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        tokens = pdf["page_token"].tolist()
-        by_token = {t: i for i, t in enumerate(tokens) if t is not None}
-        heads = [i for i, t in enumerate(tokens) if t is None]
-        out, seen = [], set()
-        i, pos, before = (heads[0] if heads else None), 0, 0
-        while i is not None and i not in seen:
-            seen.add(i)
-            out.append((pdf["playlist_id"].iat[i], tokens[i], pos, before))
-            before += int(pdf["__w"].iat[i])
-            pos += 1
-            nxt = pdf["next_token"].iat[i]
-            i = by_token.get(nxt) if isinstance(nxt, str) else None
-        return pd.DataFrame(out, columns=["playlist_id", "page_token", "page_no", "weight_before"])
-
-    return nodes.groupBy("playlist_id").applyInPandas(walk, _POSITIONS)
-
-
 def order_pages(pages: DataFrame, weight: str | None = None) -> DataFrame:
     """``pages`` with ``page_no`` (NULL when unreachable from the first page)
     and, with ``weight``, ``weight_before``; see ``page_positions``."""
@@ -211,7 +175,7 @@ def ordered_playlist_pages(responses: DataFrame, cutoff_text: str = CUTOFF_TEXT)
     that need items, batches and page order compute this once and pass it on.
     """
     pages = playlist_pages(responses).withColumn("kept", kept_items(F.col("items"), cutoff_text))
-    ordered = order_pages(pages.withColumn("__n", F.size("kept")), "__n")
+    ordered = order_pages(pages.withColumn("__n", F.coalesce(F.size("kept"), F.lit(0))), "__n")
     return ordered.drop("__n").withColumnRenamed("weight_before", "kept_before")
 
 
@@ -273,13 +237,14 @@ def batch_video_ids(responses: DataFrame, size: int = STATS_BATCH,
 
 def parse_video_stats(responses: DataFrame) -> DataFrame:
     """``video_id, views, likes, tags`` per item id of the effective
-    statistics responses; the latest response wins for a repeated id.
+    statistics responses; the latest response wins for a repeated id,
+    and within a response the last item.
     Absent counters are 0 and absent tags []; a malformed counter fails."""
     eff = effective_responses(responses, VIDEOS)
-    items = eff.select("fetched_at", "response_id", F.explode(
-        F.from_json(F.col("body"), schemas.VIDEOS_BODY)["items"]).alias("it"))
+    items = eff.select("fetched_at", "response_id", F.posexplode(
+        F.from_json(F.col("body"), schemas.VIDEOS_BODY)["items"]).alias("pos", "it"))
     latest = items.groupBy(F.col("it.id").alias("video_id")).agg(
-        F.max_by("it", F.struct("fetched_at", "response_id")).alias("it"))
+        F.max_by("it", F.struct("fetched_at", "response_id", "pos")).alias("it"))
     return latest.select(
         "video_id",
         parse_counter(F.col("it.statistics.viewCount")).alias("views"),

@@ -32,6 +32,8 @@ def stage_posts(raw_posts: DataFrame) -> DataFrame:
 def published_since(df: DataFrame, cutoff: datetime | str | Column,
                     column: str = "published_at") -> DataFrame:
     """Rows published at or after ``cutoff`` (inclusive); undated rows drop out."""
+    if isinstance(cutoff, datetime):  # as text, since a datetime literal would move with the driver's time zone
+        cutoff = cutoff.replace(tzinfo=None).isoformat(sep=" ")
     bound = cutoff if isinstance(cutoff, Column) else F.lit(cutoff).cast("timestamp_ntz")
     return df.where(F.col(column) >= bound)
 

@@ -20,7 +20,7 @@ from tubeledger.operators.merge import merge_post_records, upsert_creators
 from tubeledger.operators.quality import DataQualityError
 from tubeledger.operators.staging import active_seed
 from tubeledger.session import configure, table_location
-from tubeledger.sources.sinks import run_concurrently, write_new_version
+from tubeledger.sources.sinks import materialize, run_concurrently, write_new_version
 from tubeledger.sources.tables import read_table
 
 
@@ -93,8 +93,8 @@ def needed_requests(seed: DataFrame, responses: DataFrame,
 def request_problems(seed: DataFrame, responses: DataFrame,
                      ordered: DataFrame | None = None,
                      resolved: DataFrame | None = None) -> DataFrame:
-    """Needed requests with no stored response, or whose latest attempt did
-    not succeed: ``endpoint, request_key, page_token, problem``."""
+    """Needed requests with no stored response, whose latest attempt did
+    not succeed, or whose body is not valid JSON: ``endpoint, request_key, page_token, problem``."""
     needed = needed_requests(seed, responses, ordered, resolved).alias("n")
     latest = api.latest_attempts(responses).alias("l")
     cond = ((F.col("n.endpoint") == F.col("l.endpoint"))
@@ -102,7 +102,8 @@ def request_problems(seed: DataFrame, responses: DataFrame,
             & F.col("n.page_token").eqNullSafe(F.col("l.page_token")))
     j = needed.join(latest, cond, "left")
     problem = (F.when(F.col("l.status").isNull(), "missing")
-               .when(F.col("l.status") != 200, F.concat(F.lit("status "), F.col("l.status"))))
+               .when(F.col("l.status") != 200, F.concat(F.lit("status "), F.col("l.status")))
+               .when(~F.col("l.readable"), "unreadable body"))
     return j.select("n.endpoint", "n.request_key", "n.page_token", problem.alias("problem")).where(
         F.col("problem").isNotNull())
 
@@ -211,7 +212,6 @@ def run_extraction(seed: DataFrame, responses: DataFrame, creators: DataFrame, p
                    ) -> dict[str, DataFrame]:
     """The refreshed raw tables named in ``tables``, after validating the
     run's responses and the new tables' declared constraints."""
-    from tubeledger.sources.sinks import materialize
     now = now or datetime.now(timezone.utc)
     # one small row per active seed creator, read by every later step: the
     # lookups and channel details are parsed from the response log once
@@ -290,14 +290,17 @@ def refresh_raw_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Extract into new raw tables (both validated before either is
-    written), then build and check the marts over them."""
+    """Extract into new raw tables, then build and check the marts over them.
+
+    Both tables are computed in full before either is published, so a record
+    that stops one leaves no new version of the other."""
     from tubeledger.plans.marts import build_marts
     seed, responses, creators, posts = _run_tables(spark, base_dir)
     new = run_extraction(seed, responses, creators, posts)
+    ready = run_concurrently({name: lambda name=name: materialize(new[name], f"pending_{name}") for name in new})
     written = run_concurrently({
-        "raw_creators": lambda: write_new_version(new["raw_creators"], "raw", "creators")[1],
-        "raw_posts": lambda: write_new_version(new["raw_posts"], "raw", "posts")[1]})
+        "raw_creators": lambda: write_new_version(ready["raw_creators"], "raw", "creators")[1],
+        "raw_posts": lambda: write_new_version(ready["raw_posts"], "raw", "posts")[1]})
     creators_written, posts_written = written["raw_creators"], written["raw_posts"]
     summary, _ = build_marts(creators_written, posts_written, table_location(spark, "mart"))
     return summary

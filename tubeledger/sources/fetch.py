@@ -126,11 +126,11 @@ def fetch_responses(requests: DataFrame, transport_factory: TransportFactory,
 
 
 def fetch_pages(playlists: DataFrame, transport_factory: TransportFactory,
-                partitions: int | None = None, retries: int = 3, backoff: float = 1.0,
-                max_pages: int = 100_000) -> DataFrame:
+                partitions: int | None = None, retries: int = 3, backoff: float = 1.0) -> DataFrame:
     """Every page of each playlist (``playlist_id`` rows), following
     ``nextPageToken`` to the end; one row per attempt.  Playlists run in
-    parallel, the pages of one playlist in sequence."""
+    parallel, the pages of one playlist in sequence.  A token that comes again
+    would never end; it raises an error."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
         prefetch = getattr(transport, "prefetch", None)
@@ -138,10 +138,10 @@ def fetch_pages(playlists: DataFrame, transport_factory: TransportFactory,
             if callable(prefetch):
                 prefetch([(api.PLAYLIST_ITEMS, p, None) for p in pdf["playlist_id"]])
             for playlist in pdf["playlist_id"]:
-                rows, token = [], None
-                for _ in range(max_pages):
+                token, seen = None, set()
+                while True:
                     tries = _attempts(transport, api.PLAYLIST_ITEMS, playlist, token, retries, backoff)
-                    rows.extend(tries)
+                    yield pd.DataFrame(tries, columns=_COLUMNS)
                     status, body = tries[-1][3], tries[-1][4]
                     if status != 200:
                         break
@@ -151,7 +151,9 @@ def fetch_pages(playlists: DataFrame, transport_factory: TransportFactory,
                         token = None
                     if not token:
                         break
-                yield pd.DataFrame(rows, columns=_COLUMNS)
+                    if token in seen:
+                        raise ValueError(f"playlist {playlist} repeats page token {token}")
+                    seen.add(token)
 
     pl = playlists.select("playlist_id").distinct()
     if partitions:

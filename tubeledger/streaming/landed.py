@@ -9,6 +9,8 @@ and repeats change nothing; see ``state.ChangeLog``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from tubeledger import schemas
 from tubeledger.functions import from_iso, month_label
 from tubeledger.operators.aggregates import tag_counts
 from tubeledger.operators.merge import latest_post_records, load_time, merge_post_aggregates
-from tubeledger.session import configure, new_location
-from tubeledger.sources.tables import read_table
+from tubeledger.session import configure, table_location
+from tubeledger.sources.sinks import overwrite_table
+from tubeledger.sources.tables import read_table, table_path
 from tubeledger.streaming.state import ChangeLog, run_to_completion
 
 
@@ -98,25 +101,42 @@ def stream_tag_counts(spark: SparkSession, landed_dir: str, log_root: str, check
 # --------------------------------------------------------------------- jobs
 
 
-def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    return (new_location(spark, "streams", name, "changes"),
-            new_location(spark, "streams", name, "checkpoint"))
+def source_name(base_dir: str) -> str:
+    """A folder name for a source, the same in every session."""
+    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def table_files(base_dir: str, name: str) -> str:
+    """A stream's path of a table that is one file or a folder of part files.
+
+    Written as a glob, because Spark takes a plain path to a stream's source for a folder.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def run_dirs(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
+    """Where a stream over one source keeps its changes and progress; a later call goes on from there."""
+    source = source_name(base_dir)
+    return (table_location(spark, "streams", name, source, "changes"),
+            table_location(spark, "streams", name, source, "checkpoint"))
 
 
 def stream_upsert_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    log, ckpt = _run_dirs(spark, "upsert_posts")
-    return stream_upsert_posts(spark, read_table(spark, base_dir, "raw_posts"),
-                               base_dir, log, ckpt, "post_updates.parquet")
+    log, ckpt = run_dirs(spark, "upsert_posts", base_dir)
+    merged = stream_upsert_posts(spark, read_table(spark, base_dir, "raw_posts"),
+                                 table_files(base_dir, "post_updates"), log, ckpt)
+    return overwrite_table(merged, table_location(spark, "streams", "upsert_posts", source_name(base_dir), "raw_posts"))
 
 
 def stream_monthly_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    log, ckpt = _run_dirs(spark, "monthly_posts")
-    return stream_monthly_posts(spark, base_dir, log, ckpt, "post_updates.parquet")
+    log, ckpt = run_dirs(spark, "monthly_posts", base_dir)
+    return stream_monthly_posts(spark, table_files(base_dir, "post_updates"), log, ckpt)
 
 
 def stream_tag_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    log, ckpt = _run_dirs(spark, "tag_counts")
-    return stream_tag_counts(spark, base_dir, log, ckpt, "post_updates.parquet")
+    log, ckpt = run_dirs(spark, "tag_counts", base_dir)
+    return stream_tag_counts(spark, table_files(base_dir, "post_updates"), log, ckpt)

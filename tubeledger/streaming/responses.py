@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tubeledger import schemas
 from tubeledger.operators import api
-from tubeledger.session import configure, new_location
+from tubeledger.session import configure
+from tubeledger.streaming.landed import run_dirs, table_files
 from tubeledger.streaming.state import ChangeLog, run_to_completion
 
 
@@ -51,6 +52,5 @@ def stream_parse_playlist_items(spark: SparkSession, responses_dir: str, log_roo
 
 def stream_parse_playlist_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    return stream_parse_playlist_items(
-        spark, base_dir, new_location(spark, "streams", "playlist_items", "changes"),
-        new_location(spark, "streams", "playlist_items", "checkpoint"), "api_responses.parquet")
+    return stream_parse_playlist_items(spark, table_files(base_dir, "api_responses"),
+                                       *run_dirs(spark, "playlist_items", base_dir))
