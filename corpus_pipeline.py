@@ -29,8 +29,8 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep passages of lines that recur at their first place only; drop documents left without text."""
-    cleaned = remove_repeated_chunks(docs).where("cleaned.removed = 0 or cleaned.text rlike '[^ \\\\t\\\\r\\\\n]'")
-    changed = {"text": F.col("cleaned.text"), "n_chars": F.length("cleaned.text").cast("long")}
+    cleaned = remove_repeated_chunks(docs, "__cleaned").where("__cleaned.removed = 0 or __cleaned.text rlike '[^ \\\\t\\\\r\\\\n]'")
+    changed = {"text": F.col("__cleaned.text"), "n_chars": F.length("__cleaned.text").cast("long")}
     return cleaned.withColumns({c: x for c, x in changed.items() if c in docs.columns}).select(*docs.columns)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEY = ["_id", "_text"]
+KEY = ["__doc_key", "__text_key"]
 
 
 def keyed(documents: DataFrame, *columns: str) -> DataFrame:
@@ -13,5 +13,5 @@ def keyed(documents: DataFrame, *columns: str) -> DataFrame:
 
     Rows that are equal in both are copies of one document and are treated alike.
     """
-    return documents.select(*columns, F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("_id"),
-                            F.xxhash64("text").alias("_text"))
+    return documents.select(*columns, F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("__doc_key"),
+                            F.xxhash64("text").alias("__text_key"))

@@ -213,7 +213,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     automaton = Automaton(grams["gram"].to_numpy(), grams["n"].to_numpy(), seen, np.log10((seen + 1) / (total + distinct + 1)))
     read = materialize(keyed(documents, "text").select(*KEY, "text").mapInArrow(
         _score(head, automaton, total, distinct),
-        "_id long, _text long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>")
+        "__doc_key long, __text_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "text_scores")
     rare = (read.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x"))
             .select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))

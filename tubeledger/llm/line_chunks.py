@@ -79,8 +79,8 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("text", pa.string()), ("lines", pa.int32()), ("removed", pa.int32())]))
 
 
-def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """The documents' columns and a struct ``cleaned``: the ``text`` left, its ``lines`` before, and
+def remove_repeated_chunks(documents: DataFrame, name: str = "cleaned") -> DataFrame:
+    """The documents' columns and a struct called ``name``, in place of any column of that name: the ``text`` left, its ``lines`` before, and
     how many were ``removed``.
 
     Every chunk of two or more lines, not all blank, that occurs more than once is kept at its first
@@ -90,7 +90,7 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     plain = keyed(documents, "doc_id", "text")
-    found = materialize(plain.mapInArrow(_digests, f"doc_id {id_type}, _id long, _text long, line long, digest long"), "line_chunks")
+    found = materialize(plain.mapInArrow(_digests, f"doc_id {id_type}, __doc_key long, __text_key long, line long, digest long"), "line_chunks")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", *KEY, "line")
     repeated = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
     copies = materialize(found.join(repeated, "digest").withColumn("is_first", place.eqNullSafe(F.col("first"))).drop("first"), "repeated_chunks")
@@ -99,10 +99,10 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
             .mapInArrow(_texts, "digest long, chunk string").groupBy("digest", "chunk").agg(F.lit(1).alias("one"))
             .groupBy("digest").agg(F.count("*").alias("texts")).where("texts = 1").select("digest"))
     removed = (copies.where(~F.col("is_first")).join(same, "digest")
-               .groupBy(*KEY).agg(F.collect_set("line").alias("_removed")))
+               .groupBy(*KEY).agg(F.collect_set("line").alias("__removed")))
     without = F.arrow_udf(_without, "text string, lines int, removed int")
     return (keyed(documents, *documents.columns).join(removed, KEY, "left")
-            .select(*documents.columns, without("text", "_removed").alias("cleaned")))
+            .select(*[c for c in documents.columns if c != name], without("text", "__removed").alias(name)))
 
 
 def remove_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

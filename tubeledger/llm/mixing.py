@@ -115,13 +115,13 @@ def training_order(documents: DataFrame, mixed: DataFrame) -> DataFrame:
 
     Rows equal in ``doc_id`` and text are placed alike.  A document that is cut is kept whole.
     """
-    keys = [F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("_id"), F.col("text_key").alias("_text")]
+    keys = [F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("__doc_key"), F.col("text_key").alias("__text_key")]
     when = (mixed.where(F.size("positions") > 0).select(*keys, "positions")
-            .groupBy("_id", "_text").agg(F.min("positions").alias("_positions")))
-    return (documents.withColumns({"_id": F.coalesce(F.xxhash64("doc_id"), F.lit(0)), "_text": F.xxhash64("text")})
-            .join(when, ["_id", "_text"])
-            .withColumn("_position", F.explode("_positions"))
-            .orderBy("_position", "_id").select(*documents.columns))
+            .groupBy("__doc_key", "__text_key").agg(F.min("positions").alias("__positions")))
+    return (documents.withColumns({"__doc_key": F.coalesce(F.xxhash64("doc_id"), F.lit(0)), "__text_key": F.xxhash64("text")})
+            .join(when, ["__doc_key", "__text_key"])
+            .withColumn("__position", F.explode("__positions"))
+            .orderBy("__position", "__doc_key").select(*documents.columns))
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -113,8 +113,8 @@ def _without(window: int):
     return run
 
 
-def remove_repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents' columns and a struct ``cleaned``: the number of ``words``, how many were
+def remove_repeated_spans(documents: DataFrame, window: int = WINDOW, name: str = "cleaned") -> DataFrame:
+    """The documents' columns and a struct called ``name``, in place of any column of that name: the number of ``words``, how many were
     ``removed``, and the ``text`` of the others, joined by single spaces.
 
     A word is removed if it lies in a run of ``window`` words that also starts anywhere else, in the same
@@ -123,21 +123,21 @@ def remove_repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFra
     two 64-bit hashes, of the run and of its leader.
     """
     plain = keyed(documents, "text")
-    found = materialize(plain.mapInArrow(_find_paths(window), "leader long, content long, _id long, _text long, first int, runs int"), "word_paths")
+    found = materialize(plain.mapInArrow(_find_paths(window), "leader long, content long, __doc_key long, __text_key long, first int, runs int"), "word_paths")
     leaders = (found.groupBy("leader").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
                .where("n > 1").select("leader", (F.col("low") != F.col("high")).alias("branches")))
     met = materialize(found.drop("content").join(leaders, "leader"), "repeated_paths")
     branching = (met.where("branches").groupBy(*KEY)
                  .agg(F.collect_set(F.struct("first", "runs", "leader")).alias("branching")))
     runs = materialize(plain.join(branching, KEY).select(*KEY, "text", "branching")
-                       .mapInArrow(_branching_runs(window), "leader long, run long, _id long, _text long, first int"), "branching_runs")
+                       .mapInArrow(_branching_runs(window), "leader long, run long, __doc_key long, __text_key long, first int"), "branching_runs")
     twice = runs.groupBy("leader", "run").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     spans = (met.where("not branches").select(*KEY, "first", "runs")
              .unionByName(runs.join(twice, ["leader", "run"]).select(*KEY, "first", F.lit(1).alias("runs")))
-             .groupBy(*KEY).agg(F.collect_set(F.struct("first", "runs")).alias("_spans")))
+             .groupBy(*KEY).agg(F.collect_set(F.struct("first", "runs")).alias("__spans")))
     without = F.arrow_udf(_without(window), "words long, removed long, text string")
     return (keyed(documents, *documents.columns).join(spans, KEY, "left")
-            .select(*documents.columns, without("text", "_spans").alias("cleaned")))
+            .select(*[c for c in documents.columns if c != name], without("text", "__spans").alias(name)))
 
 
 def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -253,7 +253,7 @@ def join_by_shingles(documents: DataFrame) -> DataFrame:
     """
     plain = keyed(documents, "doc_id", "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    read = materialize(plain.mapInArrow(_summaries, f"doc_id {id_type}, _id long, _text long, n long, node long, point binary, shingle long, times long"), "shingle_sets")
+    read = materialize(plain.mapInArrow(_summaries, f"doc_id {id_type}, __doc_key long, __text_key long, n long, node long, point binary, shingle long, times long"), "shingle_sets")
     often = (read.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
              .orderBy(F.desc("times"), "shingle").limit(FREQUENT).toArrow())
     frequent, level = often["shingle"].to_numpy().view(np.uint64), np.log2(often["times"].to_numpy()).astype(np.int8)
@@ -274,7 +274,7 @@ def join_by_shingles(documents: DataFrame) -> DataFrame:
     grouped = materialize(sets.join(components(links), "node", "left")
                           .withColumn("component", F.coalesce("component", "node")), "shingle_groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *KEY)).alias("first")
-    leads = (F.col("_id") == F.col("first._id")) & (F.col("_text") == F.col("first._text"))
+    leads = (F.col("__doc_key") == F.col("first.__doc_key")) & (F.col("__text_key") == F.col("first.__text_key"))
     return (grouped.join(grouped.groupBy("component").agg(first), "component")
             .select("doc_id", *KEY, F.col("n").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), leads.alias("leads"))
             .unionByName(read.where("n = 0").select("doc_id", *KEY, F.col("n").alias("n_shingles"),
