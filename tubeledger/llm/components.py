@@ -16,8 +16,12 @@ def components(links: DataFrame) -> DataFrame:
     shrink by a factor each round, and no task needs all of a component.  Each round's links are written,
     so a lost executor repeats one round at most.
     """
+    def state(now: DataFrame) -> tuple:
+        return tuple(now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).head())
+
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .distinct(), "component_links")
+    before = state(links)
     while True:
         # larger neighbours of each node, linked to the smallest of its neighbours and itself
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -27,10 +31,10 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.withColumnRenamed("m", "b")).distinct())
-        after = materialize(small, "component_links")
-        count, same = (after.select("a", "b", F.lit(1).alias("new")).join(links, ["a", "b"], "left_semi").count(), links.count())
-        links = after
-        if count == same == after.count():
+        links = materialize(small, "component_links")
+        after = state(links)
+        if after == before:
             break
+        before = after
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
