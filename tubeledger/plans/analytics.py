@@ -13,6 +13,7 @@ from tubeledger.operators.joins import creator_posts
 from tubeledger.operators.ranking import global_top_k, top_k
 from tubeledger.operators.staging import published_since
 from tubeledger.session import configure
+from tubeledger.sources.sinks import materialize
 from tubeledger.sources.tables import read_table
 
 # The extraction keeps videos published on or after this instant (UTC).
@@ -105,9 +106,9 @@ def latest_post_per_creator(cp: DataFrame) -> DataFrame:
 
 def top_creators_by_views(cp: DataFrame, k: int = 10) -> DataFrame:
     """The k creators with the most total views, ties kept."""
-    totals = cp.groupBy("handle").agg(
+    totals = materialize(cp.groupBy("handle").agg(
         F.count(F.lit(1)).alias("posts"),
-        F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("total_views"))
+        F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("total_views")), "creator_totals")
     return global_top_k(totals, "total_views", k).select("handle", "posts", "total_views", "rank")
 
 

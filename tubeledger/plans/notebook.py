@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tubeledger import schemas
 from tubeledger.functions import is_recent, month_label, month_parts
-from tubeledger.operators.aggregates import tag_occurrences, zero_filled_grid
+from tubeledger.operators.aggregates import month_range_of_labels, tag_occurrences, zero_filled_grid
 from tubeledger.operators.joins import unmatched_keys
 from tubeledger.operators.ranking import top_k
 from tubeledger.operators.staging import feed_posts, resolved_users
@@ -98,8 +98,10 @@ def posts_per_calendar_month(posts: DataFrame, users: DataFrame,
     """Counts for every resolved user row and every calendar month spanned by
     the feed, zeros filled; undated posts count nowhere.  The month range and
     the counts both come from one per-author aggregation of the feed."""
-    from tubeledger.operators.aggregates import month_range_of_labels
-    per_author = materialize(_author_months(posts), "author_months")
+    return _calendar_grid(materialize(_author_months(posts), "author_months"), users, dedupe_users)
+
+
+def _calendar_grid(per_author: DataFrame, users: DataFrame, dedupe_users: bool) -> DataFrame:
     counts = _user_months(per_author, users, dedupe_users).where(F.col("mes").isNotNull())
     return zero_filled_grid(_users_rows(users, dedupe_users), "user_id", month_range_of_labels(per_author, "mes"),
                             counts, month="mes", name="publicacoes").select(
@@ -111,13 +113,13 @@ def posts_per_month_wide(posts: DataFrame, users: DataFrame,
     """``user_id`` and one summed column per calendar month, ascending.
 
     The month list (bounded by the feed's calendar span) is passed to the
-    pivot explicitly, so Spark does not run a job to discover it.
+    pivot explicitly, so Spark does not run a job to discover it.  The list
+    and the counts share one aggregation of the feed.
     """
-    from tubeledger.operators.aggregates import month_range_of_labels
-    spark = posts.sparkSession
-    months = [r[0] for r in spark.range(1).select(
-        F.explode(month_range_of_labels(_author_months(posts), "mes"))).collect()]
-    long = posts_per_calendar_month(posts, users, dedupe_users)
+    per_author = materialize(_author_months(posts), "author_months")
+    months = [r[0] for r in posts.sparkSession.range(1).select(
+        F.explode(month_range_of_labels(per_author, "mes"))).collect()]
+    long = _calendar_grid(per_author, users, dedupe_users)
     return long.groupBy("user_id").pivot("mes", months).agg(F.sum("publicacoes")).fillna(0)
 
 
@@ -159,7 +161,8 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     the line's columns, so a line repeated across a large share of the feed
     is split over many tasks (adaptive skew-join handling) rather than
     expanded in one.  Row ids depend only on the input files, so a
-    recomputed task assigns the same ones.
+    recomputed task assigns the same ones.  The labelled lines are written
+    once, and both results are read from there.
     """
     lines = feed.select(*_FEED_COLUMNS).withColumn("__id", F.monotonically_increasing_id())
     keepers = lines.groupBy(*_FEED_COLUMNS).agg(F.min("__id").alias("__keep"))
@@ -170,7 +173,7 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(no_author, "no_author")
               .when(F.col("published_at").isNull(), "no_date")
               .when(F.col("__id") != F.col("__keep"), "duplicate"))
-    tagged = marked.select(*_FEED_COLUMNS, reason.alias("reason"))
+    tagged = materialize(marked.select(*_FEED_COLUMNS, reason.alias("reason")), "labelled_feed")
     rejected = tagged.where(F.col("reason").isNotNull())
     accepted = tagged.where(F.col("reason").isNull()).drop("reason")
     return accepted, rejected
