@@ -3,13 +3,17 @@
 import gzip
 import json
 import tempfile
+from collections import Counter
 from datetime import datetime
 
+import duckdb
+
 from tubeledger import schemas
 from tubeledger.plans.notebook import ingest_post_feed, ingest_wiki_pages
 from tubeledger.sources import (
     overwrite_table, publish_view, read_catalog, read_json, read_seed_csv, seed_rows,
 )
+from tubeledger.sources.jdbc import key_buckets
 
 
 def test_gzipped_json_feed_loads_with_epoch_conversion(spark):
@@ -57,6 +61,16 @@ def test_overwrite_replaces_and_views_are_queryable(spark):
     assert read_catalog(spark, "select sum(x) from all_numbers").first()[0] == 3
 
 
+def test_every_key_is_in_one_part_of_a_database_read():
+    keys = [None, "", "-x", "7", "6zz", "F", "Zz", "_a", "a", "s", "zz", "é", "\U0001f600"]
+    with duckdb.connect() as db:
+        db.execute("create table t (video_id varchar)")
+        db.executemany("insert into t values (?)", [[k] for k in keys])
+        parts = [db.execute(f"select video_id from t where {part}").fetchall() for part in key_buckets("video_id")]
+    assert Counter(k for part in parts for k, in part) == Counter(keys)
+    assert len(parts) == 8
+
+
 def test_read_json_with_schema(spark):
     work = tempfile.mkdtemp(prefix="json-")
     with open(f"{work}/w.json", "w") as f:
