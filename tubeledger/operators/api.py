@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tubeledger import schemas
 from tubeledger.functions import from_iso, parse_counter
+from tubeledger.sources.sinks import materialize, write_new_version
 
 REQUEST = ["endpoint", "request_key", "page_token"]
 CHANNELS = "channels.forHandle"
@@ -109,8 +110,6 @@ def page_positions(pages: DataFrame, weight: str | None = None) -> DataFrame:
     the next reads it (twice), which keeps every plan a few joins deep however
     many levels there are.
     """
-    from tubeledger.sources.sinks import write_new_version
-
     def hold(df: DataFrame) -> DataFrame:
         return write_new_version(df, "page_chains")[1]
 
@@ -174,7 +173,13 @@ def ordered_playlist_pages(responses: DataFrame, cutoff_text: str = CUTOFF_TEXT)
     ``kept_before`` the number of kept items on the pages before it.  Jobs
     that need items, batches and page order compute this once and pass it on.
     """
-    pages = playlist_pages(responses).withColumn("kept", kept_items(F.col("items"), cutoff_text))
+    return ordered_pages(materialize(playlist_pages(responses), "playlist_pages"), cutoff_text)
+
+
+def ordered_pages(pages: DataFrame, cutoff_text: str = CUTOFF_TEXT) -> DataFrame:
+    """The same for pages that are already parsed, as ``playlist_pages`` returns them.  They are
+    read more than once, so they should come from a written table."""
+    pages = pages.withColumn("kept", kept_items(F.col("items"), cutoff_text))
     ordered = order_pages(pages.withColumn("__n", F.coalesce(F.size("kept"), F.lit(0))), "__n")
     return ordered.drop("__n").withColumnRenamed("weight_before", "kept_before")
 

@@ -216,7 +216,7 @@ def run_extraction(seed: DataFrame, responses: DataFrame, creators: DataFrame, p
     # one small row per active seed creator, read by every later step: the
     # lookups and channel details are parsed from the response log once
     resolved = materialize(resolved_creators(seed, responses), "resolved_creators")
-    ordered = api.ordered_playlist_pages(responses)
+    ordered = materialize(api.ordered_playlist_pages(responses), "ordered_pages")
     new_creators = refresh_raw_creators(seed, responses, creators, now, resolved)
     built = {"raw_creators": new_creators}
     if "raw_posts" in tables:

@@ -1,8 +1,8 @@
 """Stream over the API response log: playlist pages are taken up as their
 responses arrive.
 
-The state store keeps, per playlist-page request, its latest successful
-response; a later success for the same request replaces the earlier page.
+The state store keeps, per playlist-page request, the parsed items of its latest
+successful response, without the rest of the body; a later success for the same request replaces the earlier page.
 Items are read from the pages reachable from each playlist's first page, so
 pages that arrive before the page pointing to them are picked up once the
 chain connects.
@@ -38,19 +38,19 @@ def stream_parse_playlist_items(spark: SparkSession, responses_dir: str, log_roo
     """Items of the effective, reachable playlist pages seen so far."""
     stream = read_response_stream(spark, responses_dir, file_pattern, files_per_batch)
     pages = stream.where((F.col("endpoint") == api.PLAYLIST_ITEMS) & (F.col("status") == 200))
-    rest = [c for c in schemas.API_RESPONSES.fieldNames() if c not in api.REQUEST]
+    body = F.from_json("body", schemas.PLAYLIST_BODY)
+    page = F.struct("response_id", body["nextPageToken"].alias("next_token"), body["items"].alias("items"))
     updates = pages.groupBy(*api.REQUEST).agg(
-        F.max_by(F.struct(*rest), F.struct("fetched_at", "response_id")).alias("r"))
+        F.max_by(page, F.struct("fetched_at", "response_id")).alias("r"))
     current = run_to_completion(updates, ChangeLog(spark, log_root, api.REQUEST), checkpoint,
                                 "playlist_items", compact_after=compact_after)
     if current is None:
-        effective = spark.createDataFrame([], schemas.API_RESPONSES)
-    else:
-        effective = current.select(*api.REQUEST, "r.*").select(*schemas.API_RESPONSES.fieldNames())
-    return api.parse_playlist_items(effective)
+        return api.parse_playlist_items(spark.createDataFrame([], schemas.API_RESPONSES))
+    parsed = current.select(F.col("request_key").alias("playlist_id"), "page_token", "r.*")
+    return api.parse_playlist_items(current, api.ordered_pages(parsed))
 
 
 def stream_parse_playlist_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return stream_parse_playlist_items(spark, table_files(base_dir, "api_responses"),
-                                       *run_dirs(spark, "playlist_items", base_dir))
+                                       *run_dirs(spark, "playlist_pages", base_dir))
