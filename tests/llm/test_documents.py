@@ -59,6 +59,19 @@ def test_components_of_long_chains_and_stars(spark):
     assert got == {i: 1 for i in range(1, 61)} | {i: 100 for i in range(100, 130)} | {200: 200, 201: 200}
 
 
+def test_components_of_random_graphs(spark):
+    rng = random.Random(11)
+    links = [(1000 * g + rng.randrange(300), 1000 * g + rng.randrange(300)) for g in range(5) for _ in range(60 * (g + 1))]
+    label = {x: x for link in links for x in link if link[0] != link[1]}
+    for _ in label:
+        for a, b in links:
+            if a != b:
+                label[a] = label[b] = min(label[a], label[b])
+    spread = spark.createDataFrame(links, "a long, b long").repartition(16)
+    assert {r.node: r.component for r in components(spread).collect()} == label
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_shingle_groups_match_all_pairs(docs, empty):
     rows = docs.select("doc_id", "text").collect()
 

@@ -2,36 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tubeledger.sources.sinks import materialize
 
+LINKS_AT_ONCE = 1 << 20
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect what the given ones connect: each node and the smallest it reaches."""
+    node, end = np.unique(np.concatenate([a, b]), return_inverse=True)
+    one, other = end[:len(a)], end[len(a):]
+    label = np.arange(len(node))
+    while (label[one] != label[other]).any():
+        least = np.minimum(label[one], label[other])
+        for side in (one, other):
+            np.minimum.at(label, label[side], least)
+        while (label[label] != label).any():
+            label = label[label]
+    inner = np.flatnonzero(label != np.arange(len(node)))
+    return node[inner], node[label[inner]]
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of one task, replaced by the stars they form, a bounded number of links at a time."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= LINKS_AT_ONCE:
+            yield _joined(held)
+            held, n = [], 0
+    if held:
+        yield _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    links = pa.Table.from_batches(batches)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in stars(links["a"].to_numpy(), links["b"].to_numpy())], ["a", "b"])
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node in ``a`` or ``b``.
 
-    Each round, every node takes its neighbours' smallest label, the larger neighbours and itself are
-    linked to that smallest one instead, and links that no longer say anything new vanish.  Long chains
-    shrink by a factor each round, and no task needs all of a component.  Each round's links are written,
-    so a lost executor repeats one round at most.
+    Each task first replaces its links by stars, so that little is shuffled.  Then, each round, every node
+    moves up to the parent of its smallest neighbour, and its other smaller neighbours are linked to that
+    neighbour.  Paths halve each round, and no task needs all of a component.  Each round's links are
+    written, so a lost executor repeats one round at most.
     """
     def state(now: DataFrame) -> tuple:
         return tuple(now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).head())
 
-    links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .distinct(), "component_links")
+    links = materialize(links.where("a <> b").select("a", "b").mapInArrow(_stars, "a long, b long").distinct(), "component_links")
     before = state(links)
     while True:
-        # larger neighbours of each node, linked to the smallest of its neighbours and itself
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        # smaller neighbours and the node itself, linked to the smallest
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(least.withColumnRenamed("m", "b")).distinct())
-        links = materialize(small, "component_links")
+        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        others = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        above = least.select(F.col("a").alias("m"), F.col("m").alias("top"))
+        moved = least.join(above, "m", "left").select("a", F.coalesce("top", "m").alias("b"))
+        links = materialize(moved.unionByName(others).distinct(), "component_links")
         after = state(links)
         if after == before:
             break
