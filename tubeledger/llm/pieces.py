@@ -25,8 +25,9 @@ from tubeledger.sources.tables import read_table
 MARK = "▁"  # stands for a space in pieces
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-KNOWN_PARTS = 500_000
-GROUP_CHARS = 1 << 20
+KNOWN_PARTS = 150_000
+GROUP_CHARS = 1 << 18
+TEXTS_AT_ONCE = 64
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -166,17 +167,22 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encoded(texts: pa.Array, tokenizer: Pieces) -> pa.Array:
+    values = texts.to_pylist()
+    ids = tokenizer.encode([v or "" for v in values])
+    same = [None if v is None else v == tokenizer.decode(i) for v, i in zip(values, ids, strict=True)]
+    ends = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32), mask=np.array([*(v is None for v in values), False]))
+    tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+    return pa.StructArray.from_arrays([tokens, pa.array(same, pa.bool_())], ["tokens", "restored"])
+
+
 def encoded(text: Column | str, data: bytes) -> Column:
     """A struct column of a text's piece ids, ``tokens``, and ``restored``: whether decoding them gives
     the text back.  A null text gives nulls, an empty one no pieces.  Whole texts are encoded."""
     @F.arrow_udf("tokens array<int>, restored boolean")
     def run(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        ids = pieces(data).encode([v or "" for v in values])
-        same = [None if v is None else v == pieces(data).decode(i) for v, i in zip(values, ids, strict=True)]
-        ends = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32), mask=np.array([*(v is None for v in values), False]))
-        tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-        return pa.StructArray.from_arrays([tokens, pa.array(same, pa.bool_())], ["tokens", "restored"])
+        return pa.concat_arrays([_encoded(texts.slice(at, TEXTS_AT_ONCE), pieces(data))
+                                 for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
 
     return run(text)
 
