@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tubeledger.llm.language import UNKNOWN, identified, learn_languages
 from tubeledger.llm.line_chunks import remove_repeated_chunks
 from tubeledger.llm.mixing import mix, training_order
-from tubeledger.llm.pieces import encoded, model_bytes
+from tubeledger.llm.pieces import encoded, model_bytes, send_small_batches
 from tubeledger.llm.shingle_join import one_of_each_group
 from tubeledger.sources.sinks import materialize
 from tubeledger.sources.tables import read_table
@@ -46,6 +46,7 @@ def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's piece ids."""
+    send_small_batches(spark)
     return (docs.select("doc_id", "source", encoded("text", model_bytes()).alias("x"))
             .select("doc_id", "source", F.size("x.tokens").alias("n_tokens"), "x.tokens"))
 
