@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tubeledger.llm import pieces
-from tubeledger.llm.components import components
+from tubeledger.llm.components import components, fewer_links
 from tubeledger.llm.language import identified, learn_languages
 from tubeledger.llm.language_model import score_texts
 from tubeledger.llm.line_chunks import chunks, remove_repeated_chunks
@@ -68,7 +68,8 @@ def test_components_of_random_graphs(spark):
             if a != b:
                 label[a] = label[b] = min(label[a], label[b])
     spread = spark.createDataFrame(links, "a long, b long").repartition(16)
-    assert {r.node: r.component for r in components(spread).collect()} == label
+    for graph in (spread, fewer_links(spread)):
+        assert {r.node: r.component for r in components(graph).collect()} == label
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 

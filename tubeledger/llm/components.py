@@ -47,18 +47,26 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x) for x in stars(links["a"].to_numpy(), links["b"].to_numpy())], ["a", "b"])
 
 
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes, without most of those that other links of their task make needless.
+
+    Worth its cost before many links are shuffled.
+    """
+    return links.select("a", "b").mapInArrow(_stars, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node in ``a`` or ``b``.
 
-    Each task first replaces its links by stars, so that little is shuffled.  Then, each round, every node
-    moves up to the parent of its smallest neighbour, and its other smaller neighbours are linked to that
-    neighbour.  Paths halve each round, and no task needs all of a component.  Each round's links are
-    written, so a lost executor repeats one round at most.
+    Each round, every node moves up to the parent of its smallest neighbour, and its other smaller
+    neighbours are linked to that neighbour.  Paths halve each round, and no task needs all of a component.
+    Each round's links are written, so a lost executor repeats one round at most.
     """
     def state(now: DataFrame) -> tuple:
         return tuple(now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).head())
 
-    links = materialize(links.where("a <> b").select("a", "b").mapInArrow(_stars, "a long, b long").distinct(), "component_links")
+    links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct(), "component_links")
     before = state(links)
     while True:
         least = links.groupBy("a").agg(F.min("b").alias("m"))

@@ -25,7 +25,7 @@ from tubeledger.sources.tables import read_table
 MARK = "▁"  # stands for a space in pieces
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
-KNOWN_PARTS = 150_000
+KNOWN_PARTS = 100_000
 GROUP_CHARS = 1 << 18
 TEXTS_AT_ONCE = 64
 BATCH_BYTES = "4m"

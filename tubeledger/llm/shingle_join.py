@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tubeledger.llm.components import components
+from tubeledger.llm.components import components, fewer_links
 from tubeledger.llm.keys import KEY, keyed
 from tubeledger.llm.words import Slab, mix, sequence_hashes, slabs
 from tubeledger.sources.sinks import materialize
@@ -264,7 +264,7 @@ def join_by_shingles(documents: DataFrame) -> DataFrame:
             .where("node <> before and 3 * n <= 4 * n_before").select(F.col("node").alias("a"), F.col("before").alias("b")))
     sets = read.where("n > 0")
     distinct = materialize(sets.groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"),
-                                                    F.min(F.struct(*KEY)).alias("key")).join(components(near), "node"), "shingle_points")
+                                                    F.min(F.struct(*KEY)).alias("key")).join(components(fewer_links(near)), "node"), "shingle_points")
     close = _linked(_cells(distinct, CELL_POINTS), "point")
     members = _cells(distinct.select("node", "n", "key").join(components(close), "node"), CELL_SHINGLES)
     links = _linked(plain.select("text", *KEY).join(members.select("node", "n", "cells", "key.*"), KEY)
