@@ -2,6 +2,7 @@
 ones, and columns whose names clash with those the operators use."""
 
 import collections
+import functools
 import hashlib
 import math
 import random
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tubeledger.llm import pieces
 from tubeledger.llm.components import components, fewer_links
 from tubeledger.llm.language import identified, learn_languages
-from tubeledger.llm.language_model import score_texts
+from tubeledger.llm.language_model import PRIOR, score_texts
 from tubeledger.llm.line_chunks import chunks, remove_repeated_chunks
 from tubeledger.llm.mixing import mix, training_order
 from tubeledger.llm.repeated_spans import remove_repeated_spans
@@ -142,6 +143,36 @@ def test_scores_match_plain_counts_and_the_model_is_normalised(docs, empty):
     assert score_texts(empty, empty).count() == 0
 
 
+def test_scores_use_every_pair_and_triple_that_recurs(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{int(3000 * rng.random() ** 2)}" for _ in range(rng.randint(1, 60))) for _ in range(300)]  # made up
+    texts += [f"{a} seldom seen {b}" for a, b in zip(texts, texts[7:] + texts[:7])]
+    sentences = [[*t.split(), None] for t in texts]
+    seen = collections.Counter(tuple(s[i:i + n]) for s in sentences for n in (1, 2, 3) for i in range(len(s) - n + 1))
+    below = sum(map(len, sentences)) + sum(len(g) == 1 for g in seen) + 1
+    arcs = collections.defaultdict(list)
+    for g, n in seen.items():
+        if len(g) > 1 and n > 1:
+            arcs[g[:-1]].append(g[-1])
+
+    @functools.cache
+    def left(state):
+        return (1 - sum(after(state, w) for w in arcs[state])) / (1 - sum(after(state[1:], w) for w in arcs[state]))
+
+    @functools.cache
+    def after(state, word):
+        if not state:
+            return (seen[word,] + 1) / below
+        if seen[*state, word] > 1:
+            return (seen[*state, word] + PRIOR * after(state[1:], word)) / (seen[state] + PRIOR)
+        return (left(state) if arcs.get(state) else 1) * after(state[1:], word)
+
+    table = spark.createDataFrame(list(enumerate([*texts, "never w1 met"])), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(table, table.where(f"doc_id < {len(texts)}")).collect()}
+    for i, s in enumerate([*sentences, ["never", "w1", "met", None]]):
+        assert got[i] == pytest.approx(sum(math.log10(after(tuple(s[max(0, k - 2):k]), w)) for k, w in enumerate(s)), abs=1e-6)
+
+
 def test_mix_meets_targets(docs, empty):
     got = mix(docs).join(docs.select("doc_id", "source").distinct(), "doc_id").collect()
     by = collections.defaultdict(list)

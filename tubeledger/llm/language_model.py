@@ -1,16 +1,19 @@
-"""Score texts with a backoff n-gram model, walked as an automaton.
+"""Score texts with a backoff n-gram model of words, pairs and triples.
 
 Word counts over the whole training corpus give the base model, every word with one added.  On top of it
-stands an automaton over the most frequent words: its states are the last one or two words, its arcs
-carry discounted probabilities of the next word, and a failure arc leads from each state to the shorter
-one at the price of its backoff weight.  A text is read once from left to right, carrying the state.
+stands a backoff automaton: its states are the last one or two words, its arcs carry discounted
+probabilities of the next word, and a failure arc leads from each state to the shorter one at the price of
+its backoff weight.  Every pair and triple that occurs at least twice in training is an arc.
+
+The price of leaving a state is paid on entering it and given back by the arcs out of it.  A text's score
+is then a sum of one weight for each of its words, pairs and triples, whatever their order, so the model can
+stay a Spark table of any size that is joined to the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +22,15 @@ from pyspark.sql import functions as F
 
 from tubeledger.llm.keys import KEY, keyed
 from tubeledger.llm.language import in_part
-from tubeledger.llm.words import slabs
+from tubeledger.llm.words import mix, slabs
 from tubeledger.sources.sinks import materialize
 from tubeledger.sources.tables import read_table
 
 END = np.uint64(0x5DEECE66D)  # the token that ends each text
-HEAD_WORDS = 1 << 18  # words with counts sent to every task; the others are joined
-STATE_WORDS = 1 << 10  # words that take part in n-grams
-ARCS = 1 << 19
+HEAD_GRAMS = 1 << 19  # grams with weights sent to every task; the others are joined
+FILTER_BITS = 27
 PRIOR = 500.0  # how many occurrences of a state its shorter state's probabilities weigh like
+_TURN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -42,149 +45,148 @@ def tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield slab.first, out, bounds
 
 
+def joined(history: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of a gram, given those of the gram without its last word and of the gram without its first."""
+    return mix(history * _TURN + suffix)
+
+
+def longer(grams: np.ndarray) -> np.ndarray:
+    """Hashes of the grams one word longer that end at the same places; the first place has none."""
+    return np.concatenate([np.zeros(1, np.uint64), joined(grams[:-1], grams[1:])])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.unique(words, return_counts=True) for _, words, _ in tokens(batch.column(0))]
         if found:
             words, at = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
             counts = np.bincount(at, np.concatenate([c for _, c in found])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
 
 @dataclass
-class Head:
-    """Counts of the most frequent words, ordered by hash; ``state`` numbers the top ones from 1."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    state: np.ndarray
-
-    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.words):
-            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return at, self.words[at] == words
+class Filter:
+    """Tells most grams that a table lacks from those it may hold.  It has a fixed size and only saves
+    work: with a larger table, more grams pass that the join then drops."""
 
-    def states(self, words: np.ndarray) -> np.ndarray:
-        at, known = self.find(words)
-        return np.where(known, self.state[at], 0) if len(self.words) else np.zeros(len(words), np.int64)
+    bits: np.ndarray
 
+    def passes(self, grams: np.ndarray) -> np.ndarray:
+        cell = grams >> np.uint64(64 - FILTER_BITS)
+        return (self.bits[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) > 0
 
-def head_words(counts: DataFrame) -> Head:
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
-    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    rank = np.where(np.arange(len(words)) < STATE_WORDS, np.arange(len(words)) + 1, 0)
-    order = np.argsort(words)
-    return Head(words[order], n[order], rank[order])
 
+def gram_filter(table: DataFrame) -> Filter:
+    cell = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
+    found = (table.groupBy(F.shiftright(cell, 6).alias("at"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow())
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return Filter(bits)
 
-def _count_grams(head: Head):
-    """Counts of two and three state words in a row, as numbers in base STATE_WORDS + 1."""
-    base = STATE_WORDS + 1
 
+def _count_grams(size: int, shorter: Filter | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of grams of ``size`` words, each given by the two shorter grams in it, if both pass ``shorter``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for _, words, bounds in tokens(batch.column(0)):
-                s = head.states(words)
-                first = np.zeros(len(s), bool)
-                first[bounds[:-1]] = True
-                two = np.concatenate([[0], np.where((s[:-1] > 0) & (s[1:] > 0) & ~first[1:], s[:-1] * base + s[1:], 0)])
-                three = np.concatenate([[0], np.where((two[:-1] > 0) & (two[1:] > 0), two[:-1] * base + s[1:], 0)])
-                found += [two[two > 0], three[three > 0]]
-            grams, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
+            parts = []
+            for _, grams, bounds in tokens(batch.column(0)):
+                place = np.arange(len(grams)) - np.repeat(bounds[:-1], np.diff(bounds))
+                for _ in range(size - 2):
+                    grams = longer(grams)
+                at = np.flatnonzero(place >= size - 1)
+                if shorter:
+                    passed = shorter.passes(grams)
+                    at = at[passed[at] & passed[at - 1]]
+                _, first, n = np.unique(joined(grams[at - 1], grams[at]), return_index=True, return_counts=True)
+                parts.append((grams[at[first] - 1], grams[at[first]], n))
+            for history, suffix, n in parts:
+                yield pa.RecordBatch.from_arrays([pa.array(history.view(np.int64)), pa.array(suffix.view(np.int64)), pa.array(n.astype(np.int64))],
+                                                 ["history", "suffix", "n"])
 
     return run
 
 
+def _joined(history: pa.Array, suffix: pa.Array) -> pa.Array:
+    return pa.array(joined(history.to_numpy().view(np.uint64), suffix.to_numpy().view(np.uint64)).view(np.int64))
+
+
+def _arcs(training: DataFrame, size: int, shorter: DataFrame, known: Filter | None = None) -> DataFrame:
+    """Every gram of ``size`` words that occurs at least twice: the probability of its last word after the
+    others, and after the others but the first.  ``shorter`` has the grams of one word less."""
+    counts = (training.select("text").mapInArrow(_count_grams(size, known), "history long, suffix long, n long")
+              .groupBy("history", "suffix").agg(F.sum("n").alias("n")).where("n > 1"))
+    found = (F.col("n") + PRIOR * F.col("lower")) / (F.col("seen") + PRIOR)
+    arcs = (counts.join(shorter.select(F.col("gram").alias("suffix"), F.col("found").alias("lower")), "suffix")
+            .join(shorter.select(F.col("gram").alias("history"), F.col("n").alias("seen")), "history")
+            .select("history", "suffix", "n", "lower", found.alias("found")))
+    return materialize(arcs.select(F.arrow_udf(_joined, "long")("history", "suffix").alias("gram"), "history", "n", "lower", "found"), f"grams_of_{size}")
+
+
+def gram_weights(training: DataFrame, counts: DataFrame, below: int) -> DataFrame:
+    """What each gram adds to a text's score: ``base`` to the base model's, and ``more`` to the automaton's
+    on top of that.  ``word`` is 1 for single words."""
+    pairs = _arcs(training, 2, counts.withColumn("found", (F.col("n") + 1) / F.lit(float(below))))
+    arcs = pairs.unionByName(_arcs(training, 3, pairs, gram_filter(pairs)))
+    # what the arcs leave is shared among all other words as the shorter state shares it
+    left = [F.greatest(1 - F.sum(c), F.lit(1e-15)) for c in ("found", "lower")]
+    backoff = materialize(arcs.groupBy("history").agg(F.log10(left[0] / left[1]).alias("price")), "backoff")
+    steps = arcs.join(backoff, "history").select("gram", "n", F.lit(0).alias("word"), F.lit(0.0).alias("base"),
+                                                 (F.log10(F.col("found") / F.col("lower")) - F.col("price")).alias("step"))
+    words = counts.select("gram", "n", F.lit(1).alias("word"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("step"))
+    return materialize(words.unionByName(steps).join(backoff.withColumnRenamed("history", "gram"), "gram", "left")
+                       .select("gram", "n", "word", "base", (F.col("step") + F.coalesce("price", F.lit(0.0))).alias("more")), "gram_weights")
+
+
 @dataclass
-class Automaton:
-    """Arcs and failure weights of states; state 0 is the base model."""
-
-    grams: np.ndarray  # in base STATE_WORDS + 1, so a gram is its history followed by a word
-    counts: np.ndarray
-    word_counts: np.ndarray  # of the state words, by number
-    base_logs: np.ndarray
-
-    @cached_property
-    def arcs(self) -> tuple[dict[int, float], dict[int, float]]:
-        """log10 of each arc's probability, and of each state's backoff weight."""
-        base = STATE_WORDS + 1
-        arcs: dict[int, float] = {}
-        backoff: dict[int, float] = {}
-        seen = dict(zip(self.grams.tolist(), self.counts.tolist(), strict=True))
-        seen |= dict(enumerate(self.word_counts.tolist()))
-        for low, high in ((base, base ** 2), (base ** 2, base ** 3)):
-            part = (self.grams >= low) & (self.grams < high)
-            grams, counts = self.grams[part], self.counts[part]
-            states, at = np.unique(grams // base, return_inverse=True)
-            total = np.array([seen[h] for h in states.tolist()], float)
-            lower = np.array([self.probability(h % base if h >= base else 0, w, arcs, backoff)
-                              for h, w in zip((grams // base).tolist(), (grams % base).tolist(), strict=True)], float)
-            found = (counts + PRIOR * lower) / (total[at] + PRIOR) if len(at) else lower
-            # what the arcs leave is shared among all other words as the shorter state shares it
-            left = (1 - np.bincount(at, found, len(states))) / (1 - np.bincount(at, lower, len(states)))
-            backoff |= dict(zip(states.tolist(), np.log10(left).tolist(), strict=True))
-            arcs |= dict(zip(grams.tolist(), np.log10(found).tolist(), strict=True))
-        return arcs, backoff
-
-    def probability(self, state: int, word: int, arcs: dict[int, float], backoff: dict[int, float]) -> float:
-        """Of a state word after a shorter state than the one being built."""
-        if state:
-            arc = arcs.get(state * (STATE_WORDS + 1) + word)
-            if arc is not None:
-                return 10.0 ** arc
-        return 10.0 ** (backoff.get(state, 0.0) + self.base_logs[word])
-
-    def read(self, words: list[int], logs: list[float]) -> float:
-        """log10 probability of a text, given its words' state numbers and base log10 probabilities."""
-        arcs, backoff = self.arcs
-        base = STATE_WORDS + 1
-        total, state = 0.0, 0
-        for word, log in zip(words, logs, strict=True):
-            while state:
-                arc = arcs.get(state * base + word) if word else None
-                if arc is not None:
-                    log = arc
-                    break
-                total += backoff.get(state, 0.0)
-                state = state % base if state >= base else 0
-            total += log
-            state = state * base + word if word and state < base else (state % base * base + word if word else 0)
-            if state >= base and state not in backoff:
-                state = word
-        return total
-
-
-def _score(head: Head, automaton: Automaton, total: int, distinct: int):
-    """Per document: its tokens, those known among the head words, both scores over them, and the rarer
-    words with how often each occurs."""
-    below = np.log10(total + distinct + 1)
+class Head:
+    """Weights of the most frequent grams, ordered by hash."""
+
+    grams: np.ndarray
+    word: np.ndarray
+    base: np.ndarray
+    more: np.ndarray
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.grams):
+            return np.zeros(len(grams), np.int64), np.zeros(len(grams), bool)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return at, self.grams[at] == grams
+
+
+def head_grams(weights: DataFrame) -> Head:
+    top = weights.orderBy(F.desc("n"), "gram").limit(HEAD_GRAMS).toArrow()
+    grams = top["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return Head(grams[order], *[top[c].to_numpy()[order] for c in ("word", "base", "more")])
+
 
+def _score(head: Head, known: Filter, below: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per document: its tokens, what the head grams add to the known words and to both scores, and the
+    rarer grams with how often each occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [batch.column(k).to_numpy(zero_copy_only=False) for k in KEY]
             for first, words, bounds in tokens(batch.column(2)):
                 size = np.diff(bounds)
-                at, known = head.find(words)
-                logs = np.where(known, np.log10((head.counts[at] if len(head.counts) else np.zeros(len(at))) + 1.0), 0.0) - below
-                states = head.states(words)
                 document = np.repeat(np.arange(len(size)), size)
-                base = np.bincount(document, logs, len(size))
-                state_list, log_list, edges = states.tolist(), logs.tolist(), bounds.tolist()
-                model = [automaton.read(state_list[a:b], log_list[a:b]) for a, b in zip(edges, edges[1:])]
-                rare_words, rare_docs = words[~known], document[~known]
-                order = np.lexsort((rare_words, rare_docs))
-                w, d = rare_words[order], rare_docs[order]
-                new = np.flatnonzero(np.r_[True, (w[1:] != w[:-1]) | (d[1:] != d[:-1])][:len(w)])
-                ends = np.searchsorted(d[new], np.arange(len(size) + 1))
+                place = np.arange(len(words)) - bounds[document]
+                pairs = longer(words)
+                grams = np.concatenate([words, pairs[place > 0], longer(pairs)[place > 1]])
+                owner = np.concatenate([document, document[place > 0], document[place > 1]])
+                at, found = head.find(grams)
+                n_known, base, more = (np.bincount(owner[found], column[at[found]], len(size)) for column in (head.word, head.base, head.more))
+                rare = np.flatnonzero(~found & known.passes(grams))
+                rare = rare[np.lexsort((grams[rare], owner[rare]))]
+                g, d = grams[rare], owner[rare]
+                new = np.flatnonzero(np.r_[True, (g[1:] != g[:-1]) | (d[1:] != d[:-1])][:len(g)])
+                ends = pa.array(np.searchsorted(d[new], np.arange(len(size) + 1)).astype(np.int32))
                 part = slice(first, first + len(size))
+                base -= size * np.log10(below)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[0][part]), pa.array(keys[1][part]), pa.array(size.astype(np.int64)),
-                     pa.array(np.bincount(document, known, len(size)).astype(np.int64)), pa.array(base), pa.array(np.array(model)),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(w[new].view(np.int64))),
-                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.diff(new, append=len(w)).astype(np.int64)))],
+                    [pa.array(keys[0][part]), pa.array(keys[1][part]), pa.array(size.astype(np.int64)), pa.array(n_known.astype(np.int64)),
+                     pa.array(base), pa.array(base + more), pa.ListArray.from_arrays(ends, pa.array(g[new].view(np.int64))),
+                     pa.ListArray.from_arrays(ends, pa.array(np.diff(new, append=len(g)).astype(np.int64)))],
                     [*KEY, "n_tokens", "n_known", "base_score", "score", "rare", "times"])
 
     return run
@@ -198,32 +200,27 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     to each count) and ``score`` (the automaton's).  A null text counts as empty, so it has only its end.
     Words are lower-cased in A to Z.
 
-    Counts cover all training texts.  The most frequent ``HEAD_WORDS`` words travel to every task; the
-    counts of rarer ones are joined to the texts that hold them.
+    Counts cover all training texts.  The most frequent ``HEAD_GRAMS`` words, pairs and triples travel to
+    every task; the weights of rarer ones are joined to the texts that hold them.
     """
-    counts = materialize(training.select("text").mapInArrow(_count_words, "word long, n long")
-                         .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    counts = materialize(training.select("text").mapInArrow(_count_words, "gram long, n long")
+                         .groupBy("gram").agg(F.sum("n").alias("n")), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
-    head = head_words(counts)
-    grams = (training.select("text").mapInArrow(_count_grams(head), "gram long, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
-             .orderBy(F.desc("n"), "gram").limit(ARCS).toArrow())
-    seen = np.zeros(STATE_WORDS + 1)
-    seen[head.state] = head.counts
-    automaton = Automaton(grams["gram"].to_numpy(), grams["n"].to_numpy(), seen, np.log10((seen + 1) / (total + distinct + 1)))
+    below = total + distinct + 1
+    weights = gram_weights(training, counts, below)
     read = materialize(keyed(documents, "text").select(*KEY, "text").mapInArrow(
-        _score(head, automaton, total, distinct),
+        _score(head_grams(weights), gram_filter(weights), below),
         "__doc_key long, __text_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "text_scores")
     rare = (read.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x"))
-            .select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
-            .join(counts, "word").groupBy("row")
-            .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("gain")))
-    more, gain = F.coalesce("more", F.lit(0)), F.coalesce("gain", F.lit(0.0))
+            .select("row", F.col("x.rare").alias("gram"), F.col("x.times").alias("times"))
+            .join(weights.drop("n"), "gram").groupBy("row")
+            .agg(*[F.sum(F.col("times") * F.col(c)).alias(c) for c in ("word", "base", "more")]))
+    word, base, more = F.coalesce("word", F.lit(0)), F.coalesce("base", F.lit(0.0)), F.coalesce("more", F.lit(0.0))
     scored = (read.drop("rare", "times").join(rare, "row", "left")
               .groupBy(*KEY).agg(*[F.first(c).alias(n) for c, n in (
-                  (F.col("n_tokens"), "n_tokens"), (F.col("n_known") + more, "n_known"),
-                  (F.col("base_score") + gain, "base_score"), (F.col("score") + gain, "score"))]))
+                  (F.col("n_tokens"), "n_tokens"), (F.col("n_known") + word, "n_known"),
+                  (F.col("base_score") + base, "base_score"), (F.col("score") + base + more, "score"))]))
     return (keyed(documents, "doc_id", "text").drop("text").join(scored, KEY)
             .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
