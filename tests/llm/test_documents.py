@@ -124,6 +124,27 @@ def test_repeated_line_chunks_stay_at_their_first_place(spark, empty):
     assert [x for s, e in chunks(a) for x in range(s, e)] == list(range(40))
 
 
+def test_every_passage_of_two_lines_stays_at_its_first_place_only(spark):
+    rng = random.Random(8)
+    passages = [[f"passage {i} line {j}" for j in range(2 + i % 6)] for i in range(30)]
+    texts = []
+    for i in range(120):  # made-up lines around each passage, others at every place
+        own = [f"own {i} {j}" for j in range(9)]
+        at = rng.randrange(10)
+        texts.append([*own[:at], *passages[i % 30], *own[at:], rng.choice(["", "common last line"])])
+    texts += [texts[4], texts[50], ["x"], ["x"]]
+    first, want = {}, []
+    for i, lines in enumerate(texts):
+        gone = set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            if first.setdefault(pair, (i, k)) != (i, k):
+                gone |= {k, k + 1}
+        want.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
+    table = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.cleaned.text for r in remove_repeated_chunks(table).collect()}
+    assert [got[i] for i in range(len(texts))] == want and got[120] == got[121] == ""
+
+
 def test_scores_match_plain_counts_and_the_model_is_normalised(docs, empty):
     training = docs.where("doc_id % 3 > 0")
 
