@@ -231,6 +231,20 @@ def test_languages_of_held_out_texts(spark, docs, data_root):
     assert learn_languages(docs.where("false")).languages == []
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rng = random.Random(2)
+
+    def text(letters):  # made-up words
+        return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 6))) for _ in range(40))
+
+    alphabets = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "ijklmnop"}
+    rows = [(text(alphabets[lang]), lang) for lang, n in (("aa", 3000), ("bb", 1500), ("cc", 3)) for _ in range(n)]
+    model = learn_languages(spark.createDataFrame(rows + 3000 * [rows[0]], "text string, lang string"), sample=200, rows=20_000)
+    assert model.languages == ["aa", "bb", "cc"]
+    for lang, letters in alphabets.items():
+        assert model.predict([text(letters) for _ in range(50)])[0] == [lang] * 50
+
+
 def test_pieces_agree_with_the_original_library_and_decode(spark, docs, data_root):
     data = pieces.model_bytes()
     texts = [r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect() if r.text]

@@ -17,7 +17,7 @@ from tubeledger.llm.words import SpanHashes, mix
 from tubeledger.sources.sinks import materialize
 from tubeledger.sources.tables import read_table
 
-SAMPLE_DOCUMENTS = 8000
+SAMPLE_DOCUMENTS = 8000  # of each language
 TABLE_ROWS = 400_000
 LONGEST = 5
 SLAB_CHARS = 1 << 19
@@ -59,7 +59,8 @@ def lexicon(strings: list[str], languages: np.ndarray, counts: np.ndarray, total
     hashes, row = np.unique(SpanHashes(mix(codes.astype(np.uint64)))(starts, ends), return_inverse=True)
     table = np.full((len(hashes), len(totals)), 0.5)
     np.add.at(table, (row, languages), counts)
-    return Lexicon(hashes, np.log(table / (totals + 1)).astype(np.float32))
+    # counting all strings for each language keeps one with little text from claiming what it has never seen
+    return Lexicon(hashes, np.log(table / (totals + 0.5 * len(hashes) + 1)).astype(np.float32))
 
 
 @dataclass
@@ -123,14 +124,16 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, rows: int = TABLE_ROWS) -> LanguageModel:
-    """Learn from the whole texts of about ``sample`` documents with ``text`` and non-null ``lang``.
+    """Learn from the whole texts of about ``sample`` documents of each language, or all if it has fewer.
 
-    The documents are picked by a hash of their text, so runs agree.  Spark counts words and n-grams;
-    the most frequent ``rows`` of each are kept, which bounds the model's size.
+    Documents need a ``text`` and a ``lang``; copies of a text count once.  They are picked by a hash of their
+    text, so runs agree.  Spark counts words and n-grams; the ``rows`` of each that are most frequent within
+    their language are kept, which bounds the model's size.
     """
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    part = min(1.0, sample / max(1, labelled.count()))
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("code"))
+    known = labelled.select("lang", "code").distinct().groupBy("lang").agg(F.count("*").alias("texts"))
+    picked = (labelled.join(F.broadcast(known), "lang").where(F.col("code") / F.lit(2.0 ** 64) + 0.5 <= sample / F.col("texts"))
+              .dropDuplicates(["lang", "code"]))
     words = materialize(picked.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("s"))
                         .groupBy("lang", "s").agg(F.count("*").alias("n")), "language_words")
     room = F.greatest(F.length("s") - F.col("size") + 1, F.lit(0))
@@ -148,10 +151,14 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, rows: i
         return lexicon(table["s"].to_pylist(), np.array([number[x] for x in table["lang"].to_pylist()], int),
                        table["n"].to_numpy().astype(float), total)
 
-    most = [F.desc("n"), F.col("s"), F.col("lang")]
-    kept = grams.orderBy(*most, "size").limit(rows).toArrow()
+    def most_frequent(table: DataFrame, *size: str) -> pa.Table:
+        total = table.groupBy("lang", *size).agg(F.sum("n").alias("total"))
+        return (table.join(F.broadcast(total), ["lang", *size]).orderBy(F.desc(F.col("n") / F.col("total")), "s", "lang", *size)
+                .limit(rows).select(*table.columns).toArrow())
+
+    kept = most_frequent(grams, "size")
     sizes = kept["size"].to_numpy()
-    return LanguageModel(languages, build(words.orderBy(*most).limit(rows).toArrow(), 0),
+    return LanguageModel(languages, build(most_frequent(words), 0),
                          {n: build(kept.filter(pa.array(sizes == n)), n) for n in range(1, LONGEST + 1)})
 
 
