@@ -9,14 +9,13 @@ the used fields are materialised.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tubeledger import schemas
 from tubeledger.functions import from_iso, parse_counter
-from tubeledger.sources.sinks import materialize, write_new_version
+from tubeledger.operators.page_chains import page_positions
+from tubeledger.sources.sinks import materialize
 
 REQUEST = ["endpoint", "request_key", "page_token"]
 CHANNELS = "channels.forHandle"
@@ -95,65 +94,6 @@ def kept_items(items: Column, cutoff_text: str = CUTOFF_TEXT) -> Column:
     return F.filter(items, lambda it: it["snippet"]["publishedAt"] >= F.lit(cutoff_text))
 
 
-def page_positions(pages: DataFrame, weight: str | None = None) -> DataFrame:
-    """Chain position of every page, following next-page tokens from each
-    playlist's first page (NULL token): ``playlist_id, page_token, page_no,
-    weight_before`` for the reachable pages only.  ``weight_before`` is the
-    sum of ``weight`` over the pages before it in the chain (0 without one).
-
-    Chains are ranked by pointer doubling: jump tables to the page 2^j steps
-    ahead are built by self-joins, then the first pages expand along them from
-    the highest level down.  That is 2 * log2(longest chain) joins over narrow
-    rows (two tokens and a count per page), whatever the playlist sizes, so no
-    playlist is ever gathered into one task.  A chain that loops is cut at its
-    first repeated page.  Each level is written to the shared folder before
-    the next reads it (twice), which keeps every plan a few joins deep however
-    many levels there are.
-    """
-    def hold(df: DataFrame) -> DataFrame:
-        return write_new_version(df, "page_chains")[1]
-
-    w = F.col(weight).cast("long") if weight else F.lit(0).cast("long")
-    nodes = pages.select("playlist_id", "page_token", "next_token", w.alias("__w"))
-    nodes = hold(nodes)  # read many times below: parse the pages once
-    longest = nodes.groupBy("playlist_id").count().agg(F.max("count")).first()[0] or 0
-    levels = max(1, math.ceil(math.log2(longest + 1)))
-
-    v, u = nodes.alias("v"), nodes.select("playlist_id", "page_token").alias("u")
-    succ = v.join(u, (F.col("v.playlist_id") == F.col("u.playlist_id"))
-                  & (F.col("u.page_token") == F.col("v.next_token")), "inner")
-    jumps = [succ.select(F.col("v.playlist_id").alias("playlist_id"),
-                         F.col("v.page_token").alias("src"),
-                         F.col("u.page_token").alias("dst"), F.col("v.__w").alias("w"))]
-    for _ in range(1, levels):
-        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
-        nxt = a.join(b, (F.col("a.playlist_id") == F.col("b.playlist_id"))
-                     & (F.col("b.src") == F.col("a.dst")), "inner").select(
-            F.col("a.playlist_id").alias("playlist_id"), F.col("a.src").alias("src"),
-            F.col("b.dst").alias("dst"), (F.col("a.w") + F.col("b.w")).alias("w"))
-        jumps.append(hold(nxt))
-
-    reached = nodes.where(F.col("page_token").isNull()).select(
-        "playlist_id", F.col("page_token").alias("tok"), F.lit(0).cast("long").alias("pos"),
-        F.lit(0).cast("long").alias("before"))
-    for j in reversed(range(levels)):
-        r, jt = reached.alias("r"), jumps[j].alias("j")
-        moved = r.join(jt, (F.col("r.playlist_id") == F.col("j.playlist_id"))
-                       & F.col("r.tok").eqNullSafe(F.col("j.src")), "inner").select(
-            F.col("r.playlist_id").alias("playlist_id"), F.col("j.dst").alias("tok"),
-            (F.col("r.pos") + (1 << j)).alias("pos"),
-            (F.col("r.before") + F.col("j.w")).alias("before"))
-        reached = reached.unionByName(moved)
-        if j:
-            reached = hold(reached)
-    first_visit = reached.groupBy("playlist_id", F.col("tok").alias("page_token")).agg(
-        F.min_by(F.struct("pos", "before"), "pos").alias("fv"))
-    positions = first_visit.select(
-        "playlist_id", "page_token", F.col("fv.pos").cast("int").alias("page_no"),
-        F.col("fv.before").alias("weight_before"))
-    return hold(positions)
-
-
 def order_pages(pages: DataFrame, weight: str | None = None) -> DataFrame:
     """``pages`` with ``page_no`` (NULL when unreachable from the first page)
     and, with ``weight``, ``weight_before``; see ``page_positions``."""
