@@ -115,7 +115,7 @@ def test_refresh_merges_found_creators_and_kept_videos(spark):
     posts = spark.createDataFrame([("v1", "UC1", "stored", datetime(2026, 2, 1), 1, 1, ["x"], None)],
                                   schemas.RAW_POSTS)
     new = extraction.run_extraction(_seed(spark, ["@a"]), _run_log(spark), creators, posts)
-    new_creators, new_posts = new["raw_creators"], new["raw_posts"]
+    new_creators, new_posts = new["raw_creators"][1], new["raw_posts"][1]
     assert [(r.handle, r.channel_id) for r in new_creators.collect()] == [("a", "UC1")]
     got = [(r.video_id, r.title, r.views, r.likes) for r in new_posts.collect()]
     assert got == [("v1", "stored", 5, 2)]

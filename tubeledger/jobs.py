@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tubeledger.plans import analytics, extraction, landing, marts, notebook, seed
+from tubeledger.plans import analytics, audits, catch_up, extraction, landing, marts, notebook, seed
 from tubeledger.streaming import landed, responses
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "mart_monthly_posts": marts.mart_monthly_posts_job,
     "mart_top_tags": marts.mart_top_tags_job,
     "mart_calendar_monthly_posts": marts.mart_calendar_monthly_posts_job,
+    "mart_creator_overview": marts.mart_creator_overview_job,
     "quality_report": marts.quality_report_job,
     "build_marts": marts.build_marts_job,
     # notebook feed reports
@@ -44,6 +45,7 @@ JOBS: dict[str, Job] = {
     "top_tags": notebook.top_tags_job,
     "feed_author_activity": notebook.feed_author_activity_job,
     "validate_post_feed": notebook.validate_post_feed_job,
+    "notebook_run": notebook.notebook_run_job,
     "raw_time_bounds": notebook.raw_time_bounds_job,
     "ingest_wiki_pages": notebook.ingest_wiki_pages_job,
     "ingest_post_feed": notebook.ingest_post_feed_job,
@@ -67,11 +69,13 @@ JOBS: dict[str, Job] = {
     # seed list and raw-table constraints
     "load_active_seed": seed.load_active_seed_job,
     "seed_insert_missing": seed.seed_insert_missing_job,
+    "load_seed_csv": seed.load_seed_csv_job,
     "seed_handle_collisions": seed.seed_handle_collisions_job,
     "check_raw_constraints": seed.check_raw_constraints_job,
     # landed records
     "upsert_posts": landing.upsert_posts_job,
     "replay_post_history": landing.replay_post_history_job,
+    "post_metric_history": landing.post_metric_history_job,
     "duplicate_landed_records": landing.duplicate_landed_records_job,
     "quarantine_landed_records": landing.quarantine_landed_records_job,
     "extraction_run_summary": landing.extraction_run_summary_job,
@@ -90,6 +94,12 @@ JOBS: dict[str, Job] = {
     "refresh_raw_creators": extraction.refresh_raw_creators_job,
     "refresh_raw_posts": extraction.refresh_raw_posts_job,
     "daily_run": extraction.daily_run_job,
+    "preview_refresh": extraction.preview_refresh_job,
+    "delisted_posts": extraction.delisted_posts_job,
+    "catch_up_runs": catch_up.catch_up_runs_job,
+    "creator_source_coverage": audits.creator_source_coverage_job,
+    "top_views_changes": audits.top_views_changes_job,
+    "load_freshness": audits.load_freshness_job,
     # streams
     "stream_upsert_posts": landed.stream_upsert_posts_job,
     "stream_monthly_posts": landed.stream_monthly_posts_job,

@@ -81,11 +81,12 @@ def parse_upload_playlists(responses: DataFrame) -> DataFrame:
 
 def playlist_pages(responses: DataFrame) -> DataFrame:
     """Effective playlist pages: ``playlist_id, page_token, response_id,
-    next_token, items``."""
+    next_token, items, readable`` (false when the body is not valid JSON)."""
     eff = effective_responses(responses, PLAYLIST_ITEMS)
     body = F.from_json(F.col("body"), schemas.PLAYLIST_BODY)
     return eff.select(F.col("request_key").alias("playlist_id"), "page_token", "response_id",
-                      body["nextPageToken"].alias("next_token"), body["items"].alias("items"))
+                      body["nextPageToken"].alias("next_token"), body["items"].alias("items"),
+                      F.try_parse_json("body").isNotNull().alias("readable"))
 
 
 def kept_items(items: Column, cutoff_text: str = CUTOFF_TEXT) -> Column:

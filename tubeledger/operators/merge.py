@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tubeledger.functions import from_iso
@@ -98,11 +98,25 @@ def merge_post_records(target: DataFrame, records: DataFrame, now: datetime | No
     return merge_post_aggregates(target, latest_post_records(records, order), now)
 
 
-def merge_post_aggregates(target: DataFrame, per_video: DataFrame,
-                          now: datetime | None = None) -> DataFrame:
+def _metrics(record: str) -> dict[str, Column]:
+    """``views, likes, tags`` as the merge stores them from a landed record struct: missing statistics
+    (NULL views) give 0, 0 and []; a NULL like count gives 0 and NULL tags give []."""
+    no_stats = F.col(f"{record}.views").isNull()
+    empty = F.array().cast("array<string>")
+    return {
+        "views": F.coalesce(F.col(f"{record}.views"), F.lit(0)).cast("long"),
+        "likes": F.when(no_stats, F.lit(0)).otherwise(F.coalesce(F.col(f"{record}.likes"), F.lit(0))).cast("long"),
+        "tags": F.when(no_stats, empty).otherwise(F.coalesce(F.col(f"{record}.tags"), empty))}
+
+
+def merge_post_aggregates(target: DataFrame, per_video: DataFrame, now: datetime | None = None,
+                          carry: tuple[str, ...] = ()) -> DataFrame:
     """Merge per-video first/last records (``latest_post_records``) into the
     posts table; see ``merge_post_records``.  A ``__loaded_at`` column in
-    ``per_video`` gives each video's load time, else ``now`` is used."""
+    ``per_video`` gives each video's load time, else ``now`` is used.
+
+    ``carry`` names columns to keep from before the merge, as ``old_<name>``; the result then also
+    says whether each post was ``stored`` before and has ``landed`` records."""
     loaded = F.col("__loaded_at") if "__loaded_at" in per_video.columns else load_time(now)
     per_video = per_video.select("video_id", "__first", "__last", loaded.alias("__loaded_at"),
                                  F.lit(True).alias("__r"))
@@ -110,20 +124,56 @@ def merge_post_aggregates(target: DataFrame, per_video: DataFrame,
                       "loaded_at", F.lit(True).alias("__t"))
     j = t.join(per_video, "video_id", "full_outer")
     stored, landed = F.col("__t").isNotNull(), F.col("__r").isNotNull()
-    no_stats = F.col("__last.views").isNull()
-    empty_tags = F.array().cast("array<string>")
 
     def keep(c: str) -> Column:
         return F.when(stored, F.col(c)).otherwise(F.col(f"__first.{c}")).alias(c)
 
-    def metric(c: str, value: Column) -> Column:
-        return F.when(landed, value).otherwise(F.col(c)).alias(c)
-
     return j.select(
         "video_id", keep("channel_id"), keep("title"), keep("published_at"),
-        metric("views", F.coalesce(F.col("__last.views"), F.lit(0)).cast("long")),
-        metric("likes", F.when(no_stats, F.lit(0)).otherwise(
-            F.coalesce(F.col("__last.likes"), F.lit(0))).cast("long")),
-        metric("tags", F.when(no_stats, empty_tags).otherwise(
-            F.coalesce(F.col("__last.tags"), empty_tags))),
-        F.when(landed, F.col("__loaded_at")).otherwise(F.col("loaded_at")).alias("loaded_at"))
+        *[F.when(landed, value).otherwise(F.col(c)).alias(c) for c, value in _metrics("__last").items()],
+        F.when(landed, F.col("__loaded_at")).otherwise(F.col("loaded_at")).alias("loaded_at"),
+        *([stored.alias("stored"), landed.alias("landed")] if carry else []),
+        *[F.col(c).alias(f"old_{c}") for c in carry])
+
+
+METRICS = ("views", "likes", "tags")
+
+
+def post_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Posts of ``new`` that ``old`` lacks, or holds with other metrics: ``video_id, channel_id, change,
+    old_views, new_views, old_likes, new_likes``.
+
+    ``change`` is ``inserted``, ``reset`` (views fell from above 0 to 0) or ``updated``.  Metrics compare
+    NULL-safely, and tags element by element in order; a new load time alone is no change.  ``new`` may
+    hold only the merged posts, which spares comparing the rest.
+    """
+    before = old.select("video_id", F.lit(True).alias("stored"), *[F.col(c).alias(f"old_{c}") for c in METRICS])
+    same = F.col("stored").isNotNull()
+    for c in METRICS:
+        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    change = (F.when(F.col("stored").isNull(), "inserted")
+              .when((F.col("old_views") > 0) & (F.col("views") == 0), "reset").otherwise("updated"))
+    return new.join(before, "video_id", "left").where(~same).select(
+        "video_id", "channel_id", change.alias("change"), "old_views", F.col("views").alias("new_views"),
+        "old_likes", F.col("likes").alias("new_likes"))
+
+
+def metric_history(posts: DataFrame, records: DataFrame) -> DataFrame:
+    """Every state of each post's metrics and the runs between which it held: ``video_id, valid_from,
+    valid_to, views, likes, tags``.
+
+    The first state is the stored one (``valid_from`` NULL), then each run's last record per video, as the
+    merge stores it.  Neighbouring states that are equal, NULL-safely, fold into one.  A post has at most one
+    state a run, however often it landed, since repeats are reduced before the states are put in order.
+    """
+    landed = records.groupBy("video_id", "run_date").agg(
+        F.max_by(F.struct(*METRICS), "seq").alias("r")).select(
+        "video_id", "run_date", *[value.alias(c) for c, value in _metrics("r").items()])
+    stored = posts.select("video_id", F.lit(None).cast("date").alias("run_date"), *METRICS)
+    runs = Window.partitionBy("video_id").orderBy(F.col("run_date").asc_nulls_first())
+    state = F.struct(*METRICS)
+    states = stored.unionByName(landed).select(
+        "*", F.lag(F.struct(state.alias("s"))).over(runs).alias("__before"))
+    changed = states.where(F.col("__before").isNull() | ~F.col("__before.s").eqNullSafe(state))
+    return changed.select("video_id", F.col("run_date").alias("valid_from"),
+                          F.lead("run_date").over(runs).alias("valid_to"), *METRICS)

@@ -16,10 +16,15 @@ LINK_PATTERN = r"youtube\.com/(@|user/|channel/|c/)(" + HANDLE_CHARS + ")"
 
 
 def page_html(body: Column | str) -> Column:
-    """HTML at ``parse.text["*"]`` of a page response; NULL for an error body,
-    malformed JSON or a missing text field."""
+    """HTML at ``parse.text["*"]`` of a page response; NULL for an error body (even one that also
+    holds text), malformed JSON or a missing text field."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, schemas.WIKI_BODY)["parse"]["text"]["*"]
+    return F.when(~is_error_body(body), F.from_json(body, schemas.WIKI_BODY)["parse"]["text"]["*"])
+
+
+def is_error_body(body: Column) -> Column:
+    """Whether a response body is a JSON object with an ``error`` key."""
+    return F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(False))
 
 
 def latest_ok_responses(responses: DataFrame) -> DataFrame:
@@ -77,8 +82,7 @@ def fetch_failures(pages: DataFrame, responses: DataFrame) -> DataFrame:
     body = F.col("body")
     kind = (F.when(F.col("status") != 200, "http_error")
             .when(page_html(body).isNotNull(), "ok")
-            .when(F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(False)),
-                  "error_body")
+            .when(is_error_body(body), "error_body")
             .otherwise("malformed"))
     latest = (responses.select("wiki_page", "fetched_at", kind.alias("kind"))
               .groupBy("wiki_page").agg(F.max_by("kind", "fetched_at").alias("kind")))

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tubeledger.functions import join_ids, strip_handle
 from tubeledger.operators import api
-from tubeledger.operators.merge import merge_post_records, upsert_creators
+from tubeledger.operators.merge import load_time, merge_post_records, post_changes, upsert_creators
 from tubeledger.operators.quality import DataQualityError
 from tubeledger.operators.staging import active_seed
+from tubeledger.plans.seed import require_raw_constraints, write_checked
 from tubeledger.session import configure, table_location
-from tubeledger.sources.sinks import materialize, run_concurrently, write_new_version
-from tubeledger.sources.tables import read_table
+from tubeledger.sources.sinks import materialize, write_new_version
+from tubeledger.sources.tables import read_table, table_path
+from tubeledger.sources.warehouse import current_tables, fingerprint, make_current
 
 
 def resolved_creators(seed: DataFrame, responses: DataFrame) -> DataFrame:
@@ -162,43 +164,12 @@ def refresh_raw_posts(seed: DataFrame, responses: DataFrame, posts: DataFrame,
     return merge_post_records(posts, records, now, ("playlist_id", "page_no", "item_pos"))
 
 
-def run_issues(seed: DataFrame, responses: DataFrame, new_tables: dict[str, DataFrame],
-               ordered: DataFrame | None = None, resolved: DataFrame | None = None) -> DataFrame:
-    """Everything that stops a run, as ``kind, detail`` rows: needed requests
-    without a successful latest response, channels held by two handles, and
-    broken declared rules of the new raw tables (``raw_creators``,
-    ``raw_posts``).  One job answers all of them."""
-    from tubeledger.operators.quality import constraint_violations
-    from tubeledger.plans.seed import RAW_TABLE_RULES
-    problems = request_problems(seed, responses, ordered, resolved).select(
-        F.lit("request").alias("kind"),
-        F.concat_ws(" ", "endpoint", "request_key", F.coalesce("page_token", F.lit("-")),
-                    "problem").alias("detail"))
-    issues = problems
-    if "raw_creators" in new_tables:
-        conflicts = channel_conflicts(new_tables["raw_creators"]).select(
-            F.lit("channel_conflict").alias("kind"),
-            F.concat("channel_id", F.lit(": "), F.array_join("handles", ", ")).alias("detail"))
-        issues = issues.unionByName(conflicts)
-    rules = [r for r in RAW_TABLE_RULES if r[0] in new_tables]
-    if rules:
-        broken = constraint_violations(new_tables, rules).where(F.col("violations") > 0).select(
-            F.lit("constraint").alias("kind"),
-            F.concat_ws(" ", "table_name", "column_name", "rule",
-                        F.col("violations").cast("string")).alias("detail"))
-        issues = issues.unionByName(broken)
-    return issues
-
-
-def validate_run(seed: DataFrame, responses: DataFrame, new_tables: dict[str, DataFrame],
-                 ordered: DataFrame | None = None, sample: int = 20,
-                 resolved: DataFrame | None = None) -> None:
-    """Stop the run (``DataQualityError``) on any ``run_issues``.
+def _stop_on(issues: DataFrame, sample: int = 20) -> None:
+    """Stop the run (``DataQualityError``) when there are ``kind, detail`` rows.
 
     Only a sample reaches the driver; when the run stops, the whole issue
     list is written to the shared folder and its path is in the message.
     """
-    issues = run_issues(seed, responses, new_tables, ordered, resolved)
     first = [tuple(r) for r in issues.limit(sample).collect()]
     if first:
         path, _ = write_new_version(issues, "run_issues")
@@ -206,25 +177,116 @@ def validate_run(seed: DataFrame, responses: DataFrame, new_tables: dict[str, Da
             f"extraction run stopped; all issues are in {path}; first {len(first)}: {first}", first)
 
 
-def run_extraction(seed: DataFrame, responses: DataFrame, creators: DataFrame, posts: DataFrame,
-                   now: datetime | None = None,
-                   tables: tuple[str, ...] = ("raw_creators", "raw_posts")
-                   ) -> dict[str, DataFrame]:
-    """The refreshed raw tables named in ``tables``, after validating the
-    run's responses and the new tables' declared constraints."""
-    now = now or datetime.now(timezone.utc)
+def validate_responses(seed: DataFrame, responses: DataFrame, ordered: DataFrame | None = None,
+                       resolved: DataFrame | None = None) -> None:
+    """Stop the run when a needed request has no successful, readable latest response."""
+    _stop_on(request_problems(seed, responses, ordered, resolved).select(
+        F.lit("request").alias("kind"),
+        F.concat_ws(" ", "endpoint", "request_key", F.coalesce("page_token", F.lit("-")),
+                    "problem").alias("detail")))
+
+
+def validate_creators(creators: DataFrame) -> None:
+    """Stop the run when the new creators table would give a channel to two handles."""
+    _stop_on(channel_conflicts(creators).select(
+        F.lit("channel_conflict").alias("kind"),
+        F.concat("channel_id", F.lit(": "), F.array_join("handles", ", ")).alias("detail")))
+
+
+def _refreshed(seed: DataFrame, responses: DataFrame, creators: DataFrame, posts: DataFrame,
+               now: datetime) -> dict[str, DataFrame]:
+    """Both refreshed raw tables, once the responses are known to be complete."""
     # one small row per active seed creator, read by every later step: the
     # lookups and channel details are parsed from the response log once
     resolved = materialize(resolved_creators(seed, responses), "resolved_creators")
     ordered = materialize(api.ordered_playlist_pages(responses), "ordered_pages")
-    new_creators = refresh_raw_creators(seed, responses, creators, now, resolved)
-    built = {"raw_creators": new_creators}
+    validate_responses(seed, responses, ordered, resolved)
+    return {"raw_creators": refresh_raw_creators(seed, responses, creators, now, resolved),
+            "raw_posts": refresh_raw_posts(seed, responses, posts, now, ordered, resolved)}
+
+
+def run_extraction(seed: DataFrame, responses: DataFrame, creators: DataFrame, posts: DataFrame,
+                   now: datetime | None = None,
+                   tables: tuple[str, ...] = ("raw_creators", "raw_posts")
+                   ) -> dict[str, tuple[str, DataFrame]]:
+    """The refreshed raw tables named in ``tables``, each as its new location and a scan of it.
+
+    The run's responses are validated before anything is written.  Each merge is then written once,
+    and the declared rules are checked on the written rows.  A channel claimed by two handles stops
+    every run, whichever table it writes.
+    """
+    new = _refreshed(seed, responses, creators, posts, now or datetime.now(timezone.utc))
+    written = write_checked_creators(new["raw_creators"])
     if "raw_posts" in tables:
-        built["raw_posts"] = refresh_raw_posts(seed, responses, posts, now, ordered, resolved)
-    # a channel claimed by two handles stops every run, whichever table it writes
-    checked = {k: v for k, v in built.items() if k in tables or k == "raw_creators"}
-    validate_run(seed, responses, checked, ordered, resolved=resolved)
-    return {k: v for k, v in built.items() if k in tables}
+        written |= write_checked({"raw_posts": new["raw_posts"]})
+    return {name: written[name] for name in tables}
+
+
+def write_checked_creators(creators: DataFrame) -> dict[str, tuple[str, DataFrame]]:
+    """Write the new creators table and check it, naming the handles of a channel held twice."""
+    path, written = write_new_version(creators, "raw", "raw_creators")
+    validate_creators(written)
+    require_raw_constraints({"raw_creators": written})
+    return {"raw_creators": (path, written)}
+
+
+def preview_refresh(seed: DataFrame, responses: DataFrame, creators: DataFrame, posts: DataFrame) -> DataFrame:
+    """Which stored posts a run over ``responses`` would insert, update or reset to 0 views; see
+    ``post_changes``.  Stops where the run would stop, and writes no raw table.
+
+    Only the run's own videos are compared; the checks of the whole table read its ids alone.
+    """
+    now = datetime.now(timezone.utc)
+    new = _refreshed(seed, responses, creators, posts, now)
+    validate_creators(new["raw_creators"])
+    require_raw_constraints(new)
+    landed = new["raw_posts"].where(F.col("loaded_at") == load_time(now))
+    return post_changes(posts, landed)
+
+
+def delisted_posts(responses: DataFrame, posts: DataFrame) -> DataFrame:
+    """Stored posts that their channel's uploads playlist no longer lists: ``video_id, channel_id, title,
+    published_at``.
+
+    Only playlists whose stored chain of pages reaches a readable last page count, since a page that is
+    missing would make all its videos look delisted.  Dates don't matter.
+    """
+    pages = api.playlist_pages(responses)
+    ordered = materialize(api.ordered_pages(materialize(pages, "playlist_pages")), "ordered_pages")
+    whole = ordered.where("page_no is not null and next_token is null and readable").select("playlist_id").distinct()
+    checked = api.parse_upload_playlists(responses).join(
+        whole, F.col("uploads_playlist") == whole["playlist_id"], "left_semi")
+    listed = api.parse_playlist_items(responses, ordered).join(
+        checked, F.col("playlist_id") == F.col("uploads_playlist")).select(
+        F.col("uploads_playlist").alias("__playlist"), F.col("video_id").alias("__video")).distinct()
+    stored = posts.join(checked, "channel_id")
+    return stored.join(listed, (F.col("uploads_playlist") == F.col("__playlist"))
+                       & (F.col("video_id") == F.col("__video")), "left_anti").select(
+        "video_id", "channel_id", "title", "published_at")
+
+
+def warehouse_of(spark: SparkSession, base_dir: str) -> str:
+    """The warehouse whose raw tables began as those in ``base_dir``.  When those tables are replaced, a new
+    one begins from them."""
+    name = fingerprint(spark, table_path(base_dir, "raw_creators"), table_path(base_dir, "raw_posts"))
+    return table_location(spark, "warehouse", name)
+
+
+def daily_run(spark: SparkSession, warehouse: str, seed: DataFrame, responses: DataFrame,
+              first_creators: DataFrame, first_posts: DataFrame, mart_dir: str) -> DataFrame:
+    """Extract into the warehouse's raw tables, then build and check the marts over them.
+
+    The run merges into what the last one left; the first one starts from ``first_creators`` and
+    ``first_posts``.  Both new tables become current together, after all checks, so a run that stops
+    leaves both old ones in use and the marts as they were.
+    """
+    from tubeledger.plans.marts import build_marts
+    current = current_tables(spark, warehouse)
+    new = run_extraction(seed, responses, current.get("raw_creators", first_creators),
+                         current.get("raw_posts", first_posts))
+    make_current(spark, warehouse, {name: path for name, (path, _) in new.items()})
+    summary, _ = build_marts(new["raw_creators"][1], new["raw_posts"][1], mart_dir)
+    return summary
 
 
 # --------------------------------------------------------------------- jobs
@@ -277,30 +339,23 @@ def _run_tables(spark: SparkSession, base_dir: str):
 
 def refresh_raw_creators_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the run, then write and return the new creators table."""
-    seed, responses, creators, posts = _run_tables(spark, base_dir)
-    new = run_extraction(seed, responses, creators, posts, tables=("raw_creators",))
-    return write_new_version(new["raw_creators"], "raw", "creators")[1]
+    return run_extraction(*_run_tables(spark, base_dir), tables=("raw_creators",))["raw_creators"][1]
 
 
 def refresh_raw_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the run, then write and return the new posts table."""
-    seed, responses, creators, posts = _run_tables(spark, base_dir)
-    new = run_extraction(seed, responses, creators, posts, tables=("raw_posts",))
-    return write_new_version(new["raw_posts"], "raw", "posts")[1]
+    return run_extraction(*_run_tables(spark, base_dir), tables=("raw_posts",))["raw_posts"][1]
 
 
-def daily_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Extract into new raw tables, then build and check the marts over them.
+def preview_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return preview_refresh(*_run_tables(spark, base_dir))
 
-    Both tables are computed in full before either is published, so a record
-    that stops one leaves no new version of the other."""
-    from tubeledger.plans.marts import build_marts
-    seed, responses, creators, posts = _run_tables(spark, base_dir)
-    new = run_extraction(seed, responses, creators, posts)
-    ready = run_concurrently({name: lambda name=name: materialize(new[name], f"pending_{name}") for name in new})
-    written = run_concurrently({
-        "raw_creators": lambda: write_new_version(ready["raw_creators"], "raw", "creators")[1],
-        "raw_posts": lambda: write_new_version(ready["raw_posts"], "raw", "posts")[1]})
-    creators_written, posts_written = written["raw_creators"], written["raw_posts"]
-    summary, _ = build_marts(creators_written, posts_written, table_location(spark, "mart"))
-    return summary
+
+def delisted_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delisted_posts(_responses(spark, base_dir), read_table(spark, base_dir, "raw_posts"))
+
+
+def daily_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scheduled job.  Called again, it merges into the tables that its last run left."""
+    return daily_run(spark, warehouse_of(spark, base_dir), *_run_tables(spark, base_dir),
+                     table_location(spark, "mart"))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tubeledger.functions import from_iso
-from tubeledger.operators.merge import merge_post_records
-from tubeledger.session import configure
-from tubeledger.sources.sinks import write_new_version
+from tubeledger.operators.merge import merge_post_records, metric_history
+from tubeledger.plans.seed import write_checked
+from tubeledger.session import configure, table_location
+from tubeledger.sources.sinks import overwrite_table
 from tubeledger.sources.tables import read_table
 
 DEFAULT_RUN_DATE = date(2026, 6, 30)
@@ -148,22 +149,21 @@ def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 def upsert_posts_job(spark: SparkSession, base_dir: str,
                      run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Merge one run into the posts table, write the new table to a new
-    location and return it."""
-    from tubeledger.plans.seed import require_raw_constraints
+    location, check the written rows and return them."""
     posts, records = _tables(spark, base_dir)
-    merged = upsert_posts(posts, records, run_date)
-    require_raw_constraints({"raw_posts": merged})
-    _, written = write_new_version(merged, "raw", "posts")
-    return written
+    return write_checked({"raw_posts": upsert_posts(posts, records, run_date)})["raw_posts"][1]
 
 
 def replay_post_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tubeledger.plans.seed import require_raw_constraints
     posts, records = _tables(spark, base_dir)
-    merged = replay_post_history(posts, records)
-    require_raw_constraints({"raw_posts": merged})
-    _, written = write_new_version(merged, "raw", "posts")
-    return written
+    return write_checked({"raw_posts": replay_post_history(posts, records)})["raw_posts"][1]
+
+
+def post_metric_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the history table and return its rows."""
+    posts, records = _tables(spark, base_dir)
+    return overwrite_table(metric_history(posts, mergeable_records(records)),
+                           table_location(spark, "history", "post_metrics"))
 
 
 def duplicate_landed_records_job(spark: SparkSession, base_dir: str) -> DataFrame:

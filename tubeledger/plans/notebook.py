@@ -22,7 +22,7 @@ from tubeledger.operators.ranking import top_k
 from tubeledger.operators.staging import feed_posts, resolved_users
 from tubeledger.operators.wiki import fetch_failures, link_inventory, resolve_wiki_handles
 from tubeledger.session import configure, table_location
-from tubeledger.sources.sinks import materialize, overwrite_table
+from tubeledger.sources.sinks import materialize, overwrite_table, run_concurrently
 from tubeledger.sources.tables import read_table, table_path
 
 
@@ -279,6 +279,55 @@ def ingest_post_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
                             table_location(spark, "lake", "posts_creator"))
 
 
+LAKE_TABLES = ("creators_scrape_wiki", "posts_creator", "users_yt")
+
+
+def open_lake(spark: SparkSession, lake: str | None = None) -> None:
+    """Name the stored notebook tables ``lake.<table>`` in this session's catalog.
+
+    The files lie at fixed places under ``lake`` (the shared folder's by default), so every session that
+    calls this reads the tables by name, whichever session wrote them.
+    """
+    root = lake or table_location(spark, "lake")
+    spark.sql("CREATE DATABASE IF NOT EXISTS lake")
+    for name in LAKE_TABLES:
+        if not spark.catalog.tableExists(f"lake.{name}"):
+            spark.catalog.createTable(f"lake.{name}", path=f"{root}/{name}", source="parquet")
+
+
+def notebook_run(spark: SparkSession, pages: DataFrame, responses: DataFrame, feed: DataFrame,
+                 lake: str | None = None) -> DataFrame:
+    """Replace the page, post and user tables of the lake, then run the seven reports from them.
+
+    Returns ``name, row_count`` for the three tables and the seven reports.  The users are resolved from the
+    written pages, and every report reads the written tables by name.
+    """
+    root = lake or table_location(spark, "lake")
+    spark.sql("CREATE DATABASE IF NOT EXISTS lake")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").option("path", f"{root}/{name}").saveAsTable(f"lake.{name}")
+        return spark.table(f"lake.{name}")
+
+    written_pages = save(pages, "creators_scrape_wiki")
+    posts = save(feed_posts(feed), "posts_creator")
+    users = save(resolve_wiki_handles(written_pages, responses), "users_yt")
+    results = {
+        "ingest_wiki_pages": written_pages, "ingest_post_feed": posts, "resolve_wiki_handles": users,
+        "recent_top_likes": recent_top_likes(posts, users), "recent_top_views": recent_top_views(posts, users),
+        "unknown_authors": unknown_authors(posts, users), "posts_per_month": posts_per_month(posts, users),
+        "posts_per_calendar_month": posts_per_calendar_month(posts, users),
+        "posts_per_month_wide": posts_per_month_wide(posts, users), "top_tags": top_tags(posts, users)}
+    counts = run_concurrently({name: df.count for name, df in results.items()})
+    return spark.createDataFrame(sorted(counts.items()), "name string, row_count long")
+
+
+def notebook_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return notebook_run(spark, *[read_table(spark, base_dir, name)
+                                 for name in ("wiki_pages", "wiki_responses", "post_feed")])
+
+
 def validate_post_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine rejected feed lines and load only the accepted ones.
     Returns the quarantined lines with their reason."""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tubeledger.functions import strip_handle
 from tubeledger.operators.merge import insert_missing
 from tubeledger.operators.quality import constraint_violations, require_clean
+from tubeledger.operators.seed_files import read_submitted_lines
 from tubeledger.operators.staging import active_seed
 from tubeledger.session import configure, table_location
-from tubeledger.sources.sinks import overwrite_table
+from tubeledger.sources.sinks import materialize, overwrite_table, run_concurrently, write_new_version
 from tubeledger.sources.tables import read_table
 
 # Declared rules of the raw tables: NOT NULL, UNIQUE and VARCHAR lengths.
@@ -45,6 +46,18 @@ def seed_insert_missing(seed: DataFrame, requests: DataFrame, now: datetime | No
                           "line_no", now)
 
 
+def load_seed_files(seed: DataFrame, lines: DataFrame, now: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """(the new seed, the rejected lines) after loading submitted comma-separated files.
+
+    The new seed is every seed row unchanged plus, for each accepted handle that it lacks (exact match), its
+    first accepted line, active and stamped with the load time.  The parsed lines are written once, for
+    both results."""
+    read = materialize(read_submitted_lines(lines), "submitted_lines")
+    accepted = read.where(F.col("reason").isNull()).select("line_no", "handle", "name")
+    return (insert_missing(seed, accepted, "handle", "line_no", now),
+            read.where(F.col("reason").isNotNull()).select("line_no", "file_name", "line", "reason"))
+
+
 def seed_handle_collisions(seed: DataFrame) -> DataFrame:
     """Stripped handles (leading ``@`` removed) reached by two or more seed
     rows, with the original handles sorted by code point."""
@@ -68,6 +81,17 @@ def require_raw_constraints(tables: dict[str, DataFrame]) -> None:
     require_clean(constraint_violations(tables, rules), "violations", "raw table constraints")
 
 
+def write_checked(tables: dict[str, DataFrame]) -> dict[str, tuple[str, DataFrame]]:
+    """Write each raw table to a new location, then check the declared rules on the written rows.
+
+    Every table is computed once.  A broken rule stops the load (``DataQualityError``); nothing refers to
+    the new locations yet, so the tables in use stay as they are."""
+    written = run_concurrently({name: lambda name=name, df=df: write_new_version(df, "raw", name)
+                                for name, df in tables.items()})
+    require_raw_constraints({name: df for name, (_, df) in written.items()})
+    return written
+
+
 # --------------------------------------------------------------------- jobs
 
 
@@ -86,6 +110,16 @@ def seed_insert_missing_job(spark: SparkSession, base_dir: str,
     return overwrite_table(new_seed, seed_path or table_location(spark, "raw", "creator_seed"))
 
 
+def load_seed_csv_job(spark: SparkSession, base_dir: str, seed_path: str | None = None,
+                      quarantine_path: str | None = None) -> DataFrame:
+    """Set rejected lines aside, then write and return the new seed."""
+    configure(spark)
+    new_seed, rejected = load_seed_files(read_table(spark, base_dir, "creator_seed"),
+                                         read_table(spark, base_dir, "seed_files"))
+    overwrite_table(rejected, quarantine_path or table_location(spark, "raw", "seed_files_quarantine"))
+    return overwrite_table(new_seed, seed_path or table_location(spark, "raw", "creator_seed"))
+
+
 def seed_handle_collisions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return seed_handle_collisions(read_table(spark, base_dir, "creator_seed"))

@@ -67,7 +67,10 @@ POSTS_CREATOR = StructType([
 
 USERS = StructType([StructField("user_id", _S), StructField("wiki_page", _S)])
 
-SEED_CSV = StructType([StructField("handle", _S), StructField("name", _S)])
+# Submitted creator lists: one row per line of comma-separated text.
+SEED_FILES = StructType([
+    StructField("line_no", LongType()), StructField("file_name", _S), StructField("line", _S),
+])
 
 TABLES = {
     "creator_seed": CREATOR_SEED,
@@ -79,6 +82,7 @@ TABLES = {
     "wiki_pages": WIKI_PAGES,
     "wiki_responses": WIKI_RESPONSES,
     "post_feed": POST_FEED,
+    "seed_files": SEED_FILES,
 }
 
 # --- JSON bodies, read with narrow schemas so only the used fields are parsed ---

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
 from tubeledger.session import new_location, run_location
 
+T = TypeVar("T")
+
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
                     name: str | None = None) -> DataFrame:
@@ -70,7 +73,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], workers: int = 4) -> dict[str, DataFrame]:
+def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = 4) -> dict[str, T]:
     """Run independent write steps as concurrent Spark jobs and return their
     results by name.  Spark schedules jobs from several threads side by side,
     so small writes share the cluster instead of queueing."""
