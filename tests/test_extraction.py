@@ -210,3 +210,9 @@ def test_wiki_pages_fetch_and_resolve(spark):
     assert fetched.count() == 4
     got = sorted((r.wiki_page or "", r.user_id or "") for r in resolve_wiki_handles(pages, fetched).collect())
     assert got == [("", ""), ("", ""), ("Ana", "ana"), ("Ana", "ana"), ("Busy", "busy"), ("Missing", "")]
+
+
+def test_encyclopedia_requests_say_who_asks():
+    request = fetch.WikiHttpTransport("https://wiki.invalid/api", "tubeledger/1.0 (mail@example.org)").request("A b")
+    assert request.get_header("User-agent") == "tubeledger/1.0 (mail@example.org)"
+    assert request.full_url.endswith("page=A+b&format=json&prop=text")

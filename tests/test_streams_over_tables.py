@@ -5,6 +5,7 @@ import json
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,10 +39,22 @@ def test_a_stream_called_again_reads_only_new_files(spark, sf001, tmp_path):
     updates.where("seq % 2 = 1").write.mode("append").parquet(str(folder))
     assert rows(JOBS["stream_monthly_posts"](spark, str(tmp_path)).collect()) == rows(
         JOBS["stream_monthly_posts"](spark, sf001).collect())
-    log, _ = run_dirs(spark, "monthly_posts", str(tmp_path))
+    log, _ = run_dirs(spark, "monthly_posts", str(tmp_path), "post_updates")
     assert sum(name.startswith("batch_id=") for name in os.listdir(log.removeprefix("file:"))) == 2
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_rewritten_one_file_table_is_read_anew(spark, sf001, tmp_path, name):
+    for table in ("raw_posts", "post_updates", "api_responses"):
+        pq.write_table(pq.read_table(f"{sf001}/{table}.parquet").slice(0, 700), tmp_path / f"{table}.parquet")
+    JOBS[name](spark, str(tmp_path)).count()
+    for table in ("post_updates", "api_responses"):
+        shutil.copy(f"{sf001}/{table}.parquet", tmp_path)
+    shutil.copy(f"{sf001}/raw_posts.parquet", tmp_path)
+    want = JOBS[name](spark, sf001).drop("loaded_at")
+    assert rows(JOBS[name](spark, str(tmp_path)).drop("loaded_at").collect()) == rows(want.collect())
+
+
 def test_a_playlist_whose_tokens_repeat_raises(spark):
     class Looping:
         def get(self, endpoint, key, token):

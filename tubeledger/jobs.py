@@ -94,6 +94,7 @@ JOBS: dict[str, Job] = {
     "refresh_raw_creators": extraction.refresh_raw_creators_job,
     "refresh_raw_posts": extraction.refresh_raw_posts_job,
     "daily_run": extraction.daily_run_job,
+    "fetch_api_responses": extraction.run_responses_job,
     "preview_refresh": extraction.preview_refresh_job,
     "delisted_posts": extraction.delisted_posts_job,
     "catch_up_runs": catch_up.catch_up_runs_job,

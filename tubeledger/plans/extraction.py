@@ -110,6 +110,16 @@ def request_problems(seed: DataFrame, responses: DataFrame,
         F.col("problem").isNotNull())
 
 
+def run_responses(seed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every stored attempt of the requests that a run over ``seed`` needs, each attempt once.
+
+    This answers a run's requests from an earlier run's log instead of the API.  Requests meet their
+    attempts in a join, so bodies are only read for what is needed."""
+    needed = needed_requests(seed, responses).select(*[F.col(c).alias(f"__{c}") for c in api.REQUEST])
+    same = [responses[c].eqNullSafe(needed[f"__{c}"]) for c in api.REQUEST]
+    return responses.join(needed, same, "left_semi")
+
+
 def creators_batch(seed: DataFrame, responses: DataFrame,
                    resolved: DataFrame | None = None) -> DataFrame:
     """``handle, channel_id, title`` for each found creator (one row per
@@ -347,6 +357,12 @@ def refresh_raw_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_extraction(*_run_tables(spark, base_dir), tables=("raw_posts",))["raw_posts"][1]
 
 
+def run_responses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the answers to all requests of a run and return them."""
+    responses = _responses(spark, base_dir)
+    return write_new_version(run_responses(read_table(spark, base_dir, "creator_seed"), responses), "fetch", "responses")[1]
+
+
 def preview_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return preview_refresh(*_run_tables(spark, base_dir))
 

@@ -10,9 +10,7 @@ failed ones included, is kept in the log.
 
 A transport is any callable ``(endpoint, request_key, page_token) ->
 (status, body)``.  ``transport_factory`` is called once per task, so
-connections are opened where they are used.  A transport may also offer
-``prefetch(requests)``: it is handed each batch of requests before they are
-made, for transports that answer many requests at once.
+connections are opened where they are used.
 """
 
 from __future__ import annotations
@@ -108,11 +106,7 @@ def fetch_responses(requests: DataFrame, transport_factory: TransportFactory,
     request."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
-        prefetch = getattr(transport, "prefetch", None)
         for pdf in batches:
-            if callable(prefetch):
-                prefetch([(r.endpoint, r.request_key, r.page_token if isinstance(r.page_token, str)
-                           else None) for r in pdf.itertuples(index=False)])
             rows = []
             for r in pdf.itertuples(index=False):
                 token = r.page_token if isinstance(r.page_token, str) else None
@@ -133,10 +127,7 @@ def fetch_pages(playlists: DataFrame, transport_factory: TransportFactory,
     would never end; it raises an error."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
-        prefetch = getattr(transport, "prefetch", None)
         for pdf in batches:
-            if callable(prefetch):
-                prefetch([(api.PLAYLIST_ITEMS, p, None) for p in pdf["playlist_id"]])
             for playlist in pdf["playlist_id"]:
                 token, seen = None, set()
                 while True:
@@ -210,17 +201,23 @@ WIKI_PARSE = "parse"
 
 class WikiHttpTransport:
     """HTTPS GET transport for an encyclopedia's page-parse API: the page's
-    rendered HTML is returned under ``parse.text["*"]``."""
+    rendered HTML is returned under ``parse.text["*"]``.  Such APIs ask callers to say who they are,
+    so ``user_agent`` goes out with every request."""
 
-    def __init__(self, api_url: str, timeout: float = 10.0):
+    def __init__(self, api_url: str, user_agent: str, timeout: float = 10.0):
         self.api_url = api_url
+        self.user_agent = user_agent
         self.timeout = timeout
 
-    def __call__(self, endpoint: str, page: str, page_token: str | None) -> tuple[int, str]:
+    def request(self, page: str) -> urllib.request.Request:
+        """The request for one page."""
         query = urllib.parse.urlencode({"action": "parse", "page": page, "format": "json",
                                         "prop": "text"})
+        return urllib.request.Request(f"{self.api_url}?{query}", headers={"User-Agent": self.user_agent})
+
+    def __call__(self, endpoint: str, page: str, page_token: str | None) -> tuple[int, str]:
         try:
-            with urllib.request.urlopen(f"{self.api_url}?{query}", timeout=self.timeout) as resp:
+            with urllib.request.urlopen(self.request(page), timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")

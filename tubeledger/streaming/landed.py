@@ -21,6 +21,7 @@ from tubeledger.operators.merge import latest_post_records, load_time, merge_pos
 from tubeledger.session import configure, table_location
 from tubeledger.sources.sinks import overwrite_table
 from tubeledger.sources.tables import read_table, table_path
+from tubeledger.sources.warehouse import files_under, fingerprint
 from tubeledger.streaming.state import ChangeLog, run_to_completion
 
 
@@ -44,8 +45,7 @@ def read_landed_stream(spark: SparkSession, directory: str, file_pattern: str |
 
 def stream_upsert_posts(spark: SparkSession, posts: DataFrame, landed_dir: str, log_root: str,
                         checkpoint: str, file_pattern: str | None = None,
-                        files_per_batch: int | None = None,
-                        compact_after: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Merge landed records into the posts table as they arrive.
 
     Quarantined records (bad dates, before the cutoff, negative metrics) are
@@ -59,22 +59,20 @@ def stream_upsert_posts(spark: SparkSession, posts: DataFrame, landed_dir: str,
     updates = latest_post_records(records)
     log = ChangeLog(spark, log_root, ["video_id"])
     current = run_to_completion(updates, log, checkpoint, "upsert_posts",
-                                stamp=lambda rows: rows.withColumn("__loaded_at", load_time()),
-                                compact_after=compact_after)
+                                stamp=lambda rows: rows.withColumn("__loaded_at", load_time()))
     return posts if current is None else merge_post_aggregates(posts, current)
 
 
 def stream_monthly_posts(spark: SparkSession, landed_dir: str, log_root: str, checkpoint: str,
                          file_pattern: str | None = None,
-                         files_per_batch: int | None = None,
-                         compact_after: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Distinct landed videos per channel and publishing month of the video's
     first record."""
     stream = read_landed_stream(spark, landed_dir, file_pattern, files_per_batch)
     updates = stream.groupBy("video_id").agg(
         F.min_by(F.struct("channel_id", "published_at"), _key()).alias("first"))
     current = run_to_completion(updates, ChangeLog(spark, log_root, ["video_id"]), checkpoint,
-                                "monthly_posts", compact_after=compact_after)
+                                "monthly_posts")
     if current is None:
         return spark.createDataFrame([], "channel_id string, year_month string, videos bigint")
     return (current.groupBy(F.col("first.channel_id").alias("channel_id"),
@@ -84,15 +82,14 @@ def stream_monthly_posts(spark: SparkSession, landed_dir: str, log_root: str, ch
 
 def stream_tag_counts(spark: SparkSession, landed_dir: str, log_root: str, checkpoint: str,
                       file_pattern: str | None = None,
-                      files_per_batch: int | None = None,
-                      compact_after: int | None = None) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Normalised tag occurrences per channel over each video's latest
     landed record; a later record replaces the video's earlier tags."""
     stream = read_landed_stream(spark, landed_dir, file_pattern, files_per_batch)
     updates = stream.groupBy("video_id").agg(
         F.max_by(F.struct("channel_id", "tags"), _key()).alias("last"))
     current = run_to_completion(updates, ChangeLog(spark, log_root, ["video_id"]), checkpoint,
-                                "tag_counts", compact_after=compact_after)
+                                "tag_counts")
     if current is None:
         return spark.createDataFrame([], "channel_id string, tag string, total bigint")
     return tag_counts(current.select("last.channel_id", "last.tags"), ["channel_id"], "total")
@@ -101,9 +98,17 @@ def stream_tag_counts(spark: SparkSession, landed_dir: str, log_root: str, check
 # --------------------------------------------------------------------- jobs
 
 
-def source_name(base_dir: str) -> str:
-    """A folder name for a source, the same in every session."""
-    return hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+def source_name(spark: SparkSession, base_dir: str, table: str) -> str:
+    """A folder name for a stream's source, the same in every session.
+
+    A folder of part files keeps its name as files are added, so a stream goes on from there.  A table that is
+    one file can only be rewritten, which a stream wouldn't notice; its name changes with the file, and
+    the stream starts over.
+    """
+    path = table_path(base_dir, table)
+    files = files_under(spark, path)
+    one_file = not files.where(F.element_at(F.split("path", "/"), -1) == path.split("/")[-1]).isEmpty()
+    return fingerprint(spark, path) if one_file else hashlib.sha256(path.encode()).hexdigest()[:16]
 
 
 def table_files(base_dir: str, name: str) -> str:
@@ -115,28 +120,27 @@ def table_files(base_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def run_dirs(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:
-    """Where a stream over one source keeps its changes and progress; a later call goes on from there."""
-    source = source_name(base_dir)
-    return (table_location(spark, "streams", name, source, "changes"),
-            table_location(spark, "streams", name, source, "checkpoint"))
+def run_dirs(spark: SparkSession, name: str, base_dir: str, table: str) -> tuple[str, str]:
+    """Where a stream over one table keeps its changes and progress; a later call goes on from there."""
+    root = table_location(spark, "streams", name, source_name(spark, base_dir, table))
+    return f"{root}/changes", f"{root}/checkpoint"
 
 
 def stream_upsert_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    log, ckpt = run_dirs(spark, "upsert_posts", base_dir)
+    log, ckpt = run_dirs(spark, "upsert_posts", base_dir, "post_updates")
     merged = stream_upsert_posts(spark, read_table(spark, base_dir, "raw_posts"),
                                  table_files(base_dir, "post_updates"), log, ckpt)
-    return overwrite_table(merged, table_location(spark, "streams", "upsert_posts", source_name(base_dir), "raw_posts"))
+    return overwrite_table(merged, f"{log}_merged")
 
 
 def stream_monthly_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    log, ckpt = run_dirs(spark, "monthly_posts", base_dir)
+    log, ckpt = run_dirs(spark, "monthly_posts", base_dir, "post_updates")
     return stream_monthly_posts(spark, table_files(base_dir, "post_updates"), log, ckpt)
 
 
 def stream_tag_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    log, ckpt = run_dirs(spark, "tag_counts", base_dir)
+    log, ckpt = run_dirs(spark, "tag_counts", base_dir, "post_updates")
     return stream_tag_counts(spark, table_files(base_dir, "post_updates"), log, ckpt)

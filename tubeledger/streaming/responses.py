@@ -33,8 +33,7 @@ def read_response_stream(spark: SparkSession, directory: str, file_pattern: str
 
 def stream_parse_playlist_items(spark: SparkSession, responses_dir: str, log_root: str,
                                 checkpoint: str, file_pattern: str | None = None,
-                                files_per_batch: int | None = None,
-                                compact_after: int | None = None) -> DataFrame:
+                                files_per_batch: int | None = None) -> DataFrame:
     """Items of the effective, reachable playlist pages seen so far."""
     stream = read_response_stream(spark, responses_dir, file_pattern, files_per_batch)
     pages = stream.where((F.col("endpoint") == api.PLAYLIST_ITEMS) & (F.col("status") == 200))
@@ -43,7 +42,7 @@ def stream_parse_playlist_items(spark: SparkSession, responses_dir: str, log_roo
     updates = pages.groupBy(*api.REQUEST).agg(
         F.max_by(page, F.struct("fetched_at", "response_id")).alias("r"))
     current = run_to_completion(updates, ChangeLog(spark, log_root, api.REQUEST), checkpoint,
-                                "playlist_items", compact_after=compact_after)
+                                "playlist_items")
     if current is None:
         return api.parse_playlist_items(spark.createDataFrame([], schemas.API_RESPONSES))
     parsed = current.select(F.col("request_key").alias("playlist_id"), "page_token", "r.*")
@@ -53,4 +52,4 @@ def stream_parse_playlist_items(spark: SparkSession, responses_dir: str, log_roo
 def stream_parse_playlist_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return stream_parse_playlist_items(spark, table_files(base_dir, "api_responses"),
-                                       *run_dirs(spark, "playlist_pages", base_dir))
+                                       *run_dirs(spark, "playlist_pages", base_dir, "api_responses"))

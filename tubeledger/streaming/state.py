@@ -21,7 +21,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tubeledger.sources.warehouse import files_under
 
 
 class ChangeLog:
@@ -38,77 +39,26 @@ class ChangeLog:
         out.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
-
-    def _snapshots(self) -> str:
-        return f"{self.root}_snapshots"
-
-    def latest_snapshot(self, until: int | None = None) -> int | None:
-        """Batch id covered by the newest snapshot (at or before ``until``)."""
-        try:
-            snaps = self.spark.read.parquet(self._snapshots())
-        except AnalysisException:
-            return None
-        if until is not None:
-            snaps = snaps.where(F.col("upto") <= until)
-        return snaps.agg(F.max("upto")).first()[0]
-
-    def _state(self, until: int | None = None) -> DataFrame | None:
-        """The latest row of every key as of batch ``until`` (all batches by
-        default): the newest snapshot plus the logged batches after it."""
-        snap_upto = self.latest_snapshot(until)
-        parts = []
-        if snap_upto is not None:
-            parts.append(self.spark.read.parquet(f"{self._snapshots()}/upto={snap_upto}")
-                         .withColumn("batch_id", F.lit(snap_upto)))
-        log = self.read()
-        if log is not None:
-            if snap_upto is not None:
-                log = log.where(F.col("batch_id") > snap_upto)
-            if until is not None:
-                log = log.where(F.col("batch_id") <= until)
-            parts.append(log)
-        if not parts:
-            return None
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p.select(*rows.columns))
-        cols = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*cols), "batch_id").alias("v"))
-        return latest.select(*self.keys, "v.*")
+        """Every logged row with its ``batch_id``, or None before the first batch."""
+        return None if files_under(self.spark, self.root).isEmpty() else self.spark.read.parquet(self.root)
 
     def current(self) -> DataFrame | None:
-        """The latest row of every key (by batch id), without ``batch_id``.
-        Reads start from the newest snapshot and only the batches after it."""
-        return self._state()
-
-    def compact(self) -> int | None:
-        """Write the current rows as a snapshot so later reads skip the
-        batches before it; returns the batch id it covers.  Batches logged
-        while compacting come after it and are still read.  Nothing already
-        written is removed."""
-        log = self.read()
-        upto = log.agg(F.max("batch_id")).first()[0] if log is not None else None
-        if upto is None:
+        """The latest row of every key (by batch id), without ``batch_id``."""
+        rows = self.read()
+        if rows is None:
             return None
-        self._state(upto).write.mode("overwrite").parquet(f"{self._snapshots()}/upto={upto}")
-        return upto
+        values = F.struct(*[c for c in rows.columns if c not in self.keys and c != "batch_id"])
+        return rows.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("v")).select(*self.keys, "v.*")
 
 
 def run_to_completion(updates: DataFrame, log: ChangeLog, checkpoint: str,
                       name: str | None = None,
-                      stamp: Callable[[DataFrame], DataFrame] | None = None,
-                      compact_after: int | None = None) -> DataFrame | None:
+                      stamp: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Run a streaming aggregation in update mode over everything available
     now, logging each batch's updated keys; returns the current rows.
 
     Re-running with the same ``checkpoint`` resumes where the last run
-    stopped; with no new input nothing is added.  With ``compact_after``,
-    the log is compacted once that many batches follow its last snapshot.
+    stopped; with no new input nothing is added.
     """
     writer = (updates.writeStream.outputMode("update")
               .foreachBatch(lambda rows, batch_id: log.write_batch(rows, batch_id, stamp))
@@ -119,10 +69,4 @@ def run_to_completion(updates: DataFrame, log: ChangeLog, checkpoint: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if compact_after:
-        batches = log.read()
-        last = batches.agg(F.max("batch_id")).first()[0] if batches is not None else None
-        snap = log.latest_snapshot()
-        if last is not None and last - (-1 if snap is None else snap) >= compact_after:
-            log.compact()
     return log.current()
