@@ -9,9 +9,10 @@ from datetime import datetime
 import duckdb
 
 from tubeledger import schemas
+from tubeledger.jobs import main
 from tubeledger.plans.notebook import ingest_post_feed, ingest_wiki_pages
 from tubeledger.sources import (
-    overwrite_table, publish_view, read_catalog, read_json, read_seed_csv, seed_rows,
+    overwrite_table, publish_view, read_catalog, read_json,
 )
 from tubeledger.sources.jdbc import key_buckets
 
@@ -41,14 +42,10 @@ def test_page_list_loads_unchanged(spark):
     assert sorted(("<null>" if r.wiki_page is None else r.wiki_page) for r in out.collect()) == ["", " A_b ", " A_b ", "<null>"]
 
 
-def test_seed_csv_and_literal_rows(spark):
-    work = tempfile.mkdtemp(prefix="csv-")
-    with open(f"{work}/seed.csv", "w") as f:
-        f.write("handle,name\n@a,Alpha\n@b,Beta\n")
-    assert [(r.handle, r.name) for r in read_seed_csv(spark, f"{work}/seed.csv").collect()] == [
-        ("@a", "Alpha"), ("@b", "Beta")]
-    rows = seed_rows(spark, [("@a", "A", True, None)], schemas.CREATOR_SEED)
-    assert rows.schema == schemas.CREATOR_SEED
+def test_command_line_prints_sorted_rows(sf001, capfd):
+    assert main(["mart_top_views", sf001, "--sort", "handle,rank", "--show", "3"]) == 0
+    handles = [line.split("|")[1].strip() for line in capfd.readouterr().out.splitlines() if line.startswith("|")][1:]
+    assert len(handles) == 3 and handles == sorted(handles)
 
 
 def test_overwrite_replaces_and_views_are_queryable(spark):

@@ -1,13 +1,13 @@
 """Column expressions shared by the jobs; all are built-in Spark functions."""
 
 from tubeledger.functions.columns import (
-    EPOCH_NTZ, HANDLE_CHARS, age_in_months, extract_handle, from_epoch, from_iso,
-    is_iso_utc, is_recent, join_ids, month_label, month_parts, month_start, normalize_tag,
-    or_default, parse_counter, strip_handle, tag_count,
+    EPOCH_NTZ, HANDLE_CHARS, extract_handle, from_epoch, from_iso,
+    is_recent, join_ids, month_label, month_parts, month_start, normalize_tag,
+    parse_counter, strip_handle,
 )
 
 __all__ = [
-    "EPOCH_NTZ", "HANDLE_CHARS", "age_in_months", "extract_handle", "from_epoch",
-    "from_iso", "is_iso_utc", "is_recent", "join_ids", "month_label", "month_parts", "month_start",
-    "normalize_tag", "or_default", "parse_counter", "strip_handle", "tag_count",
+    "EPOCH_NTZ", "HANDLE_CHARS", "extract_handle", "from_epoch",
+    "from_iso", "is_recent", "join_ids", "month_label", "month_parts", "month_start",
+    "normalize_tag", "parse_counter", "strip_handle",
 ]

@@ -33,12 +33,6 @@ def from_epoch(c: ColumnOrName) -> Column:
     return F.timestamp_add("SECOND", _col(c), F.expr(EPOCH_NTZ))
 
 
-def is_iso_utc(c: ColumnOrName) -> Column:
-    """True when the text is an ISO-8601 UTC timestamp that parses."""
-    c = _col(c)
-    return c.rlike(ISO_UTC_PATTERN) & from_iso(c).isNotNull()
-
-
 def from_iso(c: ColumnOrName) -> Column:
     """ISO-8601 UTC text (``...Z``) to a timestamp without zone; bad text is NULL.
 
@@ -60,11 +54,6 @@ def month_start(c: ColumnOrName) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
-def age_in_months(anchor: ColumnOrName, c: ColumnOrName) -> Column:
-    """Fractional months from ``c`` to ``anchor`` (Spark's ``months_between``)."""
-    return F.months_between(_col(anchor), _col(c))
-
-
 def month_parts(ts: ColumnOrName) -> Column:
     """``struct(m, d, e)`` of a timestamp: months since year 0, day of month,
     and whether the day is the last of its month."""
@@ -115,22 +104,12 @@ def extract_handle(html: ColumnOrName) -> Column:
     return F.coalesce(F.nullif(at, F.lit("")), F.nullif(user, F.lit("")))
 
 
-def or_default(c: ColumnOrName, value) -> Column:
-    """Replace a missing value."""
-    return F.coalesce(_col(c), value if isinstance(value, Column) else F.lit(value))
-
-
 def parse_counter(c: ColumnOrName) -> Column:
     """API counter text to a long: absent is 0; malformed text fails the job
     (ANSI cast)."""
     return F.coalesce(_col(c), F.lit("0")).cast("long")
 
 
-def tag_count(c: ColumnOrName) -> Column:
-    """Number of elements of a tag array."""
-    return F.size(_col(c))
-
-
 def join_ids(c: ColumnOrName) -> Column:
     """Comma-join a batch of ids, as the statistics endpoint takes them."""
     return F.array_join(_col(c), ",")

@@ -14,7 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tubeledger.plans import analytics, audits, catch_up, extraction, landing, marts, notebook, seed
+from tubeledger.operators.ranking import sort_report
+from tubeledger.plans import analytics, audits, catch_up, extraction, identities, landing, marts, notebook, seed
 from tubeledger.streaming import landed, responses
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -61,6 +62,8 @@ JOBS: dict[str, Job] = {
     "top_creators_by_views": analytics.top_creators_by_views_job,
     "monthly_tag_trends": analytics.monthly_tag_trends_job,
     "tag_variants": analytics.tag_variants_job,
+    "tag_pairs": analytics.tag_pairs_job,
+    "breakout_posts": analytics.breakout_posts_job,
     "posts_since_cutoff": analytics.posts_since_cutoff_job,
     "post_month_spine": analytics.post_month_spine_job,
     "approx_distinct_tags": analytics.approx_distinct_tags_job,
@@ -101,6 +104,9 @@ JOBS: dict[str, Job] = {
     "creator_source_coverage": audits.creator_source_coverage_job,
     "top_views_changes": audits.top_views_changes_job,
     "load_freshness": audits.load_freshness_job,
+    "resume_extraction": extraction.resume_extraction_job,
+    "creator_identities": identities.creator_identities_job,
+    "erase_creators": identities.erase_creators_job,
     # streams
     "stream_upsert_posts": landed.stream_upsert_posts_job,
     "stream_monthly_posts": landed.stream_monthly_posts_job,
@@ -114,6 +120,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("base_dir", help="folder holding <table>.parquet files")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
+    parser.add_argument("--sort", help="columns to print the rows by, such as handle,rank")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     args = parser.parse_args(argv)
     from tubeledger.session import build_session
@@ -121,7 +128,7 @@ def main(argv: list[str] | None = None) -> int:
     df = JOBS[args.job](spark, args.base_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
-    df.show(args.show, truncate=False)
+    (sort_report(df, args.sort.split(",")) if args.sort else df).show(args.show, truncate=False)
     # a run whose checks failed is an error to whatever scheduled it
     return int("run_status" in df.columns and not df.where("run_status = 'failed'").isEmpty())
 

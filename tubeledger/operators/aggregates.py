@@ -15,33 +15,12 @@ from pyspark.sql import functions as F
 from tubeledger.functions import month_start, normalize_tag
 
 
-def latest_timestamp(df: DataFrame, column: str = "published_at") -> Column:
-    """Greatest value of ``column`` over the whole frame, as a scalar-subquery
-    column (computed once, then used like a literal)."""
-    return df.agg(F.max(column)).scalar()
-
-
-def time_bounds(df: DataFrame, column: str = "published_at") -> DataFrame:
-    """One row: ``min_published, max_published`` over non-NULL values."""
-    return df.agg(F.min(column).alias("min_published"), F.max(column).alias("max_published"))
-
-
-def row_counts(df: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Row count per group (or overall when ``by`` is empty)."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("count"))
-
-
 def monthly_counts(posts: DataFrame, entity: str, month: str = "year_month",
                    name: str = "publicacoes") -> DataFrame:
     """``count(*)`` per entity and month."""
     return posts.groupBy(entity, month).agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of one column."""
-    return df.select(column).distinct()
-
-
 def tag_occurrences(posts: DataFrame, keys: list[str], keep_null_elements: bool = False,
                     tags: str = "tags", raw_name: str | None = None) -> DataFrame:
     """One row per tag element with its normalised ``tag``.

@@ -24,13 +24,6 @@ def creator_posts(raw_posts: DataFrame, raw_creators: DataFrame) -> DataFrame:
                     "year_month", "views", "likes", "tags"))
 
 
-def join_posts_users(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Feed posts inner-joined to users on ``yt_user = user_id`` (exact,
-    case-sensitive).  A handle held by k user rows repeats each post k times."""
-    u = users.select("user_id").where(F.col("user_id").isNotNull())
-    return posts.join(u, posts["yt_user"] == u["user_id"], "inner")
-
-
 def unmatched_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Distinct left keys with no equal right key.
 

@@ -28,17 +28,6 @@ def duplicate_values(df: DataFrame, column: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1))
 
 
-def count_duplicates(df: DataFrame, column: str) -> Column:
-    """Number of distinct non-NULL values occurring more than once, as a
-    scalar-subquery column."""
-    return duplicate_values(df, column).agg(F.count(F.lit(1))).scalar()
-
-
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def _unpivot(one_row: DataFrame, labels: list[tuple], label_cols: Sequence[str],
              value_name: str) -> DataFrame:
     """Turn a one-row frame of counts (columns ``c0, c1, ...``) into one row

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tubeledger.functions import normalize_tag
 from tubeledger.operators.aggregates import month_spine, tag_counts, tag_occurrences
 from tubeledger.operators.joins import creator_posts
 from tubeledger.operators.ranking import global_top_k, top_k
@@ -162,6 +163,53 @@ def approx_top_tags_global(raw_posts: DataFrame, k: int = 100) -> DataFrame:
     return counts.orderBy(F.col("est_total").desc(), F.col("tag").asc_nulls_last()).limit(k)
 
 
+def tag_pairs(posts: DataFrame) -> DataFrame:
+    """Tags used together on posts: ``tag_a, tag_b, posts, lift``, each pair once with the lesser tag first.
+
+    ``lift`` compares the posts with both tags to what chance would give.  A post's tags are made distinct first,
+    so pairs grow with the tags of one post, which are few, and are counted per task before the shuffle.
+    """
+    tags = posts.select(F.array_distinct(F.filter(
+        F.transform("tags", normalize_tag), lambda t: t.isNotNull())).alias("tags")).where(F.size("tags") > 0)
+    tags = materialize(tags, "post_tags")
+    uses = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (tags.select("tags", F.explode("tags").alias("tag_a"))
+             .select("tag_a", F.explode(F.filter("tags", lambda t: t > F.col("tag_a"))).alias("tag_b"))
+             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts")))
+    tagged = tags.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return (pairs.join(uses.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
+            .join(uses.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b")
+            .select("tag_a", "tag_b", "posts", (F.col("posts") * tagged / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
+
+
+def breakout_posts(cp: DataFrame, window: int = 20, factor: float = 10.0) -> DataFrame:
+    """Posts with at least ``factor`` times the median views of their creator's ``window`` posts before them: ``handle,
+    video_id, title, published_at, views, usual_views, ratio``.
+
+    Each month of a creator is ranked on its own, after the last posts of earlier months were added to it, ``window`` of
+    them at most.  So no task needs all posts of a busy creator.
+    """
+    rows = materialize(cp.where(F.col("views").isNotNull()).select(
+        "handle", "video_id", "title", "published_at", "views", "year_month"), "viewed_posts")
+    month, order = ["handle", "year_month"], ["published_at", "video_id"]
+    sizes = rows.groupBy(*month).agg(F.count(F.lit(1)).alias("n"))
+    months = sizes.withColumn("through", F.sum("n").over(Window.partitionBy("handle").orderBy("year_month")))
+    newest = Window.partitionBy(*month).orderBy(*[F.col(c).desc() for c in order])
+    last = rows.withColumn("back", F.row_number().over(newest)).where(F.col("back") <= window).join(
+        months.select(*month, "through"), month)
+    later = months.select("handle", F.col("year_month").alias("to_month"), (F.col("through") - F.col("n")).alias("before"))
+    # a post is carried to each later month that starts fewer than ``window`` posts after it
+    carried = last.join(later, "handle").where(
+        (F.col("to_month") > F.col("year_month")) & (F.col("before") - F.col("through") + F.col("back") <= window)).select(
+        "handle", "video_id", "title", "published_at", "views", F.col("to_month").alias("year_month"), F.lit(False).alias("own"))
+    earlier = Window.partitionBy(*month).orderBy(*order).rowsBetween(-window, -1)
+    usual = rows.withColumn("own", F.lit(True)).unionByName(carried).withColumn(
+        "usual_views", F.percentile("views", F.lit(0.5)).over(earlier))
+    ratio = F.col("views") / F.col("usual_views")
+    return usual.where(F.col("own") & (F.col("usual_views") > 0)).where(F.col("views") >= factor * F.col("usual_views")).select(
+        "handle", "video_id", "title", "published_at", "views", "usual_views", ratio.alias("ratio"))
+
+
 # --------------------------------------------------------------------- jobs
 
 
@@ -241,3 +289,13 @@ def approx_view_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_top_tags_global_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return approx_top_tags_global(read_table(spark, base_dir, "raw_posts"))
+
+
+def tag_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return tag_pairs(read_table(spark, base_dir, "raw_posts"))
+
+
+def breakout_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return breakout_posts(creator_posts(read_table(spark, base_dir, "raw_posts"), read_table(spark, base_dir, "raw_creators")))

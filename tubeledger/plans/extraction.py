@@ -21,7 +21,7 @@ from tubeledger.operators.quality import DataQualityError
 from tubeledger.operators.staging import active_seed
 from tubeledger.plans.seed import require_raw_constraints, write_checked
 from tubeledger.session import configure, table_location
-from tubeledger.sources.sinks import materialize, write_new_version
+from tubeledger.sources.sinks import materialize, overwrite_table, write_new_version
 from tubeledger.sources.tables import read_table, table_path
 from tubeledger.sources.warehouse import current_tables, fingerprint, make_current
 
@@ -61,13 +61,19 @@ def creator_extraction_status(seed: DataFrame, responses: DataFrame) -> DataFram
                     .cast("long").alias("kept_videos"))
 
 
+def complete_playlists(ordered: DataFrame) -> DataFrame:
+    """Playlists whose stored chain of pages reaches a readable last page."""
+    return ordered.where("page_no is not null and next_token is null and readable").select("playlist_id").distinct()
+
+
 def needed_requests(seed: DataFrame, responses: DataFrame,
                     ordered: DataFrame | None = None,
                     resolved: DataFrame | None = None) -> DataFrame:
     """Every request the run depends on: ``endpoint, request_key,
     page_token``.  Handle lookups of active seeds, channel details of found
     channels, the first page of each uploads playlist and every page a
-    reachable page points to, and the statistics batches of kept videos."""
+    reachable page points to, and the statistics batches of kept videos.
+    Statistics are asked for once a playlist has been read to its end."""
     creators = resolved if resolved is not None else resolved_creators(seed, responses)
     lookups = creators.select(F.lit(api.CHANNELS).alias("endpoint"),
                               F.col("key").alias("request_key"),
@@ -85,7 +91,8 @@ def needed_requests(seed: DataFrame, responses: DataFrame,
     follow = reachable.join(playlists, "playlist_id", "left_semi").select(
         F.lit(api.PLAYLIST_ITEMS).alias("endpoint"), F.col("playlist_id").alias("request_key"),
         F.col("next_token").alias("page_token"))
-    batches = api.batch_video_ids(responses, ordered=ordered).join(playlists, "playlist_id", "left_semi").select(
+    whole = complete_playlists(ordered).join(playlists, "playlist_id", "left_semi")
+    batches = api.batch_video_ids(responses, ordered=ordered).join(whole, "playlist_id", "left_semi").select(
         F.lit(api.VIDEOS).alias("endpoint"), join_ids("ids").alias("request_key"),
         F.lit(None).cast("string").alias("page_token"))
     return lookups.unionByName(details).unionByName(firsts).unionByName(follow) \
@@ -120,6 +127,25 @@ def run_responses(seed: DataFrame, responses: DataFrame) -> DataFrame:
     return responses.join(needed, same, "left_semi")
 
 
+def request_states(seed: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every request that a stopped run needs, as far as its answers tell: ``endpoint, request_key, page_token,
+    attempts, state``.
+
+    ``state`` is ``missing``, ``retry`` (the latest attempt failed or can't be read) or ``done``.  Only requests that are
+    done lead to others, so the run's steps see those answers alone."""
+    latest = materialize(responses.groupBy(*api.REQUEST).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by(F.struct("response_id", ((F.col("status") == 200) & F.try_parse_json("body").isNotNull()).alias("done")),
+                 F.struct("fetched_at", "response_id")).alias("r")).select(*api.REQUEST, "attempts", "r.*"), "latest_attempts")
+    answered = materialize(responses.join(latest.where("done"), "response_id", "left_semi"), "answered_requests")
+    needed = needed_requests(seed, answered)
+    stored = latest.select(*[F.col(c).alias(f"__{c}") for c in api.REQUEST], "attempts", "done")
+    same = [needed[c].eqNullSafe(stored[f"__{c}"]) for c in api.REQUEST]
+    state = F.when(F.col("done"), "done").when(F.col("attempts") > 0, "retry").otherwise("missing")
+    return needed.join(stored, same, "left").select(
+        *api.REQUEST, F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), state.alias("state"))
+
+
 def creators_batch(seed: DataFrame, responses: DataFrame,
                    resolved: DataFrame | None = None) -> DataFrame:
     """``handle, channel_id, title`` for each found creator (one row per
@@ -263,7 +289,7 @@ def delisted_posts(responses: DataFrame, posts: DataFrame) -> DataFrame:
     """
     pages = api.playlist_pages(responses)
     ordered = materialize(api.ordered_pages(materialize(pages, "playlist_pages")), "ordered_pages")
-    whole = ordered.where("page_no is not null and next_token is null and readable").select("playlist_id").distinct()
+    whole = complete_playlists(ordered)
     checked = api.parse_upload_playlists(responses).join(
         whole, F.col("uploads_playlist") == whole["playlist_id"], "left_semi")
     listed = api.parse_playlist_items(responses, ordered).join(
@@ -357,6 +383,14 @@ def refresh_raw_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_extraction(*_run_tables(spark, base_dir), tables=("raw_posts",))["raw_posts"][1]
 
 
+def resume_extraction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the next fetch's work list (the requests not yet done) and return all requests."""
+    responses = _responses(spark, base_dir)
+    states = materialize(request_states(read_table(spark, base_dir, "creator_seed"), responses), "request_states")
+    overwrite_table(states.where("state <> 'done'").select(*api.REQUEST), table_location(spark, "fetch", "work_list"))
+    return states
+
+
 def run_responses_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the answers to all requests of a run and return them."""
     responses = _responses(spark, base_dir)

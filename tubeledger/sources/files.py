@@ -1,14 +1,10 @@
-"""File sources: JSON lines (optionally gzipped), the seed CSV and literal rows."""
+"""File sources: JSON lines, optionally gzipped."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tubeledger import schemas
-
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
               min_partitions: int | None = None) -> DataFrame:
@@ -25,13 +21,3 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     if min_partitions:
         df = df.repartition(min_partitions)
     return df
-
-
-def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``handle,name`` seed list with a header row."""
-    return spark.read.csv(path, header=True, schema=schemas.SEED_CSV)
-
-
-def seed_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
-    """A small table from literal rows, such as a default seed list."""
-    return spark.createDataFrame(list(rows), schema)

@@ -26,11 +26,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    """Scan several tables at once, in the order named."""
-    return [read_table(spark, base_dir, n) for n in names]
-
-
 def read_catalog(spark: SparkSession, name_or_sql: str) -> DataFrame:
     """Scan a catalog table by name, or run a SQL query over catalog tables
     and views (anything containing a space is taken as SQL)."""
