@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tubeledger.llm import pieces
-from tubeledger.llm.components import components, fewer_links
+from tubeledger.llm.components import fewer_links
 from tubeledger.llm.language import identified, learn_languages
 from tubeledger.llm.language_model import PRIOR, score_texts
 from tubeledger.llm.line_chunks import chunks, remove_repeated_chunks
@@ -19,6 +19,7 @@ from tubeledger.llm.mixing import mix, training_order
 from tubeledger.llm.repeated_spans import remove_repeated_spans
 from tubeledger.llm.sharding import add_shard, assign, sized, slot_map, slot_sizes
 from tubeledger.llm.shingle_join import join_by_shingles, one_of_each_group
+from tubeledger.operators.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n string, score string, cleaned string, _bucket int"
 

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tubeledger.llm.components import components, fewer_links
+from tubeledger.llm.components import fewer_links
 from tubeledger.llm.keys import KEY, keyed
 from tubeledger.llm.words import Slab, mix, sequence_hashes, slabs
+from tubeledger.operators.components import components
 from tubeledger.sources.sinks import materialize
 from tubeledger.sources.tables import read_table
 
