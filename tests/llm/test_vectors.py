@@ -43,6 +43,19 @@ def test_exact_search_equals_brute_force(spark, lane_rows):
     assert _found(exact_top_k(table, F.col("vec_id") % 20 == 0, 7, lane_rows)) == _brute(x, 7)
 
 
+@pytest.mark.parametrize("size", [1e9, 1e12, 1e20])
+def test_long_vectors_keep_exact_scores(spark, size):
+    """Against Python's whole numbers, with a few short vectors among the long ones."""
+    rng = np.random.default_rng(5)
+    x = np.rint(rng.standard_normal((120, 6)) * np.where(np.arange(120) % 9 == 0, 10, size)[:, None])
+    df = spark.createDataFrame([(i, v.tolist(), 1, "x") for i, v in enumerate(x)], SCHEMA)
+    whole, most, want = [[int(c) for c in v] for v in x], 2**63 - 1, {}
+    for q in range(0, 120, 20):
+        scores = [(-max(-most, min(most, sum(a * b for a, b in zip(whole[q], v)))), i) for i, v in enumerate(whole) if i != q]
+        want[q] = [(i, -s) for s, i in sorted(scores)[:7]]
+    assert _found(exact_top_k(df, F.col("vec_id") % 20 == 0, 7, 50)) == want
+
+
 def test_nearest_finds_nine_of_ten(spark):
     table, x = _table(spark, whole=False)
     got, want = _found(nearest(table, F.col("vec_id") % 20 == 0, 7, 300)), _brute(x, 7)

@@ -54,12 +54,11 @@ def best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.nd
 
 
 def table(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"query_id": queries.astype(np.int64), "vec_id": ids.astype(np.int64),
-                     "score": scores.astype(np.float64)})
+    return pa.table({"query_id": queries.astype(np.int64), "vec_id": ids.astype(np.int64), "score": scores})
 
 
 def search_lanes(queries: DataFrame, vectors: DataFrame, slabs: int,
-                 search: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+                 search: Callable[[pa.Table, pa.Table], pa.Table], found: str = FOUND) -> DataFrame:
     """Run ``search(queries, vectors)`` on every pair of a query slab and a lane.
 
     ``queries`` hold ``lanes``, the array of lanes each has to visit; ``vectors`` hold their ``lane``.
@@ -68,7 +67,7 @@ def search_lanes(queries: DataFrame, vectors: DataFrame, slabs: int,
              .withColumn("lane", F.explode("lanes")).drop("lanes"))
     held = vectors.withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(slabs - 1)))).toDF(*vectors.columns, "slab")
     return (asked.groupBy("slab", "lane").cogroup(held.groupBy("slab", "lane"))
-            .applyInArrow(search, FOUND))
+            .applyInArrow(search, found))
 
 
 def top(found: DataFrame, k: int) -> DataFrame:
