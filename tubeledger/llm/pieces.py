@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tubeledger.session import configure
 from tubeledger.sources.tables import read_table
 
 MARK = "▁"  # stands for a space in pieces
@@ -28,7 +29,6 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 KNOWN_PARTS = 100_000
 GROUP_CHARS = 1 << 18
 TEXTS_AT_ONCE = 64
-BATCH_BYTES = "4m"
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -197,17 +197,8 @@ def decoded(tokens: Column | str, data: bytes) -> Column:
     return run(tokens)
 
 
-def send_small_batches(spark: SparkSession) -> None:
-    """Let the session hand texts to Python a few megabytes at a time.
-
-    Piece ids take more room than their text, on both sides, and Spark's own limit of 64 MB a batch is
-    meant for more memory beside the heap.  The setting stays for later jobs of the session.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-
-
 def encode_documents(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Piece ids of every document's whole text, and whether they decode to the same text."""
-    send_small_batches(spark)
+    configure(spark)
     rows = read_table(spark, base_dir, "documents").select("doc_id", encoded("text", model_bytes(model_path)).alias("x"))
     return rows.select("doc_id", F.size("x.tokens").alias("n_tokens"), "x.tokens", "x.restored")
