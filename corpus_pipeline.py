@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tubeledger.llm.language import UNKNOWN, identified, learn_languages
 from tubeledger.llm.line_chunks import remove_repeated_chunks
 from tubeledger.llm.mixing import mix, training_order
-from tubeledger.llm.pieces import encoded, model_bytes, send_small_batches
+from tubeledger.llm.pieces import encoded, model_bytes
 from tubeledger.llm.shingle_join import one_of_each_group
+from tubeledger.session import configure
 from tubeledger.sources.sinks import materialize
 from tubeledger.sources.tables import read_table
 
@@ -23,12 +24,14 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     The languages are learned from the documents' own labels; without labels nothing is dropped.
     """
+    configure(spark)
     model = learn_languages(docs.select("text", "lang"))
     return docs.where(identified("text", model)["lang_pred"] != UNKNOWN) if model.languages else docs
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep passages of lines that recur at their first place only; drop documents left without text."""
+    configure(spark)
     cleaned = remove_repeated_chunks(docs, "__cleaned").where("__cleaned.removed = 0 or __cleaned.text rlike '[^ \\\\t\\\\r\\\\n]'")
     changed = {"text": F.col("__cleaned.text"), "n_chars": F.length("__cleaned.text").cast("long")}
     return cleaned.withColumns({c: x for c, x in changed.items() if c in docs.columns}).select(*docs.columns)
@@ -36,17 +39,19 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    configure(spark)
     return one_of_each_group(docs)
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources meet their target shares, sorted by when to train."""
+    configure(spark)
     return training_order(docs, mix(docs))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's piece ids."""
-    send_small_batches(spark)
+    configure(spark)
     return (docs.select("doc_id", "source", encoded("text", model_bytes()).alias("x"))
             .select("doc_id", "source", F.size("x.tokens").alias("n_tokens"), "x.tokens"))
 

@@ -19,6 +19,9 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Texts go to Python a few megabytes at a time: what is made of them there takes several times their room,
+    # and Spark's own limit of 64 MB a batch is meant for more memory beside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 
