@@ -170,7 +170,7 @@ def test_daily_run_builds_marts_over_refreshed_tables(spark, sf001, tmp_path):
     seed, responses = read_table(spark, sf001, "creator_seed"), read_table(spark, sf001, "api_responses")
     creators = read_table(spark, sf001, "raw_creators")
     posts = read_table(spark, sf001, "raw_posts").fillna({"views": 0, "likes": 0})
-    new = extraction.run_extraction(seed, responses, creators, posts)
+    new = {name: df for name, (_, df) in extraction.run_extraction(seed, responses, creators, posts).items()}
     summary, report = marts.build_marts(new["raw_creators"], new["raw_posts"], str(tmp_path))
     counts = {r.mart: r.row_count for r in summary.collect()}
     assert all(r.failures == 0 for r in report.collect())
