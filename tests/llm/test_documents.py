@@ -100,19 +100,36 @@ def test_shingle_groups_match_all_pairs(docs, empty):
     assert join_by_shingles(empty).count() == one_of_each_group(empty).count() == 0
 
 
-def test_repeated_spans_match_every_window(docs, empty):
-    rows = docs.select("doc_id", "text").collect()
+def _same_spans(df):
+    """Whether the words left are those that a count of all windows of 35 words leaves."""
+    rows = df.select("doc_id", "text").collect()
     seen = collections.Counter(tuple(w[i:i + 35]) for r in rows for w in [_words(r.text)] for i in range(len(w) - 34))
     want = collections.Counter()
     for r in rows:
         w = _words(r.text)
         gone = {k for i in range(len(w) - 34) if seen[tuple(w[i:i + 35])] > 1 for k in range(i, i + 35)}
         want[r.doc_id, len(w), len(gone), hashlib.sha256(b" ".join(x for i, x in enumerate(w) if i not in gone)).hexdigest()] += 1
-    got = remove_repeated_spans(docs).select("doc_id", "cleaned.words", "cleaned.removed", F.sha2(F.col("cleaned.text").cast("binary"), 256))
-    assert collections.Counter(map(tuple, got.collect())) == want
+    got = remove_repeated_spans(df).select("doc_id", "cleaned.words", "cleaned.removed", F.sha2(F.col("cleaned.text").cast("binary"), 256))
+    return collections.Counter(map(tuple, got.collect())) == want
+
+
+def test_repeated_spans_match_every_window(docs, empty):
+    assert _same_spans(docs)
     assert remove_repeated_spans(empty).count() == 0
 
 
+def test_repeated_spans_where_copies_branch_off(spark):
+    """Made-up passages, copied many times, cut short, with changed words, and repeated within a text."""
+    rng = random.Random(9)
+    passages, texts = [[f"p{i}w{rng.randrange(90)}" for _ in range(150)] for i in range(3)], []
+    for _ in range(150):
+        words = list(rng.choice(passages))[rng.choice([0, 0, 30]):rng.choice([60, 110, 150])]
+        for _ in range(rng.choice([0, 0, 1, 3])):
+            words[rng.randrange(len(words))] = f"changed{rng.randrange(4)}"
+        texts.append(" ".join(words * rng.choice([1, 1, 1, 2])))
+    assert _same_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_repeated_line_chunks_stay_at_their_first_place(spark, empty):
     lines = [f"line {i}" for i in range(40)]
     a, b = "\n".join(lines), "\n".join(["new first line", *lines])  # shifted by one line

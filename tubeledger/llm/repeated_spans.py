@@ -5,7 +5,7 @@ out would multiply the text, so runs are first compacted into paths.  Each run i
 word sequences in it, the one with the least hash, and neighbouring runs mostly share their leader: the
 runs of one leader form a path.  A leader met once can't lie in a repeated run.  If all paths of a leader
 are the same text, none branches and the whole path repeats.  Only where paths branch are their runs
-compared one by one.
+compared one by one, and of equal paths there only one.
 """
 
 from __future__ import annotations
@@ -126,13 +126,20 @@ def remove_repeated_spans(documents: DataFrame, window: int = WINDOW, name: str
     found = materialize(plain.mapInArrow(_find_paths(window), "leader long, content long, __doc_key long, __text_key long, first int, runs int"), "word_paths")
     leaders = (found.groupBy("leader").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
                .where("n > 1").select("leader", (F.col("low") != F.col("high")).alias("branches")))
-    met = materialize(found.drop("content").join(leaders, "leader"), "repeated_paths")
-    branching = (met.where("branches").groupBy(*KEY)
-                 .agg(F.collect_set(F.struct("first", "runs", "leader")).alias("branching")))
-    runs = materialize(plain.join(branching, KEY).select(*KEY, "text", "branching")
+    met = materialize(found.join(leaders, "leader"), "repeated_paths")
+    # of equal paths, which repeat as a whole, one is enough to compare with those that branch off
+    branching = met.where("branches")
+    distinct = materialize(branching.groupBy("leader", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct(*KEY, "first", "runs")).alias("one")), "distinct_paths")
+    compared = (distinct.select("leader", "one.*").groupBy(*KEY)
+                .agg(F.collect_set(F.struct("first", "runs", "leader")).alias("branching")))
+    runs = materialize(plain.join(compared, KEY).select(*KEY, "text", "branching")
                        .mapInArrow(_branching_runs(window), "leader long, run long, __doc_key long, __text_key long, first int"), "branching_runs")
-    twice = runs.groupBy("leader", "run").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    # written first, so that the joins with them can be split where one path or run is very common
+    twice = materialize(runs.groupBy("leader", "run").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated_runs")
+    copied = branching.join(distinct.where("n > 1").select("leader", "content"), ["leader", "content"])
     spans = (met.where("not branches").select(*KEY, "first", "runs")
+             .unionByName(copied.select(*KEY, "first", "runs"))
              .unionByName(runs.join(twice, ["leader", "run"]).select(*KEY, "first", F.lit(1).alias("runs")))
              .groupBy(*KEY).agg(F.collect_set(F.struct("first", "runs")).alias("__spans")))
     without = F.arrow_udf(_without(window), "words long, removed long, text string")
