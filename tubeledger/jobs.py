@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "monthly_tag_trends": analytics.monthly_tag_trends_job,
     "tag_variants": analytics.tag_variants_job,
     "tag_pairs": analytics.tag_pairs_job,
+    "similar_creators": analytics.similar_creators_job,
     "breakout_posts": analytics.breakout_posts_job,
     "posts_since_cutoff": analytics.posts_since_cutoff_job,
     "post_month_spine": analytics.post_month_spine_job,

@@ -12,6 +12,7 @@ from tubeledger.functions import normalize_tag
 from tubeledger.operators.aggregates import month_spine, tag_counts, tag_occurrences
 from tubeledger.operators.joins import creator_posts
 from tubeledger.operators.ranking import global_top_k, top_k
+from tubeledger.operators.similarity import most_similar
 from tubeledger.operators.staging import published_since
 from tubeledger.session import configure
 from tubeledger.sources.sinks import materialize
@@ -182,6 +183,28 @@ def tag_pairs(posts: DataFrame) -> DataFrame:
             .select("tag_a", "tag_b", "posts", (F.col("posts") * tagged / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
 
 
+def similar_creators(cp: DataFrame, k: int = 5) -> DataFrame:
+    """For each creator the ``k`` others whose posts are tagged most alike: ``handle, similar_handle, similarity,
+    shared_tags``.
+
+    A tag weighs its uses by the creator times the log of how rare it is among creators; ``similarity`` is the cosine of
+    two creators' weights.  Creators who only use tags that everyone uses have no direction, and so no rows.
+    """
+    counts = materialize(creator_tag_counts(cp), "creator_tags")
+    tags = materialize(counts.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+                       .withColumn("col", F.monotonically_increasing_id()), "tag_rarity")
+    tagged = counts.agg(F.countDistinct("handle").cast("double")).scalar()
+    weights = materialize(counts.join(tags, "tag").select(
+        "handle", "col", (F.col("total") * F.log(tagged / F.col("n"))).alias("weight")), "tag_weights")
+    creators = materialize(weights.groupBy("handle").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+                           .where(F.col("length") > 0).withColumn("row", F.monotonically_increasing_id()), "creator_lengths")
+    entries = weights.join(creators, "handle").select("row", "col", (F.col("weight") / F.col("length")).alias("weight"))
+    return (most_similar(entries, k)
+            .join(creators.select("row", "handle"), "row")
+            .join(creators.select(F.col("row").alias("other"), F.col("handle").alias("similar_handle")), "other")
+            .select("handle", "similar_handle", F.col("product").alias("similarity"), F.col("shared").alias("shared_tags")))
+
+
 def breakout_posts(cp: DataFrame, window: int = 20, factor: float = 10.0) -> DataFrame:
     """Posts with at least ``factor`` times the median views of their creator's ``window`` posts before them: ``handle,
     video_id, title, published_at, views, usual_views, ratio``.
@@ -299,3 +322,7 @@ def tag_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def breakout_posts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return breakout_posts(creator_posts(read_table(spark, base_dir, "raw_posts"), read_table(spark, base_dir, "raw_creators")))
+
+
+def similar_creators_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar_creators(_cp(spark, base_dir))
