@@ -57,10 +57,11 @@ def lexicon(strings: list[str], languages: np.ndarray, counts: np.ndarray, total
     ends = np.cumsum([len(s) for s in strings], dtype=np.int64)
     starts = ends - np.diff(ends, prepend=0)
     hashes, row = np.unique(SpanHashes(mix(codes.astype(np.uint64)))(starts, ends), return_inverse=True)
-    table = np.full((len(hashes), len(totals)), 0.5)
+    table = np.zeros((len(hashes), len(totals)))
     np.add.at(table, (row, languages), counts)
-    # counting all strings for each language keeps one with little text from claiming what it has never seen
-    return Lexicon(hashes, np.log(table / (totals + 0.5 * len(hashes) + 1)).astype(np.float32))
+    # what a language has never shown is equally rare in all, so one with little text can't claim the others' words
+    sizes = totals + 0.5 * len(hashes) + 1
+    return Lexicon(hashes, np.log(table / sizes + 0.5 / sizes.max(initial=1)).astype(np.float32))
 
 
 @dataclass
@@ -172,7 +173,8 @@ def identified(text: Column | str, model: LanguageModel) -> Column:
         names, score = model.predict([t or "" for t in texts.to_pylist()])
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score, pa.float64())], ["lang_pred", "score"])
 
-    return predict(text)
+    # otherwise Spark may run it once for a filter on the language and again for the column
+    return predict.asNondeterministic()(text)
 
 
 def in_part(modulus: int, remainder: int) -> Column:

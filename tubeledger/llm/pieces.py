@@ -12,7 +12,6 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -148,9 +147,8 @@ class Pieces:
         return text[1:] if self.model.add_space and text[:1] == " " else text
 
 
-@cache
 def pieces(data: bytes) -> Pieces:
-    """The tokenizer of a model file's content, built once per process."""
+    """The tokenizer of a model file's content.  Each task builds its own, so that an idle process holds none."""
     return Pieces(read_model(data))
 
 
@@ -181,9 +179,11 @@ def encoded(text: Column | str, data: bytes) -> Column:
     """A struct column of a text's piece ids, ``tokens``, and ``restored``: whether decoding them gives
     the text back.  A null text gives nulls, an empty one no pieces.  Whole texts are encoded."""
     @F.arrow_udf("tokens array<int>, restored boolean")
-    def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_encoded(texts.slice(at, TEXTS_AT_ONCE), pieces(data))
-                                 for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = pieces(data)
+        for texts in batches:
+            yield pa.concat_arrays([_encoded(texts.slice(at, TEXTS_AT_ONCE), tokenizer)
+                                    for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
 
     return run(text)
 
@@ -191,8 +191,10 @@ def encoded(text: Column | str, data: bytes) -> Column:
 def decoded(tokens: Column | str, data: bytes) -> Column:
     """The text of a column of piece ids; null for null."""
     @F.arrow_udf("string")
-    def run(ids: pa.Array) -> pa.Array:
-        return pa.array([None if not v.is_valid else pieces(data).decode(v.values.to_numpy()) for v in ids], pa.string())
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = pieces(data)
+        for ids in batches:
+            yield pa.array([None if not v.is_valid else tokenizer.decode(v.values.to_numpy()) for v in ids], pa.string())
 
     return run(tokens)
 
