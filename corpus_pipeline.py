@@ -20,17 +20,24 @@ from tubeledger.sources.tables import read_table
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a text or without any letter.
+    """Fill in missing languages and drop documents whose language can't be told: those without a text or a letter.
 
-    The languages are learned from the documents' own labels; without labels nothing is dropped.
+    The languages are learned from the documents' own labels, which stay as they are; without labels nothing changes.
+    Repeated rows and empty tables are fine.
     """
     configure(spark)
     model = learn_languages(docs.select("text", "lang"))
-    return docs.where(identified("text", model)["lang_pred"] != UNKNOWN) if model.languages else docs
+    if not model.languages:
+        return docs
+    found = docs.withColumn("__language", identified("text", model)["lang_pred"]).where(F.col("__language") != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "__language")).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep passages of lines that recur at their first place only; drop documents left without text."""
+    """Keep passages of lines that recur at their first place only; drop documents that this leaves without text.
+
+    Null and empty texts hold no line to remove, so those documents stay.
+    """
     configure(spark)
     cleaned = remove_repeated_chunks(docs, "__cleaned").where("__cleaned.removed = 0 or __cleaned.text rlike '[^ \\\\t\\\\r\\\\n]'")
     changed = {"text": F.col("__cleaned.text"), "n_chars": F.length("__cleaned.text").cast("long")}
@@ -38,7 +45,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; null and empty texts are like no other, so they stay."""
     configure(spark)
     return one_of_each_group(docs)
 
@@ -50,10 +57,10 @@ def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's piece ids."""
+    """Each document's language, source and piece ids: no ids for an empty text, null for a null one."""
     configure(spark)
-    return (docs.select("doc_id", "source", encoded("text", model_bytes()).alias("x"))
-            .select("doc_id", "source", F.size("x.tokens").alias("n_tokens"), "x.tokens"))
+    return (docs.select("doc_id", "lang", "source", encoded("text", model_bytes()).alias("x"))
+            .select("doc_id", "lang", "source", F.size("x.tokens").alias("n_tokens"), "x.tokens"))
 
 
 STAGES = [
