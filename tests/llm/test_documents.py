@@ -4,6 +4,7 @@ ones, and columns whose names clash with those the operators use."""
 import collections
 import functools
 import hashlib
+import itertools
 import math
 import random
 
@@ -18,7 +19,7 @@ from tubeledger.llm.line_chunks import chunks, remove_repeated_chunks
 from tubeledger.llm.mixing import mix, training_order
 from tubeledger.llm.repeated_spans import remove_repeated_spans
 from tubeledger.llm.sharding import add_shard, assign, sized, slot_map, slot_sizes
-from tubeledger.llm.shingle_join import join_by_shingles, one_of_each_group
+from tubeledger.llm.shingle_join import join_by_shingles, neighbours, one_of_each_group
 from tubeledger.operators.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n string, score string, cleaned string, _bucket int"
@@ -75,6 +76,24 @@ def test_components_of_random_graphs(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_neighbourhoods_hold_all_similar_sets_but_no_chance_meetings(spark):
+    draw = random.Random(8)
+    sets = [{5, *draw.sample(range(1000, 10**9), draw.randint(60, 120))} for _ in range(200)]
+    for i, (a, b) in enumerate(itertools.pairwise(sets)):  # each shares one rare shingle with the next, and all share 5
+        a.add(100 + i)
+        b.add(100 + i)
+    for copies in (2, 5, 40):
+        base = draw.sample(range(1000, 10**9), 90)
+        sets += [{*draw.sample(base, draw.randint(76, 90)), *draw.sample(range(1000, 10**9), 3)} for _ in range(copies)]
+    rare = [(x, node, len(s)) for node, s in enumerate(sets) for x in sorted(s)[:len(s) // 3 + 1]]
+    links = neighbours(spark.createDataFrame(rare + rare[:50], "shingle long, node long, n int"))
+    found = {r.node: r.component for r in components(links).collect()}
+    similar = [(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if 7 * len(sets[i] & sets[j]) >= 3 * (len(sets[i]) + len(sets[j]))]
+    assert len(similar) > 300
+    assert all(found[i] == found[j] for i, j in similar)
+    assert min(found) >= 200
+
+
 def test_shingle_groups_match_all_pairs(docs, empty):
     rows = docs.select("doc_id", "text").collect()
 

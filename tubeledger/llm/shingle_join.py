@@ -5,8 +5,9 @@ share at most the sum of the smaller counts, group by group, so boxes of points,
 can't share enough are never compared; the pairs left are verified on their full shingle sets.
 
 In one tree over all documents the boxes would overlap too much to prune.  The tree is therefore grown per
-neighbourhood: documents that share a shingle among their rarest quarter, directly or through others.
+neighbourhood: documents that share enough shingles of their rarest thirds, directly or through others.
 Two sets with a Jaccard similarity of 3/4 always do, whatever order "rarest" means, so no link is lost.
+One shared phrase is not enough for long texts: such chance meetings would soon connect most of a large corpus.
 The points alone then split the neighbourhoods further, before any full set is sent.
 """
 
@@ -31,6 +32,7 @@ WORDS = 5
 # They then differ in size by a third at most.
 FREQUENT = 1 << 18  # shingles sent to every task to be ordered last; any choice gives the same links
 LOCALLY_FREQUENT = 4
+PAIRED = 32  # sets that share a rare shingle are paired up to this number of sets; more are chained by size
 PER_GROUP = 4  # mean count of a point's coordinates; more shingles get more groups
 LEAF = 16
 CELL_SHINGLES = 1 << 22
@@ -101,7 +103,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(frequent: np.ndarray, level: np.ndarray):
-    """The rarest quarter of each set, and one more: those not known to be frequent, longest first, since
+    """The rarest third of each set, and one more: those not known to be frequent, longest first, since
     unrelated texts seldom share long words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +122,7 @@ def _rarest(frequent: np.ndarray, level: np.ndarray):
                 first[np.unique(node, return_index=True)[1]] = True
                 first &= ~np.isin(node, seen)
                 seen = np.concatenate([seen, node[first]])
-                keep = (4 * place <= size[document]) & first[document]
+                keep = (3 * place <= size[document]) & first[document]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[order][keep].view(np.int64)), pa.array(node[document[keep]]),
                      pa.array(size[document[keep]].astype(np.int32))], ["shingle", "node", "n"])
@@ -128,6 +130,29 @@ def _rarest(frequent: np.ndarray, level: np.ndarray):
     return run
 
 
+def neighbours(rare: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all similar sets, from the ``shingle, node, n`` of each set's rarest third.
+
+    Take the set whose third ends first in the order of shingles: what it shares up to there is in both thirds.  So
+    the thirds of similar sets have at least ``(3 * (n + n_b)) / 7 - (n - n / 3)`` shingles in common, n being the
+    larger size, and half of them are either shingles of few sets or crowded ones.  Pairs are counted for shingles of
+    few sets only.  The sets of a crowded one are linked in a chain, save those with too few crowded shingles for that half.
+    """
+    same = Window.partitionBy("shingle")
+    by_size = same.orderBy("n", "node")
+    met = materialize(rare.withColumn("rows", F.count("*").over(same)).where("rows > 1").select("shingle", "node", "n").distinct()
+                      .withColumn("few", F.count("*").over(same) <= PAIRED), "rare_shingles")
+    smaller = F.collect_list(F.struct(F.col("node").alias("b"), F.col("n").alias("n_b"))).over(by_size.rowsBetween(1 - PAIRED, -1))
+    pairs = (met.where("few").select(F.col("node").alias("a"), "n", smaller.alias("smaller"))
+             .select("a", "n", F.inline("smaller")).where("3 * n <= 4 * n_b")
+             .groupBy("a", "n", "b", "n_b").agg(F.count("*").alias("common"))
+             .where("7 * (2 * common + n - n div 3 - 1) >= 3 * (n + n_b)"))
+    chains = (met.where("not few").withColumn("crowded", F.count("*").over(Window.partitionBy("node"))).where("24 * crowded >= n")
+              .select(F.col("node").alias("a"), "n", F.lag("node").over(by_size).alias("b"), F.lag("n").over(by_size).alias("n_b"))
+              .where("3 * n <= 4 * n_b"))
+    return pairs.select("a", "b").unionByName(chains.select("a", "b"))
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slab in slabs(batch.column("text")):
@@ -259,10 +284,7 @@ def join_by_shingles(documents: DataFrame) -> DataFrame:
              .orderBy(F.desc("times"), "shingle").limit(FREQUENT).toArrow())
     frequent, level = often["shingle"].to_numpy().view(np.uint64), np.log2(often["times"].to_numpy()).astype(np.int8)
     order = np.argsort(frequent)
-    by_size = Window.partitionBy("shingle").orderBy("n", "node")
-    near = (documents.select("text").mapInArrow(_rarest(frequent[order], level[order]), "shingle long, node long, n int")
-            .select("node", "n", F.lag("node").over(by_size).alias("before"), F.lag("n").over(by_size).alias("n_before"))
-            .where("node <> before and 3 * n <= 4 * n_before").select(F.col("node").alias("a"), F.col("before").alias("b")))
+    near = neighbours(documents.select("text").mapInArrow(_rarest(frequent[order], level[order]), "shingle long, node long, n int"))
     sets = read.where("n > 0")
     distinct = materialize(sets.groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"),
                                                     F.min(F.struct(*KEY)).alias("key")).join(components(fewer_links(near)), "node"), "shingle_points")
