@@ -3,9 +3,10 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
-from tubeledger.operators.similarity import most_similar
+from tubeledger.operators.similarity import _best_products, most_similar
 from tubeledger.plans.analytics import similar_creators
 
 ENTRIES = "row long, col long, weight double"
@@ -31,6 +32,16 @@ def test_blocks_give_what_all_pairs_give(spark, block_entries):
     assert {tuple(r) for r in got.collect()} == _all_pairs(cells, 3)
 
 
+def test_products_are_the_same_however_few_are_held_at_once():
+    draw = random.Random(6)
+    cells = [(r, c, float(draw.randrange(1, 4))) for r in range(40) for c in draw.sample(range(30), draw.randrange(1, 20))]
+    rows, others = (pa.table([pa.array(x) for x in zip(*cells, strict=True)], names)
+                    for names in (["row", "col", "weight"], ["other", "other_col", "other_weight"]))
+    for at_once in (1, 50, 1 << 16):
+        got = _best_products(rows, others, 3, at_once).to_pylist()
+        assert {tuple(r.values()) for r in got} == _all_pairs(cells, 3)
+
+
 def test_no_rows_and_a_single_row_give_nothing(spark):
     assert most_similar(spark.createDataFrame([], ENTRIES), 5).count() == 0
     assert most_similar(spark.createDataFrame([(1, 1, 1.0)], ENTRIES), 5).count() == 0
