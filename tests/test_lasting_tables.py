@@ -5,13 +5,14 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.test_extraction import _item, _page, T0
 from tubeledger import schemas
 from tubeledger.jobs import JOBS
-from tubeledger.operators.merge import METRICS, metric_history
+from tubeledger.operators.merge import METRICS, merge_post_records, metric_history
 from tubeledger.operators.quality import DataQualityError
 from tubeledger.plans import audits, catch_up, extraction, landing, notebook
 from tubeledger.session import configure
@@ -169,3 +170,26 @@ def test_notebook_tables_are_read_by_name_in_a_later_session(spark, sf001):
     notebook.open_lake(spark)
     assert spark.table("lake.users_yt").count() == counts["resolve_wiki_handles"]
     assert rows(spark.table("lake.posts_creator").collect()) == rows(JOBS["ingest_post_feed"](spark, sf001).collect())
+
+
+def test_a_merge_counts_what_it_adds_and_changes_while_it_is_written(spark, tmp_path):
+    def post(video, views, likes, tags):
+        return (video, "c", "title", datetime(2026, 2, 1), views, likes, tags, datetime(2026, 2, 2))
+
+    def record(video, views, likes, tags, seq):
+        return (video, "c", "title", "2026-02-01T00:00:00Z", views, likes, tags, date(2026, 3, 1), seq)
+
+    stored = spark.createDataFrame([post("same", 1, 0, ["a", "b"]), post("order", 1, 0, ["a", "b"]), post("null", None, None, None),
+                                    post("views", 1, 0, []), post("left", 5, 5, [])],
+                                   "video_id string, channel_id string, title string, published_at timestamp_ntz, views long, "
+                                   "likes long, tags array<string>, loaded_at timestamp_ntz")
+    landed = spark.createDataFrame([record("same", 1, None, ["a", "b"], 1), record("order", 1, 0, ["b", "a"], 2), record("null", None, None, None, 3),
+                                    record("views", 2, 0, [], 4), record("new", 1, 1, [], 5), record("new", 2, 1, [], 6)],
+                                   "video_id string, channel_id string, title string, published_at string, views long, likes long, "
+                                   "tags array<string>, run_date date, seq long")
+    for records, want in ((landed, {"added": 1, "changed": 3}), (landed.where("seq < 0"), {"added": 0, "changed": 0})):
+        changes = Observation()
+        path = str(tmp_path / str(want["added"]))
+        merge_post_records(stored, records, changes=changes).write.parquet(path)
+        assert changes.get == want
+        assert spark.read.parquet(path).columns == stored.columns

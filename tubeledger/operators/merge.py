@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tubeledger.functions import from_iso
@@ -85,7 +85,8 @@ def latest_post_records(records: DataFrame, order: list[str] | tuple[str, ...] =
 
 
 def merge_post_records(target: DataFrame, records: DataFrame, now: datetime | None = None,
-                       order: list[str] | tuple[str, ...] = ("run_date", "seq")) -> DataFrame:
+                       order: list[str] | tuple[str, ...] = ("run_date", "seq"),
+                       changes: Observation | None = None) -> DataFrame:
     """Merge landed post records into the posts table on ``video_id``.
 
     Existing posts keep ``channel_id, title, published_at``; new posts take
@@ -94,8 +95,20 @@ def merge_post_records(target: DataFrame, records: DataFrame, now: datetime | No
     count gives 0 and NULL tags give [].  Merged rows get ``loaded_at = now``;
     posts without records are unchanged and nothing is deleted.  Replaying
     the same records changes only ``loaded_at``.
+
+    ``changes`` learns, when the result is written, how many posts were ``added`` and how many stored ones
+    ``changed`` their metrics, as ``post_changes`` would tell, without joining both tables again.
     """
-    return merge_post_aggregates(target, latest_post_records(records, order), now)
+    per_video = latest_post_records(records, order)
+    if changes is None:
+        return merge_post_aggregates(target, per_video, now)
+    merged = merge_post_aggregates(target, per_video, now, METRICS)
+    new = F.col("landed") & ~F.col("stored")
+    other = F.lit(False)
+    for c in METRICS:
+        other = other | ~F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    return merged.observe(changes, F.count_if(new).alias("added"),
+                          F.count_if(F.col("landed") & F.col("stored") & other).alias("changed")).select(*target.columns)
 
 
 def _metrics(record: str) -> dict[str, Column]:

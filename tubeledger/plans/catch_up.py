@@ -9,10 +9,9 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.errors import NumberFormatException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tubeledger.operators.merge import load_time, post_changes
 from tubeledger.operators.quality import DataQualityError
 from tubeledger.plans.extraction import run_extraction
 from tubeledger.plans.landing import upsert_posts
@@ -42,20 +41,17 @@ def apply_run(spark: SparkSession, warehouse: str, run: tuple[date, str], seed:
     error (a lost cluster, a full disk) stops the catch-up.
     """
     run_date, source = run
-    before, now = current_tables(spark, warehouse), datetime.now(timezone.utc)
+    before, now, changes = current_tables(spark, warehouse), datetime.now(timezone.utc), Observation()
     try:
         if source == "landed":
-            new = write_checked({"raw_posts": upsert_posts(before["raw_posts"], records, run_date, now)})
+            new = write_checked({"raw_posts": upsert_posts(before["raw_posts"], records, run_date, now, changes)})
         else:
             new = run_extraction(seed, responses.where(F.col("run_date") == F.lit(run_date)),
-                                 before["raw_creators"], before["raw_posts"], now)
+                                 before["raw_creators"], before["raw_posts"], now, changes=changes)
     except (DataQualityError, NumberFormatException):
         return "failed", 0, 0
     make_current(spark, warehouse, {name: path for name, (path, _) in new.items()})
-    merged = new["raw_posts"][1].where(F.col("loaded_at") == load_time(now))
-    added, changed = post_changes(before["raw_posts"], merged).agg(
-        F.count_if(F.col("change") == "inserted"), F.count_if(F.col("change") != "inserted")).first()
-    return "loaded", added, changed
+    return "loaded", changes.get["added"], changes.get["changed"]
 
 
 def catch_up_runs(spark: SparkSession, warehouse: str, seed: DataFrame, responses: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tubeledger.functions import from_iso
@@ -43,12 +43,12 @@ def mergeable_records(records: DataFrame, cutoff: datetime = CUTOFF) -> DataFram
 
 
 def upsert_posts(posts: DataFrame, records: DataFrame, run_date: date | None = DEFAULT_RUN_DATE,
-                 now: datetime | None = None) -> DataFrame:
+                 now: datetime | None = None, changes: Observation | None = None) -> DataFrame:
     """The posts table after merging one run's mergeable records (every run
-    when ``run_date`` is None)."""
+    when ``run_date`` is None); see ``merge_post_records`` for ``changes``."""
     if run_date is not None:
         records = records.where(F.col("run_date") == F.lit(run_date))
-    return merge_post_records(posts, mergeable_records(records), now, _ORDER)
+    return merge_post_records(posts, mergeable_records(records), now, _ORDER, changes)
 
 
 def replay_post_history(posts: DataFrame, records: DataFrame, now: datetime | None = None) -> DataFrame:
