@@ -6,8 +6,11 @@ import functools
 import hashlib
 import itertools
 import math
+import os
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -282,6 +285,16 @@ def test_rare_languages_are_learned_from_large_tables(spark):
         assert model.predict([text(letters) for _ in range(50)])[0] == [lang] * 50
 
 
+def test_encoding_in_a_task_gives_memory_back_and_starts_no_threads(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    released = []
+    monkeypatch.setattr(pieces.pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(1)))
+    texts = [pa.array(["some words", None, ""]), pa.array([], pa.string()), pa.array(["more words"])]
+    got = list(pieces.encode_batches(iter(texts), pieces.model_bytes()))
+    assert [len(x) for x in got] == [3, 0, 1] and len(released) == 4
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_pieces_agree_with_the_original_library_and_decode(spark, docs, data_root):
     data = pieces.model_bytes()
     texts = [r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect() if r.text]

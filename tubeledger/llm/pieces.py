@@ -98,7 +98,7 @@ class Pieces:
 
     Pieces hold the white-space marker only at their start, unless a model says otherwise, so a text can
     be cut before every space and each different part needs encoding once.  The tokenizers library
-    encodes the parts not met before, many at a time on all its threads.
+    encodes the parts not met before, many at a time.
     """
 
     def __init__(self, model: PieceModel):
@@ -175,15 +175,27 @@ def _encoded(texts: pa.Array, tokenizer: Pieces) -> pa.Array:
     return pa.StructArray.from_arrays([tokens, pa.array(same, pa.bool_())], ["tokens", "restored"])
 
 
+def encode_batches(batches: Iterator[pa.Array], data: bytes) -> Iterator[pa.Array]:
+    """What ``encoded`` does in each task.
+
+    Executors run one task a core, so more threads would only add memory; and what Arrow keeps for later
+    batches is given back after each one.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    pa.default_memory_pool().release_unused()
+    tokenizer = pieces(data)
+    for texts in batches:
+        yield pa.concat_arrays([_encoded(texts.slice(at, TEXTS_AT_ONCE), tokenizer)
+                                for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
+        pa.default_memory_pool().release_unused()
+
+
 def encoded(text: Column | str, data: bytes) -> Column:
     """A struct column of a text's piece ids, ``tokens``, and ``restored``: whether decoding them gives
     the text back.  A null text gives nulls, an empty one no pieces.  Whole texts are encoded."""
     @F.arrow_udf("tokens array<int>, restored boolean")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = pieces(data)
-        for texts in batches:
-            yield pa.concat_arrays([_encoded(texts.slice(at, TEXTS_AT_ONCE), tokenizer)
-                                    for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)])
+        yield from encode_batches(batches, data)
 
     return run(text)
 
