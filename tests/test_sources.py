@@ -1,12 +1,16 @@
 """Readers and writers: JSON lines, the seed CSV, table replacement, views."""
 
+import glob
 import gzip
 import json
+import os
 import tempfile
+import time
 from collections import Counter
 from datetime import datetime
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tubeledger import schemas
 from tubeledger.jobs import main
@@ -15,6 +19,7 @@ from tubeledger.sources import (
     overwrite_table, publish_view, read_catalog, read_json,
 )
 from tubeledger.sources.jdbc import key_buckets
+from tubeledger.sources.sinks import materialize
 
 
 def test_gzipped_json_feed_loads_with_epoch_conversion(spark):
@@ -73,3 +78,23 @@ def test_read_json_with_schema(spark):
     with open(f"{work}/w.json", "w") as f:
         f.write('{"wiki_page": "P"}\n')
     assert read_json(spark, f"{work}/w.json", schemas.WIKI_PAGES, min_partitions=2).count() == 1
+
+
+def test_written_intermediates_leave_no_shuffle_files(spark):
+    def rows():
+        return spark.range(5000, numPartitions=3).groupBy((F.col("id") % 1000).alias("k")).count()
+
+    def shuffles():
+        return {f for folder in glob.glob(f"{tempfile.gettempdir()}/blockmgr-*") for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before = shuffles()
+    assert rows().collect() and shuffles() - before  # an ordinary result keeps its files
+    before, setting = shuffles(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    usual = spark.conf.get(setting)
+    written = materialize(rows(), "counts")
+    assert spark.conf.get(setting) == usual
+    until = time.monotonic() + 10  # Spark deletes them in the background
+    while shuffles() - before:
+        assert time.monotonic() < until
+        time.sleep(0.1)
+    assert written.count() == 1000
