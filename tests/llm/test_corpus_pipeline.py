@@ -74,6 +74,11 @@ def test_tokens_decode_to_the_texts(spark, odd):
     assert {r.doc_id: r.n_tokens for r in rows}[53] == 0
 
 
+def test_texts_are_cleaned_of_repeated_passages_once(spark, odd):
+    plan = without_repeated_passages(spark, odd, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_exact_copies_of_several_lines_leave_no_scraps(spark):
     texts = ["\n".join(f"document {i} says word {i * j} in line {j}" for j in range(2 + i % 9)) for i in range(60)]
     rows = [(i, t) for i, t in enumerate(texts)] + [(100 + i, t) for i, t in enumerate(texts)] + [(200, texts[3] + "\n")]

@@ -132,7 +132,8 @@ def remove_repeated_chunks(documents: DataFrame, name: str = "cleaned") -> DataF
     chunked = _repeated(plain.withColumn("chunks", F.lit(None).cast("array<long>")), chunk_ends, "chunks")
     paired = _repeated(plain.join(chunked, KEY, "left").select("doc_id", "text", *KEY, "chunks"), pair_ends, "pairs")
     removed = chunked.join(paired, KEY, "full").select(*KEY, F.col("chunks").alias("__chunks"), F.col("pairs").alias("__pairs"))
-    without = F.arrow_udf(_without, "text string, lines int, removed int")
+    # otherwise Spark may run it once for a filter on its result and again for the column
+    without = F.arrow_udf(_without, "text string, lines int, removed int").asNondeterministic()
     return (keyed(documents, *documents.columns).join(removed, KEY, "left")
             .select(*[c for c in documents.columns if c != name], without("text", "__chunks", "__pairs").alias(name)))
 
