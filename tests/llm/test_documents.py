@@ -3,6 +3,7 @@ ones, and columns whose names clash with those the operators use."""
 
 import collections
 import functools
+import glob
 import hashlib
 import itertools
 import math
@@ -24,6 +25,7 @@ from tubeledger.llm.repeated_spans import remove_repeated_spans
 from tubeledger.llm.sharding import add_shard, assign, sized, slot_map, slot_sizes
 from tubeledger.llm.shingle_join import join_by_shingles, neighbours, one_of_each_group
 from tubeledger.operators.components import components
+from tubeledger.session import table_location
 
 SCHEMA = "doc_id long, text string, lang string, source string, n string, score string, cleaned string, _bucket int"
 
@@ -204,6 +206,15 @@ def test_scores_match_plain_counts_and_the_model_is_normalised(docs, empty):
     assert score_texts(empty, empty).count() == 0
 
 
+def test_scoring_deletes_its_tables_of_grams(spark, docs):
+    def kept():
+        return set(glob.glob(f"{table_location(spark, 'intermediate')}/*/*gram*/*"))
+
+    before = kept()
+    assert score_texts(docs, docs).count() == docs.count()
+    assert kept() == before
+
+
 def test_scores_use_every_pair_and_triple_that_recurs(spark):
     rng = random.Random(3)
     texts = [" ".join(f"w{int(3000 * rng.random() ** 2)}" for _ in range(rng.randint(1, 60))) for _ in range(300)]  # made up

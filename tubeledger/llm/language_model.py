@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,13 @@ from pyspark.sql import functions as F
 from tubeledger.llm.keys import KEY, keyed
 from tubeledger.llm.language import in_part
 from tubeledger.llm.words import mix, slabs
-from tubeledger.sources.sinks import materialize
+from tubeledger.sources.sinks import materialize, passing_results
 from tubeledger.sources.tables import read_table
 
 END = np.uint64(0x5DEECE66D)  # the token that ends each text
 HEAD_GRAMS = 1 << 19  # grams with weights sent to every task; the others are joined
 FILTER_BITS = 27
+JOINS = 3  # the rarer grams are joined in this many parts, one after the other, so that less is on disk at once
 PRIOR = 500.0  # how many occurrences of a state its shorter state's probabilities weigh like
 _TURN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -78,8 +80,10 @@ class Filter:
 
 def gram_filter(table: DataFrame) -> Filter:
     cell = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    found = (table.groupBy(F.shiftright(cell, 6).alias("at"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow())
+    cells = (table.groupBy(F.shiftright(cell, 6).alias("at"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")))
+    with passing_results(table.sparkSession) as passing:
+        found = passing(cells, "gram_filter").toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return Filter(bits)
@@ -111,31 +115,35 @@ def _joined(history: pa.Array, suffix: pa.Array) -> pa.Array:
     return pa.array(joined(history.to_numpy().view(np.uint64), suffix.to_numpy().view(np.uint64)).view(np.int64))
 
 
-def _arcs(training: DataFrame, size: int, shorter: DataFrame, known: Filter | None = None) -> DataFrame:
+def _arcs(training: DataFrame, size: int, shorter: DataFrame, write: Callable[[DataFrame, str], DataFrame], known: Filter | None = None) -> DataFrame:
     """Every gram of ``size`` words that occurs at least twice: the probability of its last word after the
     others, and after the others but the first.  ``shorter`` has the grams of one word less."""
     counts = (training.select("text").mapInArrow(_count_grams(size, known), "history long, suffix long, n long")
               .groupBy("history", "suffix").agg(F.sum("n").alias("n")).where("n > 1"))
     found = (F.col("n") + PRIOR * F.col("lower")) / (F.col("seen") + PRIOR)
-    arcs = (counts.join(shorter.select(F.col("gram").alias("suffix"), F.col("found").alias("lower")), "suffix")
-            .join(shorter.select(F.col("gram").alias("history"), F.col("n").alias("seen")), "history")
-            .select("history", "suffix", "n", "lower", found.alias("found")))
-    return materialize(arcs.select(F.arrow_udf(_joined, "long")("history", "suffix").alias("gram"), "history", "n", "lower", "found"), f"grams_of_{size}")
+    with passing_results(training.sparkSession) as passing:
+        arcs = (passing(counts, "recurring_grams").join(shorter.select(F.col("gram").alias("suffix"), F.col("found").alias("lower")), "suffix")
+                .join(shorter.select(F.col("gram").alias("history"), F.col("n").alias("seen")), "history")
+                .select("history", "suffix", "n", "lower", found.alias("found")))
+        return write(arcs.select(F.arrow_udf(_joined, "long")("history", "suffix").alias("gram"), "history", "n", "lower", "found"), f"grams_of_{size}")
 
 
-def gram_weights(training: DataFrame, counts: DataFrame, below: int) -> DataFrame:
+def gram_weights(training: DataFrame, counts: DataFrame, below: int, write: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
     """What each gram adds to a text's score: ``base`` to the base model's, and ``more`` to the automaton's
-    on top of that.  ``word`` is 1 for single words."""
-    pairs = _arcs(training, 2, counts.withColumn("found", (F.col("n") + 1) / F.lit(float(below))))
-    arcs = pairs.unionByName(_arcs(training, 3, pairs, gram_filter(pairs)))
-    # what the arcs leave is shared among all other words as the shorter state shares it
-    left = [F.greatest(1 - F.sum(c), F.lit(1e-15)) for c in ("found", "lower")]
-    backoff = materialize(arcs.groupBy("history").agg(F.log10(left[0] / left[1]).alias("price")), "backoff")
-    steps = arcs.join(backoff, "history").select("gram", "n", F.lit(0).alias("word"), F.lit(0.0).alias("base"),
-                                                 (F.log10(F.col("found") / F.col("lower")) - F.col("price")).alias("step"))
-    words = counts.select("gram", "n", F.lit(1).alias("word"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("step"))
-    return materialize(words.unionByName(steps).join(backoff.withColumnRenamed("history", "gram"), "gram", "left")
-                       .select("gram", "n", "word", "base", (F.col("step") + F.coalesce("price", F.lit(0.0))).alias("more")), "gram_weights")
+    on top of that.  ``word`` is 1 for single words.  ``write`` stores the result."""
+    with passing_results(training.sparkSession) as passing:
+        with passing_results(training.sparkSession) as earlier:
+            pairs = _arcs(training, 2, counts.withColumn("found", (F.col("n") + 1) / F.lit(float(below))), earlier)
+            arcs = pairs.unionByName(_arcs(training, 3, pairs, earlier, gram_filter(pairs)))
+            # what the arcs leave is shared among all other words as the shorter state shares it
+            left = [F.greatest(1 - F.sum(c), F.lit(1e-15)) for c in ("found", "lower")]
+            backoff = passing(arcs.groupBy("history").agg(F.log10(left[0] / left[1]).alias("price")), "backoff")
+            steps = passing(arcs.select("gram", "history", "n", F.log10(F.col("found") / F.col("lower")).alias("gain")).join(backoff, "history")
+                            .select("gram", "n", (F.col("gain") - F.col("price")).alias("step")), "gram_steps")
+        words = counts.select("gram", "n", F.lit(1).alias("word"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("step"))
+        return write(words.unionByName(steps.select("gram", "n", F.lit(0).alias("word"), F.lit(0.0).alias("base"), "step"))
+                     .join(backoff.withColumnRenamed("history", "gram"), "gram", "left")
+                     .select("gram", "n", "word", "base", (F.col("step") + F.coalesce("price", F.lit(0.0))).alias("more")), "gram_weights")
 
 
 @dataclass
@@ -155,7 +163,8 @@ class Head:
 
 
 def head_grams(weights: DataFrame) -> Head:
-    top = weights.orderBy(F.desc("n"), "gram").limit(HEAD_GRAMS).toArrow()
+    with passing_results(weights.sparkSession) as passing:
+        top = passing(weights.orderBy(F.desc("n"), "gram").limit(HEAD_GRAMS), "head_grams").toArrow()
     grams = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     return Head(grams[order], *[top[c].to_numpy()[order] for c in ("word", "base", "more")])
@@ -203,19 +212,22 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     Counts cover all training texts.  The most frequent ``HEAD_GRAMS`` words, pairs and triples travel to
     every task; the weights of rarer ones are joined to the texts that hold them.
     """
-    counts = materialize(training.select("text").mapInArrow(_count_words, "gram long, n long")
-                         .groupBy("gram").agg(F.sum("n").alias("n")), "word_counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
-    below = total + distinct + 1
-    weights = gram_weights(training, counts, below)
-    read = materialize(keyed(documents, "text").select(*KEY, "text").mapInArrow(
-        _score(head_grams(weights), gram_filter(weights), below),
-        "__doc_key long, __text_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "text_scores")
-    rare = (read.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x"))
-            .select("row", F.col("x.rare").alias("gram"), F.col("x.times").alias("times"))
-            .join(weights.drop("n"), "gram").groupBy("row")
-            .agg(*[F.sum(F.col("times") * F.col(c)).alias(c) for c in ("word", "base", "more")]))
+    with passing_results(documents.sparkSession) as passing:
+        with passing_results(documents.sparkSession) as earlier:
+            counts = earlier(training.select("text").mapInArrow(_count_words, "gram long, n long")
+                             .groupBy("gram").agg(F.sum("n").alias("n")), "word_counts")
+            total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
+            below = total + distinct + 1
+            weights = gram_weights(training, counts, below, passing)
+        read = materialize(keyed(documents, "text").select(*KEY, "text").mapInArrow(
+            _score(head_grams(weights), gram_filter(weights), below),
+            "__doc_key long, __text_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>")
+            .withColumn("row", F.monotonically_increasing_id()), "text_scores")
+        rare = (read.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x"))
+                .select("row", F.col("x.rare").alias("gram"), F.col("x.times").alias("times")).join(weights.drop("n"), "gram"))
+        sums = [F.sum(F.col("times") * F.col(c)).alias(c) for c in ("word", "base", "more")]
+        parts = [materialize(rare.where(F.pmod("gram", F.lit(JOINS)) == k).groupBy("row").agg(*sums), "rare_scores") for k in range(JOINS)]
+    rare = reduce(DataFrame.unionByName, parts).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("word", "base", "more")])
     word, base, more = F.coalesce("word", F.lit(0)), F.coalesce("base", F.lit(0.0)), F.coalesce("more", F.lit(0.0))
     scored = (read.drop("rare", "times").join(rare, "row", "left")
               .groupBy(*KEY).agg(*[F.first(c).alias(n) for c, n in (
