@@ -11,6 +11,7 @@ import os
 import random
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tubeledger.llm.line_chunks import chunks, remove_repeated_chunks
 from tubeledger.llm.mixing import mix, training_order
 from tubeledger.llm.repeated_spans import remove_repeated_spans
 from tubeledger.llm.sharding import add_shard, assign, sized, slot_map, slot_sizes
-from tubeledger.llm.shingle_join import join_by_shingles, neighbours, one_of_each_group
+from tubeledger.llm.shingle_join import join_by_shingles, neighbours, one_of_each_group, points
 from tubeledger.operators.components import components
 from tubeledger.session import table_location
 
@@ -99,6 +100,17 @@ def test_neighbourhoods_hold_all_similar_sets_but_no_chance_meetings(spark):
     assert min(found) >= 200
 
 
+def test_sets_that_only_share_their_rarest_shingles_are_no_neighbours(spark):
+    draw = random.Random(9)
+    common = draw.sample(range(1000), 25)
+    sets = [sorted({*common, *draw.sample(range(1000, 10**9), 65)}) for _ in range(2)]
+    sets += [sets[0][:-1], sets[1][:-2]]  # each similar to one of the first two
+    hashes, bounds = np.array(sum(sets, []), np.uint64), np.cumsum([0, *map(len, sets)])
+    rare = spark.createDataFrame([(x, node, len(s)) for node, s in enumerate(sets) for x in s[:len(s) // 3 + 1]], "shingle long, node long, n int")
+    at = spark.createDataFrame(list(enumerate(map(bytearray, points(hashes, bounds)))), "node long, point binary")
+    assert {(max(r.a, r.b), min(r.a, r.b)) for r in neighbours(rare, at).collect()} == {(2, 0), (3, 1)}
+
+
 def test_shingle_groups_match_all_pairs(docs, empty):
     rows = docs.select("doc_id", "text").collect()
 

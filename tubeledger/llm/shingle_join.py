@@ -130,13 +130,27 @@ def _rarest(frequent: np.ndarray, level: np.ndarray):
     return run
 
 
-def neighbours(rare: DataFrame) -> DataFrame:
+def _can_link(point: pa.Array, other: pa.Array, n: pa.Array, n_other: pa.Array) -> pa.Array:
+    """Whether two sets can share enough, as far as their points tell."""
+    out = []
+    for p, q, size, other_size in zip(*(x.to_pylist() for x in (point, other, n, n_other)), strict=True):
+        p, q = sorted((np.frombuffer(p, np.uint16), np.frombuffer(q, np.uint16)), key=len)
+        if len(p) < len(q):  # twice as fine, since their sizes differ by a third at most
+            q = q[:len(p)] + q[len(p):]
+        out.append(7 * int(np.minimum(p, q).sum(dtype=np.int64)) >= 3 * (size + other_size))
+    return pa.array(out, pa.bool_())
+
+
+def neighbours(rare: DataFrame, points_of: DataFrame | None = None) -> DataFrame:
     """Links ``a, b`` that connect all similar sets, from the ``shingle, node, n`` of each set's rarest third.
 
     Take the set whose third ends first in the order of shingles: what it shares up to there is in both thirds.  So
     the thirds of similar sets have at least ``(3 * (n + n_b)) / 7 - (n - n / 3)`` shingles in common, n being the
     larger size, and half of them are either shingles of few sets or crowded ones.  Pairs are counted for shingles of
     few sets only.  The sets of a crowded one are linked in a chain, save those with too few crowded shingles for that half.
+
+    Pairs that meet by chance grow with the square of the corpus and would join ever more neighbourhoods.  With
+    ``points_of``, each ``node`` and its ``point`` once, pairs whose points rule a link out are dropped.
     """
     same = Window.partitionBy("shingle")
     by_size = same.orderBy("n", "node")
@@ -147,6 +161,11 @@ def neighbours(rare: DataFrame) -> DataFrame:
              .select("a", "n", F.inline("smaller")).where("3 * n <= 4 * n_b")
              .groupBy("a", "n", "b", "n_b").agg(F.count("*").alias("common"))
              .where("7 * (2 * common + n - n div 3 - 1) >= 3 * (n + n_b)"))
+    if points_of is not None:
+        pairs = (materialize(pairs.select("a", "n", "b", "n_b"), "rare_pairs")
+                 .join(points_of.select(F.col("node").alias("a"), F.col("point").alias("p")), "a")
+                 .join(points_of.select(F.col("node").alias("b"), F.col("point").alias("q")), "b")
+                 .where(F.arrow_udf(_can_link, "boolean")("p", "q", "n", "n_b")))
     chains = (met.where("not few").withColumn("crowded", F.count("*").over(Window.partitionBy("node"))).where("24 * crowded >= n")
               .select(F.col("node").alias("a"), "n", F.lag("node").over(by_size).alias("b"), F.lag("n").over(by_size).alias("n_b"))
               .where("3 * n <= 4 * n_b"))
@@ -284,8 +303,9 @@ def join_by_shingles(documents: DataFrame) -> DataFrame:
              .orderBy(F.desc("times"), "shingle").limit(FREQUENT).toArrow())
     frequent, level = often["shingle"].to_numpy().view(np.uint64), np.log2(often["times"].to_numpy()).astype(np.int8)
     order = np.argsort(frequent)
-    near = neighbours(documents.select("text").mapInArrow(_rarest(frequent[order], level[order]), "shingle long, node long, n int"))
     sets = read.where("n > 0")
+    near = neighbours(documents.select("text").mapInArrow(_rarest(frequent[order], level[order]), "shingle long, node long, n int"),
+                      sets.groupBy("node").agg(F.first("point").alias("point")))
     distinct = materialize(sets.groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"),
                                                     F.min(F.struct(*KEY)).alias("key")).join(components(fewer_links(near)), "node"), "shingle_points")
     close = _linked(_cells(distinct, CELL_POINTS), "point")
