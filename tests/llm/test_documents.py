@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tubeledger.llm import pieces
 from tubeledger.llm.components import fewer_links
 from tubeledger.llm.language import identified, learn_languages
-from tubeledger.llm.language_model import PRIOR, score_texts
+from tubeledger.llm import language_model
+from tubeledger.llm.language_model import PRIOR, head_grams, score_texts
 from tubeledger.llm.line_chunks import chunks, remove_repeated_chunks
 from tubeledger.llm.mixing import mix, training_order
 from tubeledger.llm.repeated_spans import remove_repeated_spans
@@ -257,6 +258,28 @@ def test_scores_use_every_pair_and_triple_that_recurs(spark):
         assert got[i] == pytest.approx(sum(math.log10(after(tuple(s[max(0, k - 2):k]), w)) for k, w in enumerate(s)), abs=1e-6)
 
 
+def test_grams_are_counted_in_a_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_GRAMS", 500)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(50 * rng.random() ** 2)}" for _ in range(rng.randint(0, 40))) for _ in range(400)]  # made up
+    table = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").repartition(3)
+    pairs = collections.Counter(p for t in [*texts, ""] for p in zip(t.split(), [*t.split(), None][1:]))
+    sent = table.mapInArrow(language_model._grams(2, 5), "block long, history binary, suffix binary, n binary")
+    assert sent.count() < len(pairs) / 10 and {r.block for r in sent.collect()} == set(range(5))
+    got = sent.groupBy("block").applyInArrow(language_model._recurring, "history long, suffix long, n long").collect()
+    assert sorted(r.n for r in got) == sorted(n for n in pairs.values() if n > 1)
+
+
+def test_most_frequent_grams_are_found_without_a_sort(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "HEAD_GRAMS", 1000)
+    weights = spark.range(20_000).selectExpr("xxhash64(id) AS gram", "CASE WHEN id < 700 THEN 9 + id ELSE 2 END AS n", "1 AS word", "0.5D AS base", "0D AS more")
+    monkeypatch.setattr(type(weights), "orderBy", None)  # one task would end up with all candidates
+    head = head_grams(weights)
+    frequent = {r.gram % 2**64 for r in weights.where("n > 2").collect()}
+    assert frequent <= set(head.grams.tolist()) and 900 < len(head.grams) < 1100
+    assert len(head_grams(weights.limit(10)).grams) == 10 and len(head_grams(weights.limit(0)).grams) == 0
+
+
 def test_mix_meets_targets(docs, empty):
     got = mix(docs).join(docs.select("doc_id", "source").distinct(), "doc_id").collect()
     by = collections.defaultdict(list)

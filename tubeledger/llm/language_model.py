@@ -30,6 +30,7 @@ from tubeledger.sources.tables import read_table
 END = np.uint64(0x5DEECE66D)  # the token that ends each text
 HEAD_GRAMS = 1 << 19  # grams with weights sent to every task; the others are joined
 FILTER_BITS = 27
+BLOCK_GRAMS = 1 << 20  # grams that are counted at once
 JOINS = 3  # the rarer grams are joined in this many parts, one after the other, so that less is on disk at once
 PRIOR = 500.0  # how many occurrences of a state its shorter state's probabilities weigh like
 _TURN = np.uint64(0x9E3779B97F4A7C15)
@@ -68,20 +69,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Filter:
-    """Tells most grams that a table lacks from those it may hold.  It has a fixed size and only saves
-    work: with a larger table, more grams pass that the join then drops."""
+    """Tells most grams that a table lacks from those it may hold, by two bits of each gram.  It has a fixed
+    size and only saves work: with a larger table, more grams pass that the join then drops."""
 
     bits: np.ndarray
 
     def passes(self, grams: np.ndarray) -> np.ndarray:
         cell = grams >> np.uint64(64 - FILTER_BITS)
-        return (self.bits[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) > 0
+        bits = self.bits[cell >> np.uint64(6)]
+        return (bits >> (cell & np.uint64(63))) & (bits >> (grams & np.uint64(63))) & np.uint64(1) > 0
 
 
 def gram_filter(table: DataFrame) -> Filter:
     cell = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    cells = (table.groupBy(F.shiftright(cell, 6).alias("at"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")))
+    bits = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 63 as int)) | shiftleft(1L, cast(gram & 63 as int))")
+    cells = table.groupBy(F.shiftright(cell, 6).alias("at")).agg(F.bit_or(bits).alias("bits"))
     with passing_results(table.sparkSession) as passing:
         found = passing(cells, "gram_filter").toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
@@ -89,11 +91,35 @@ def gram_filter(table: DataFrame) -> Filter:
     return Filter(bits)
 
 
-def _count_grams(size: int, shorter: Filter | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of grams of ``size`` words, each given by the two shorter grams in it, if both pass ``shorter``."""
+def _merged(history: np.ndarray, suffix: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each gram once, ordered by hash: the hash, the two shorter grams in it, and the sum of its counts."""
+    grams = joined(history, suffix)
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][:len(grams)])
+    return grams[first], history[order[first]], suffix[order[first]], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One binary value for the numbers between every two edges."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _grams(size: int, blocks: int, shorter: Filter | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of grams of ``size`` words, each given by the two shorter grams in it, if both pass ``shorter``.
+    A row holds those whose hashes fall into one of ``blocks`` equal ranges."""
+    def rows(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        history, suffix = (np.concatenate(x) for x in zip(*found))
+        grams, history, suffix, n = _merged(history, suffix, np.ones(len(history), np.uint32))
+        block = ((grams >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]][:len(block)])
+        edges = np.append(starts, len(block))
+        return pa.RecordBatch.from_arrays([pa.array(block[starts]), *(_packed(x, edges) for x in (history, suffix, n.astype(np.uint32)))],
+                                          ["block", "history", "suffix", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [], 0
         for batch in batches:
-            parts = []
             for _, grams, bounds in tokens(batch.column(0)):
                 place = np.arange(len(grams)) - np.repeat(bounds[:-1], np.diff(bounds))
                 for _ in range(size - 2):
@@ -102,24 +128,34 @@ def _count_grams(size: int, shorter: Filter | None = None) -> Callable[[Iterator
                 if shorter:
                     passed = shorter.passes(grams)
                     at = at[passed[at] & passed[at - 1]]
-                _, first, n = np.unique(joined(grams[at - 1], grams[at]), return_index=True, return_counts=True)
-                parts.append((grams[at[first] - 1], grams[at[first]], n))
-            for history, suffix, n in parts:
-                yield pa.RecordBatch.from_arrays([pa.array(history.view(np.int64)), pa.array(suffix.view(np.int64)), pa.array(n.astype(np.int64))],
-                                                 ["history", "suffix", "n"])
+                found.append((grams[at - 1], grams[at]))
+                waiting += len(at)
+                if waiting >= BLOCK_GRAMS:
+                    yield rows(found)
+                    found, waiting = [], 0
+        if found:
+            yield rows(found)
 
     return run
 
 
+def _recurring(block: pa.Table) -> pa.Table:
+    """The grams of a block that occur at least twice."""
+    history, suffix, n = (np.frombuffer(b"".join(block[c].to_pylist()), kind) for c, kind in (("history", np.uint64), ("suffix", np.uint64), ("n", np.uint32)))
+    _, history, suffix, n = _merged(history, suffix, n.astype(np.int64))
+    return pa.table({"history": history[n > 1].view(np.int64), "suffix": suffix[n > 1].view(np.int64), "n": n[n > 1]})
+
+
 def _joined(history: pa.Array, suffix: pa.Array) -> pa.Array:
     return pa.array(joined(history.to_numpy().view(np.uint64), suffix.to_numpy().view(np.uint64)).view(np.int64))
 
 
-def _arcs(training: DataFrame, size: int, shorter: DataFrame, write: Callable[[DataFrame, str], DataFrame], known: Filter | None = None) -> DataFrame:
+def _arcs(training: DataFrame, size: int, shorter: DataFrame, blocks: int, write: Callable[[DataFrame, str], DataFrame],
+          known: Filter | None = None) -> DataFrame:
     """Every gram of ``size`` words that occurs at least twice: the probability of its last word after the
     others, and after the others but the first.  ``shorter`` has the grams of one word less."""
-    counts = (training.select("text").mapInArrow(_count_grams(size, known), "history long, suffix long, n long")
-              .groupBy("history", "suffix").agg(F.sum("n").alias("n")).where("n > 1"))
+    counts = (training.select("text").mapInArrow(_grams(size, blocks, known), "block long, history binary, suffix binary, n binary")
+              .groupBy("block").applyInArrow(_recurring, "history long, suffix long, n long"))
     found = (F.col("n") + PRIOR * F.col("lower")) / (F.col("seen") + PRIOR)
     with passing_results(training.sparkSession) as passing:
         arcs = (passing(counts, "recurring_grams").join(shorter.select(F.col("gram").alias("suffix"), F.col("found").alias("lower")), "suffix")
@@ -131,10 +167,11 @@ def _arcs(training: DataFrame, size: int, shorter: DataFrame, write: Callable[[D
 def gram_weights(training: DataFrame, counts: DataFrame, below: int, write: Callable[[DataFrame, str], DataFrame] = materialize) -> DataFrame:
     """What each gram adds to a text's score: ``base`` to the base model's, and ``more`` to the automaton's
     on top of that.  ``word`` is 1 for single words.  ``write`` stores the result."""
+    blocks = 1 + below // BLOCK_GRAMS
     with passing_results(training.sparkSession) as passing:
         with passing_results(training.sparkSession) as earlier:
-            pairs = _arcs(training, 2, counts.withColumn("found", (F.col("n") + 1) / F.lit(float(below))), earlier)
-            arcs = pairs.unionByName(_arcs(training, 3, pairs, earlier, gram_filter(pairs)))
+            pairs = _arcs(training, 2, counts.withColumn("found", (F.col("n") + 1) / F.lit(float(below))), blocks, earlier)
+            arcs = pairs.unionByName(_arcs(training, 3, pairs, blocks, earlier, gram_filter(pairs)))
             # what the arcs leave is shared among all other words as the shorter state shares it
             left = [F.greatest(1 - F.sum(c), F.lit(1e-15)) for c in ("found", "lower")]
             backoff = passing(arcs.groupBy("history").agg(F.log10(left[0] / left[1]).alias("price")), "backoff")
@@ -163,8 +200,17 @@ class Head:
 
 
 def head_grams(weights: DataFrame) -> Head:
-    with passing_results(weights.sparkSession) as passing:
-        top = passing(weights.orderBy(F.desc("n"), "gram").limit(HEAD_GRAMS), "head_grams").toArrow()
+    """About ``HEAD_GRAMS`` of the most frequent grams.  Of those that are as frequent as the last one taken,
+    the lowest hashes go in, so nothing has to be sorted."""
+    sizes = weights.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    n, upto = sizes["n"].to_numpy(), np.cumsum(sizes["count"].to_numpy())
+    k = int(np.searchsorted(upto, HEAD_GRAMS, side="right"))  # the first count whose grams do not all fit
+    taken = F.lit(True)
+    if k < len(n):
+        before = int(upto[k - 1]) if k else 0
+        share = (HEAD_GRAMS - before) / (int(upto[k]) - before)
+        taken = (F.col("n") > int(n[k])) | ((F.col("n") == int(n[k])) & (F.shiftrightunsigned("gram", 32) < int(share * 2**32)))
+    top = weights.where(taken).toArrow()
     grams = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     return Head(grams[order], *[top[c].to_numpy()[order] for c in ("word", "base", "more")])
@@ -181,13 +227,20 @@ def _score(head: Head, known: Filter, below: int) -> Callable[[Iterator[pa.Recor
                 document = np.repeat(np.arange(len(size)), size)
                 place = np.arange(len(words)) - bounds[document]
                 pairs = longer(words)
-                grams = np.concatenate([words, pairs[place > 0], longer(pairs)[place > 1]])
-                owner = np.concatenate([document, document[place > 0], document[place > 1]])
+                passed = known.passes(pairs) & (place > 0)
+                # a triple recurs only if both pairs in it do
+                third = np.flatnonzero(passed[1:] & passed[:-1] & (place[1:] > 1)) + 1
+                triples = joined(pairs[third - 1], pairs[third])
+                likely = known.passes(triples)
+                first_words, second = np.flatnonzero(known.passes(words)), np.flatnonzero(passed)
+                grams = np.concatenate([words[first_words], pairs[second], triples[likely]])
+                order = np.argsort(grams)
+                grams, owner = grams[order], document[np.concatenate([first_words, second, third[likely]])[order]]
                 at, found = head.find(grams)
                 n_known, base, more = (np.bincount(owner[found], column[at[found]], len(size)) for column in (head.word, head.base, head.more))
-                rare = np.flatnonzero(~found & known.passes(grams))
-                rare = rare[np.lexsort((grams[rare], owner[rare]))]
-                g, d = grams[rare], owner[rare]
+                g, d = grams[~found], owner[~found]
+                order = np.argsort(d.astype(np.min_scalar_type(len(size))), kind="stable")
+                g, d = g[order], d[order]
                 new = np.flatnonzero(np.r_[True, (g[1:] != g[:-1]) | (d[1:] != d[:-1])][:len(g)])
                 ends = pa.array(np.searchsorted(d[new], np.arange(len(size) + 1)).astype(np.int32))
                 part = slice(first, first + len(size))
